@@ -54,7 +54,7 @@ def closed_codes(closed_sites: DataFrame) -> DataFrame:
 def exclude_closed_sites(devices: DataFrame, closed_sites: DataFrame) -> DataFrame:
     """Drop devices at closed sites; a device with no site code is never dropped."""
     closed = broadcast_if_small(closed_codes(closed_sites))
-    return devices.join(closed, on="site_code", how="left_anti")
+    return devices.join(closed, on="site_code", how="left_anti").select(*devices.columns)
 
 
 def site_address_dim(site_addresses: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def _uptime(x: str) -> str:
     return f"CASE WHEN {d} <> '' THEN TRY_CAST({d} AS DOUBLE) END"
 
 
-def _model_list(x: str) -> str:
+def model_list_sql(x: str) -> str:
     s = _trim(x)
     s = f"regexp_replace({s}, '^\\[[''\"](.*?)[''\"]\\]$', '\\1')"
     s = _trim(f"split_part({s}, ',', 1)")
@@ -44,7 +44,7 @@ def _date(x: str) -> str:
     return f"TRY_CAST(NULLIF({d}, '') AS DATE)"
 
 
-def _device_type(x: str) -> str:
+def device_type_sql(x: str) -> str:
     t = _trim(x)
     return f"""CASE WHEN {t} IS NULL OR {t} = '' THEN 'Unknown' ELSE coalesce(CASE lower({t})
         WHEN 'switch' THEN 'Switch' WHEN 'application switch' THEN 'Switch'
@@ -82,7 +82,7 @@ conf_wired AS (
 ),
 conf_wireless AS (
   SELECT 'CC-' || coalesce(hostname, 'nan') AS device_id, hostname, 'CatCtr' AS source,
-    {_trim('family')} AS raw_device_type, {_model_list('platform_id')} AS model, serial_number,
+    {_trim('family')} AS raw_device_type, {model_list_sql('platform_id')} AS model, serial_number,
     CAST(NULL AS VARCHAR) AS ip_address, software_version, reachability_status AS status_raw,
     device_support_level AS support_level, {_uptime('up_time')} AS uptime_days, record_id, 0 AS prio
   FROM wireless_inventory
@@ -184,7 +184,7 @@ catalogued AS (
   FROM cat_joined
 ),
 typed AS (
-  SELECT * EXCLUDE (catalog_matched), {_device_type('raw_device_type')} AS device_type FROM catalogued
+  SELECT * EXCLUDE (catalog_matched), {device_type_sql('raw_device_type')} AS device_type FROM catalogued
 ),
 costed AS (
   SELECT * REPLACE (
