@@ -49,12 +49,14 @@ def _candidate_rows(view: DataFrame) -> DataFrame:
     )
 
 
-RANK_ORDER = [F.desc("priority_ratio"), F.asc("device_id"), F.asc("total_cost")]
+def rank_order() -> list[Column]:
+    """Priority order: exposure per dollar descending, then device id, then cost."""
+    return [F.desc("priority_ratio"), F.asc("device_id"), F.asc("total_cost")]
 
 
 def pinned_candidates(view: DataFrame) -> DataFrame:
     """Candidates range-pinned in priority order, with ``priority_rank`` and exact ``_cost``."""
-    pinned = range_pinned(_candidate_rows(view), RANK_ORDER)
+    pinned = range_pinned(_candidate_rows(view), rank_order())
     offsets = partition_offsets(pinned)
     return (
         pinned.join(F.broadcast(offsets), on="_part", how="inner")

@@ -17,11 +17,17 @@ from fleetrisk import config
 from fleetrisk.functions.numeric import count_where, pct, round_half_even, sum_or_zero
 from fleetrisk.operators.views import has_lifecycle_data
 
-CRITICAL = F.col("risk_tier") == "Critical"
-HIGH = F.col("risk_tier") == "High"
 
 
-def _tier_order(c: Column) -> Column:
+def _critical() -> Column:
+    return F.col("risk_tier") == "Critical"
+
+
+def _high() -> Column:
+    return F.col("risk_tier") == "High"
+
+
+def tier_order(c: Column) -> Column:
     return F.array_position(F.array(*[F.lit(t) for t in config.TIER_ORDER]), c).cast("int")
 
 
@@ -43,8 +49,8 @@ def fleet_kpis(view: DataFrame) -> DataFrame:
     no_dates = F.col("eos_date").isNull() & F.col("eol_date").isNull()
     agg = view.agg(
         F.count(F.lit(1)).alias("devices"),
-        count_where(CRITICAL).alias("critical_count"),
-        count_where(HIGH).alias("high_count"),
+        count_where(_critical()).alias("critical_count"),
+        count_where(_high()).alias("high_count"),
         count_where(F.col("is_past_eol")).alias("past_eol_count"),
         count_where(F.col("is_past_eos")).alias("past_eos_count"),
         sum_or_zero(F.col("total_cost")).alias("total_cost"),
@@ -92,12 +98,12 @@ def approx_coverage_summary(view: DataFrame, rsd: float = 0.01) -> DataFrame:
 def tier_distribution(view: DataFrame) -> DataFrame:
     """Count and share of each risk tier present."""
     per = view.groupBy("risk_tier").agg(F.count(F.lit(1)).alias("devices"))
-    total = view.agg(F.count(F.lit(1)).alias("_all"))
-    return per.crossJoin(F.broadcast(total)).select(
+    total = view.select(F.count(F.lit(1))).scalar()
+    return per.select(
         "risk_tier",
-        _tier_order(F.col("risk_tier")).alias("tier_order"),
+        tier_order(F.col("risk_tier")).alias("tier_order"),
         "devices",
-        pct(F.col("devices"), F.col("_all")).alias("share_pct"),
+        pct(F.col("devices"), total).alias("share_pct"),
     )
 
 
@@ -128,13 +134,12 @@ def state_priority_matrix(view: DataFrame) -> DataFrame:
         F.avg("risk_score").alias("avg_risk_score"),
         sum_or_zero(F.col("total_cost")).alias("total_cost"),
         F.count(F.lit(1)).alias("devices"),
-        count_where(CRITICAL).alias("critical_count"),
+        count_where(_critical()).alias("critical_count"),
         sum_or_zero(F.col("risk_cost_exposure")).alias("total_exposure"),
     )
-    med = per.agg(
-        F.median("avg_risk_score").alias("_med_score"), F.median("total_cost").alias("_med_cost")
-    )
-    return per.crossJoin(F.broadcast(med)).select(
+    med_score = per.select(F.median("avg_risk_score")).scalar()
+    med_cost = per.select(F.median("total_cost")).scalar()
+    return per.select(
         "state",
         "avg_risk_score",
         "total_cost",
@@ -142,7 +147,7 @@ def state_priority_matrix(view: DataFrame) -> DataFrame:
         "critical_count",
         "total_exposure",
         F.coalesce(
-            (F.col("avg_risk_score") >= F.col("_med_score")) & (F.col("total_cost") >= F.col("_med_cost")),
+            (F.col("avg_risk_score") >= med_score) & (F.col("total_cost") >= med_cost),
             F.lit(False),
         ).alias("is_priority"),
     )
@@ -164,7 +169,7 @@ def state_risk_summary(view: DataFrame) -> DataFrame:
         view.filter(F.col("state").isNotNull())
         .groupBy("state")
         .agg(
-            count_where(CRITICAL).alias("critical_count"),
+            count_where(_critical()).alias("critical_count"),
             F.count(F.lit(1)).alias("devices"),
             F.avg("risk_score").alias("avg_risk_score"),
             sum_or_zero(F.col("risk_cost_exposure")).alias("total_exposure"),
@@ -177,7 +182,7 @@ def county_risk_summary(view: DataFrame) -> DataFrame:
         view.filter(F.col("state").isNotNull() & F.col("county").isNotNull())
         .groupBy("state", "county")
         .agg(
-            count_where(CRITICAL).alias("critical_count"),
+            count_where(_critical()).alias("critical_count"),
             F.count(F.lit(1)).alias("devices"),
             round_half_even(F.avg("risk_score"), 1).alias("avg_risk_score"),
             sum_or_zero(F.col("risk_cost_exposure")).alias("total_exposure"),
@@ -189,8 +194,8 @@ def county_risk_summary(view: DataFrame) -> DataFrame:
 def device_type_summary(view: DataFrame) -> DataFrame:
     return view.groupBy("device_type").agg(
         F.count(F.lit(1)).alias("devices"),
-        count_where(CRITICAL).alias("critical_count"),
-        count_where(HIGH).alias("high_count"),
+        count_where(_critical()).alias("critical_count"),
+        count_where(_high()).alias("high_count"),
         count_where(F.col("is_past_eol")).alias("past_eol_count"),
         count_where(F.col("is_past_eos")).alias("past_eos_count"),
         round_half_even(F.avg("risk_score"), 1).alias("avg_risk_score"),
@@ -233,13 +238,22 @@ def eos_wave(view: DataFrame) -> DataFrame:
 
 
 def histogram(view: DataFrame, value: Column, lo: float, hi: float, bins: int, by: list[Column]) -> DataFrame:
-    """Counts in ``bins`` equal bins over [lo, hi]; the top edge falls in the last bin."""
-    width = (hi - lo) / bins
-    b = F.least(F.floor((value - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    """Counts in ``bins`` equal bins over [lo, hi]; the top edge falls in the last bin.
+
+    Bin b holds lo + b*w/bins <= v < lo + (b+1)*w/bins with the edges computed
+    exactly so; the first guess floor((v-lo)*bins/w) is moved by one when floating
+    point puts it on the wrong side of an edge.
+    """
+    width = hi - lo
+
+    def edge(b: Column) -> Column:
+        return F.lit(lo) + b * F.lit(width) / F.lit(bins)
+
+    raw = F.floor((value - F.lit(lo)) * F.lit(bins) / F.lit(width)).cast("int")
+    adj = F.when(value < edge(raw), raw - 1).when(value >= edge(raw + 1), raw + 1).otherwise(raw)
+    b = F.least(F.greatest(adj, F.lit(0)), F.lit(bins - 1)).cast("int")
     per = view.filter(value.isNotNull()).groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("devices"))
-    return per.withColumn("bin_low", F.lit(lo) + F.col("bin") * F.lit(width)).withColumn(
-        "bin_high", F.lit(lo) + (F.col("bin") + 1) * F.lit(width)
-    )
+    return per.withColumn("bin_low", edge(F.col("bin"))).withColumn("bin_high", edge(F.col("bin") + 1))
 
 
 def risk_histogram(view: DataFrame, bins: int = 40) -> DataFrame:
@@ -320,7 +334,7 @@ def cost_kpis(view: DataFrame) -> DataFrame:
     agg = view.agg(
         sum_or_zero(F.col("total_cost")).alias("total_cost"),
         sum_or_zero(F.col("risk_cost_exposure")).alias("total_exposure"),
-        sum_or_zero(F.when(CRITICAL, F.col("total_cost"))).alias("critical_cost"),
+        sum_or_zero(F.when(_critical(), F.col("total_cost"))).alias("critical_cost"),
         sum_or_zero(F.when(F.col("is_past_eol"), F.col("total_cost"))).alias("past_eol_cost"),
         F.avg("total_cost").alias("avg_cost"),
     )
@@ -338,7 +352,7 @@ def state_cost_ranking(view: DataFrame, top: int | None = None) -> DataFrame:
     """States by risk-weighted replacement cost; ``top`` keeps the first ranks only."""
     per = view.filter(F.col("state").isNotNull()).groupBy("state").agg(
         F.count(F.lit(1)).alias("devices"),
-        count_where(CRITICAL).alias("critical_count"),
+        count_where(_critical()).alias("critical_count"),
         sum_or_zero(F.col("total_cost")).alias("total_cost"),
         sum_or_zero(F.col("risk_cost_exposure")).alias("total_exposure"),
         F.avg("risk_score").alias("avg_risk_score"),
@@ -398,5 +412,5 @@ def location_coverage(view: DataFrame) -> DataFrame:
     return view.agg(
         count_where(located).alias("located"),
         count_where(~located).alias("unlocated"),
-        count_where(located & CRITICAL).alias("critical_located"),
+        count_where(located & _critical()).alias("critical_located"),
     )

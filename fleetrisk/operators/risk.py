@@ -95,21 +95,20 @@ def risk_tier_expr(score: Column, rules: RiskRules = DEFAULT_RULES) -> Column:
 def risk_score(df: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Score 0..100 relative to the highest raw score of the whole table, and its tier.
 
-    The table maximum is a one-row aggregate (partial max per task, then one row)
-    joined back by broadcast, never a window over all rows. The input is read twice,
-    so callers should pass a materialized table when it is expensive.
+    The table maximum is a scalar subquery (partial max per task, then one value),
+    never a window over all rows. The input is read twice, so callers should pass a
+    materialized table when it is expensive.
     """
     scored = df.withColumn("_raw_risk", raw_risk(rules))
-    top = scored.agg(F.max("_raw_risk").alias("_raw_max"))
+    top = scored.select(F.max("_raw_risk")).scalar()
     score = F.when(
-        F.col("_raw_max") > 0,
-        round_half_even(F.col("_raw_risk") / F.col("_raw_max") * F.lit(100.0), 1),
+        top > 0,
+        round_half_even(F.col("_raw_risk") / top * F.lit(100.0), 1),
     ).otherwise(F.lit(0.0))
     return (
-        scored.crossJoin(F.broadcast(top))
-        .withColumn("risk_score", score)
+        scored.withColumn("risk_score", score)
         .withColumn("risk_tier", risk_tier_expr(F.col("risk_score"), rules))
-        .drop("_raw_risk", "_raw_max")
+        .drop("_raw_risk")
     )
 
 

@@ -170,28 +170,7 @@ def run_fleet_build(
     for o in feed_obs + [dedup_obs]:
         counters.update({k: int(v) for k, v in o.get.items()})
     matched = enrich.join_catalog(devices, tables["model_catalog"], with_match_flag=True)
-    tail = (
-        devices.agg(
-            F.count(F.lit(1)).alias("after_decom"),
-            count_where(F.col("site_name").isNotNull()).alias("site_join_matched"),
-            count_where(F.col("site_name").isNull()).alias("site_join_no_match"),
-            count_where(F.col("latitude").isNotNull()).alias("lat_lon_available"),
-        )
-        .crossJoin(
-            matched.agg(
-                count_where(F.col("_catalog_matched")).alias("model_join_matched"),
-                count_where(~F.col("_catalog_matched")).alias("model_join_no_match"),
-            )
-        )
-        .crossJoin(
-            fleet.agg(
-                (F.count(F.lit(1)) - F.count_distinct("device_id")).alias("duplicate_device_ids"),
-                F.count(F.lit(1)).alias("final_device_count"),
-            )
-        )
-        .collect()[0]
-        .asDict()
-    )
+    tail = _tail_counters(spark, devices, matched, fleet).first().asDict()
     counters["combined_pre_dedup"] = (
         counters["na_active_kept"]
         + counters["catctr_ap_wlc_kept"]
@@ -216,35 +195,35 @@ def fleet_build_dir(spark: SparkSession, sf_dir: str) -> str:
     return f"{shared_dir(spark)}/fleet_build/{tag}"
 
 
+def _tail_counters(spark: SparkSession, located: DataFrame, matched: DataFrame, fleet: DataFrame) -> DataFrame:
+    """One row of the counters taken after deduplication, as scalar subqueries."""
+    n = F.count(F.lit(1))
+    return spark.range(1).select(
+        located.select(n).scalar().alias("after_decom"),
+        located.select(count_where(F.col("site_name").isNotNull())).scalar().alias("site_join_matched"),
+        located.select(count_where(F.col("site_name").isNull())).scalar().alias("site_join_no_match"),
+        located.select(count_where(F.col("latitude").isNotNull())).scalar().alias("lat_lon_available"),
+        matched.select(count_where(F.col("_catalog_matched"))).scalar().alias("model_join_matched"),
+        matched.select(count_where(~F.col("_catalog_matched"))).scalar().alias("model_join_no_match"),
+        fleet.select(n - F.count_distinct("device_id")).scalar().alias("duplicate_device_ids"),
+        fleet.select(n).scalar().alias("final_device_count"),
+    )
+
+
 def quality_report(tables: dict[str, DataFrame], rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """The 24 audit counters as a lazy (metric, value) table, without writing anything."""
+    spark = tables["wired_inventory"].sparkSession
     feed = conform.feed_counters(tables)
     dedup = deduplicated_devices(tables)
     located = located_devices(dedup, tables)
     matched = enrich.join_catalog(located, tables["model_catalog"], with_match_flag=True)
     fleet = build_fleet(tables, rules)
-    kept = feed.filter(F.col("metric").endswith("_kept")).agg(F.sum("value").alias("v"))
-    pre_decom = dedup.agg(F.count(F.lit(1)).alias("v"))
-    stage = located.agg(
-        F.count(F.lit(1)).alias("after_decom"),
-        count_where(F.col("site_name").isNotNull()).alias("site_join_matched"),
-        count_where(F.col("site_name").isNull()).alias("site_join_no_match"),
-        count_where(F.col("latitude").isNotNull()).alias("lat_lon_available"),
-    )
-    cat = matched.agg(
-        count_where(F.col("_catalog_matched")).alias("model_join_matched"),
-        count_where(~F.col("_catalog_matched")).alias("model_join_no_match"),
-    )
-    fin = fleet.agg(
-        (F.count(F.lit(1)) - F.count_distinct("device_id")).alias("duplicate_device_ids"),
-        F.count(F.lit(1)).alias("final_device_count"),
-    )
+    kept = feed.filter(F.col("metric").endswith("_kept")).select(F.sum("value")).scalar()
+    pre_decom = dedup.select(F.count(F.lit(1))).scalar()
     wide = (
-        kept.select(F.col("v").alias("combined_pre_dedup"))
-        .crossJoin(pre_decom.select(F.col("v").alias("combined_pre_decom")))
-        .crossJoin(stage)
-        .crossJoin(cat)
-        .crossJoin(fin)
+        _tail_counters(spark, located, matched, fleet)
+        .withColumn("combined_pre_dedup", kept)
+        .withColumn("combined_pre_decom", pre_decom)
         .select(
             "combined_pre_dedup",
             (F.col("combined_pre_dedup") - F.col("combined_pre_decom")).alias("deduped_by_hostname"),
