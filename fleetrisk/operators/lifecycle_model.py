@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -109,12 +108,14 @@ def likely_tier(p: Column) -> Column:
 def predict_lifecycle(view: DataFrame, fitted: LifecycleModel, keep: list[str] | None = None) -> DataFrame:
     """Unlabeled rows with the probability of being past end of life (4 decimals) and a tier."""
     keep = keep or ["device_id", "hostname", "device_type", "state"]
-    rows = feat.encode(unlabeled_rows(view), fitted.encoding, keep)
+    # Kept columns travel under their own names, apart from the filled feature values.
+    carried = unlabeled_rows(view).select("*", *[F.col(c).alias(f"_keep_{c}") for c in keep])
+    rows = feat.encode(carried, fitted.encoding, [f"_keep_{c}" for c in keep])
     scored = fitted.model.transform(_assembler().transform(rows))
     prob = round_half_even(p_eol(scored), 4)
-    return scored.select(*keep, prob.alias("predicted_eol_probability")).withColumn(
-        "predicted_lifecycle_tier", likely_tier(F.col("predicted_eol_probability"))
-    )
+    return scored.select(
+        *[F.col(f"_keep_{c}").alias(c) for c in keep], prob.alias("predicted_eol_probability")
+    ).withColumn("predicted_lifecycle_tier", likely_tier(F.col("predicted_eol_probability")))
 
 
 def permutation_importance(fitted: LifecycleModel, repeats: int = REPEATS, seed: int = 42) -> DataFrame:
