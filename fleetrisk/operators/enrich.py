@@ -37,8 +37,8 @@ CATALOG_PAYLOAD = [
 
 def add_host_codes(devices: DataFrame) -> DataFrame:
     """Affiliate and site code from the trimmed, upper-cased hostname."""
-    return devices.withColumn("affiliate_code", affiliate_code("hostname")).withColumn(
-        "site_code", site_code("hostname")
+    return devices.withColumns(
+        {"affiliate_code": affiliate_code("hostname"), "site_code": site_code("hostname")}
     )
 
 
@@ -53,7 +53,7 @@ def closed_codes(closed_sites: DataFrame) -> DataFrame:
 
 def exclude_closed_sites(devices: DataFrame, closed_sites: DataFrame) -> DataFrame:
     """Drop devices at closed sites; a device with no site code is never dropped."""
-    closed = broadcast_if_small(closed_codes(closed_sites))
+    closed = broadcast_if_small(closed_codes(closed_sites), bound=closed_sites)
     return devices.join(closed, on="site_code", how="left_anti").select(*devices.columns)
 
 
@@ -68,20 +68,20 @@ def site_location_dim(site_locations: DataFrame) -> DataFrame:
     return dedup_dimension(site_locations, "site_code", "site_key", LOCATION_COLUMNS)
 
 
-def _join_site(devices: DataFrame, dim: DataFrame) -> DataFrame:
+def _join_site(devices: DataFrame, dim: DataFrame, raw: DataFrame) -> DataFrame:
     keyed = devices.withColumn("_site_key", norm_key("site_code"))
-    right = broadcast_if_small(dim.withColumnRenamed("site_key", "_site_key"))
+    right = broadcast_if_small(dim.withColumnRenamed("site_key", "_site_key"), bound=raw)
     return keyed.join(right, on="_site_key", how="left").drop("_site_key")
 
 
 def join_site_address(devices: DataFrame, site_addresses: DataFrame) -> DataFrame:
     """Left join to the first address of the device's site; never adds or removes rows."""
-    return _join_site(devices, site_address_dim(site_addresses))
+    return _join_site(devices, site_address_dim(site_addresses), site_addresses)
 
 
 def join_site_location(devices: DataFrame, site_locations: DataFrame) -> DataFrame:
     """Left join to the first coordinates of the device's site; independent of addresses."""
-    return _join_site(devices, site_location_dim(site_locations))
+    return _join_site(devices, site_location_dim(site_locations), site_locations)
 
 
 def _catalog_payload(catalog: DataFrame) -> DataFrame:
@@ -112,12 +112,10 @@ def join_catalog(devices: DataFrame, catalog: DataFrame, with_match_flag: bool =
     two device rows. Match is decided on the raw text, before dates are parsed.
     """
     cat = _catalog_payload(catalog)
-    exact = broadcast_if_small(
-        cat.filter(F.col("_exact_key").isNotNull()).select(
-            "_exact_key", F.col("_payload").alias("_exact")
-        )
-    )
-    fallback = broadcast_if_small(
+    # One size check covers both sides: each is at most the catalog's row count.
+    small = broadcast_if_small(catalog, bound=catalog) is not catalog
+    exact = cat.filter(F.col("_exact_key").isNotNull()).select("_exact_key", F.col("_payload").alias("_exact"))
+    fallback = (
         keep_first(
             cat.filter(F.col("_strip_key").isNotNull()),
             ["_strip_key"],
@@ -125,6 +123,8 @@ def join_catalog(devices: DataFrame, catalog: DataFrame, with_match_flag: bool =
             ["_strip_key", "_payload"],
         ).withColumnRenamed("_payload", "_fallback")
     )
+    if small:
+        exact, fallback = F.broadcast(exact), F.broadcast(fallback)
     keyed = devices.withColumn("_exact_key", model_key("model")).withColumn(
         "_strip_key", strip_model_suffix("model")
     )

@@ -21,20 +21,22 @@ def fill_costs(df: DataFrame) -> DataFrame:
     dev = literal_map({k: v[0] for k, v in config.FALLBACK_COSTS.items()})
     lab = literal_map({k: v[1] for k, v in config.FALLBACK_COSTS.items()})
     zero = F.lit(0.0)
+    typed = df.withColumn("device_type", normalize_device_type("raw_device_type"))
     t = F.col("device_type")
-    return (
-        df.withColumn("device_type", normalize_device_type("raw_device_type"))
-        .withColumn("device_cost", F.coalesce(F.col("device_cost"), dev[t]))
-        .withColumn("labor_cost", F.coalesce(F.col("labor_cost"), lab[t]))
-        .withColumn("material_cost", F.coalesce(F.col("material_cost"), zero))
-        .withColumn("tax_oh", F.coalesce(F.col("tax_oh"), zero))
-        .withColumn(
-            "total_cost",
-            F.coalesce(F.col("device_cost"), zero)
-            + F.coalesce(F.col("labor_cost"), zero)
-            + F.col("material_cost")
-            + F.col("tax_oh"),
-        )
+    filled = typed.withColumns(
+        {
+            "device_cost": F.coalesce(F.col("device_cost"), dev[t]),
+            "labor_cost": F.coalesce(F.col("labor_cost"), lab[t]),
+            "material_cost": F.coalesce(F.col("material_cost"), zero),
+            "tax_oh": F.coalesce(F.col("tax_oh"), zero),
+        }
+    )
+    return filled.withColumn(
+        "total_cost",
+        F.coalesce(F.col("device_cost"), zero)
+        + F.coalesce(F.col("labor_cost"), zero)
+        + F.col("material_cost")
+        + F.col("tax_oh"),
     )
 
 
@@ -43,13 +45,19 @@ def lifecycle_flags(df: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFram
     eos = F.col("days_to_eos")
     eol = F.col("days_to_eol")
     no = F.lit(False)
-    return (
-        df.withColumn("days_to_eos", days_from(F.col("eos_date"), rules.as_of))
-        .withColumn("days_to_eol", days_from(F.col("eol_date"), rules.as_of))
-        .withColumn("is_past_eos", F.coalesce(eos < 0, no))
-        .withColumn("is_past_eol", F.coalesce(eol < 0, no))
-        .withColumn("is_approaching_eol", F.coalesce(eol.between(0, rules.approaching_eol_days), no))
-        .withColumn("is_approaching_eos", F.coalesce(eos.between(0, rules.approaching_eos_days), no))
+    days = df.withColumns(
+        {
+            "days_to_eos": days_from(F.col("eos_date"), rules.as_of),
+            "days_to_eol": days_from(F.col("eol_date"), rules.as_of),
+        }
+    )
+    return days.withColumns(
+        {
+            "is_past_eos": F.coalesce(eos < 0, no),
+            "is_past_eol": F.coalesce(eol < 0, no),
+            "is_approaching_eol": F.coalesce(eol.between(0, rules.approaching_eol_days), no),
+            "is_approaching_eos": F.coalesce(eos.between(0, rules.approaching_eos_days), no),
+        }
     )
 
 
@@ -105,11 +113,8 @@ def risk_score(df: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
         top > 0,
         round_half_even(F.col("_raw_risk") / top * F.lit(100.0), 1),
     ).otherwise(F.lit(0.0))
-    return (
-        scored.withColumn("risk_score", score)
-        .withColumn("risk_tier", risk_tier_expr(F.col("risk_score"), rules))
-        .drop("_raw_risk")
-    )
+    with_score = scored.withColumn("risk_score", score)
+    return with_score.withColumn("risk_tier", risk_tier_expr(F.col("risk_score"), rules)).drop("_raw_risk")
 
 
 def risk_exposure(df: DataFrame) -> DataFrame:

@@ -25,13 +25,13 @@ def exclude_exceptions(fleet: DataFrame, register: DataFrame) -> DataFrame:
     The register grows with the fleet, so it is broadcast only when its distinct ids
     are few enough; otherwise this is a shuffle anti join on device_id.
     """
-    ids = broadcast_if_small(registered_ids(register))
+    ids = broadcast_if_small(registered_ids(register), bound=register)
     return fleet.join(ids, on="device_id", how="left_anti").withColumn("is_exception", F.lit(False))
 
 
 def flag_exceptions(fleet: DataFrame, register: DataFrame) -> DataFrame:
     """Every fleet row once, with is_exception telling whether its id is registered."""
-    ids = broadcast_if_small(registered_ids(register).withColumn("_registered", F.lit(True)))
+    ids = broadcast_if_small(registered_ids(register).withColumn("_registered", F.lit(True)), bound=register)
     cols = fleet.columns
     return fleet.join(ids, on="device_id", how="left").select(
         *cols, F.coalesce(F.col("_registered"), F.lit(False)).alias("is_exception")
@@ -40,7 +40,7 @@ def flag_exceptions(fleet: DataFrame, register: DataFrame) -> DataFrame:
 
 def registered_only(fleet: DataFrame, register: DataFrame) -> DataFrame:
     """Fleet rows whose device_id is registered (semi join; repeats never multiply rows)."""
-    ids = broadcast_if_small(registered_ids(register))
+    ids = broadcast_if_small(registered_ids(register), bound=register)
     return fleet.join(ids, on="device_id", how="left_semi")
 
 

@@ -198,16 +198,27 @@ def fleet_build_dir(spark: SparkSession, sf_dir: str) -> str:
 def _tail_counters(spark: SparkSession, located: DataFrame, matched: DataFrame, fleet: DataFrame) -> DataFrame:
     """One row of the counters taken after deduplication, as scalar subqueries."""
     n = F.count(F.lit(1))
-    return spark.range(1).select(
-        located.select(n).scalar().alias("after_decom"),
-        located.select(count_where(F.col("site_name").isNotNull())).scalar().alias("site_join_matched"),
-        located.select(count_where(F.col("site_name").isNull())).scalar().alias("site_join_no_match"),
-        located.select(count_where(F.col("latitude").isNotNull())).scalar().alias("lat_lon_available"),
-        matched.select(count_where(F.col("_catalog_matched"))).scalar().alias("model_join_matched"),
-        matched.select(count_where(~F.col("_catalog_matched"))).scalar().alias("model_join_no_match"),
-        fleet.select(n - F.count_distinct("device_id")).scalar().alias("duplicate_device_ids"),
-        fleet.select(n).scalar().alias("final_device_count"),
-    )
+    sites = located.select(
+        F.struct(
+            n.alias("after_decom"),
+            count_where(F.col("site_name").isNotNull()).alias("site_join_matched"),
+            count_where(F.col("site_name").isNull()).alias("site_join_no_match"),
+            count_where(F.col("latitude").isNotNull()).alias("lat_lon_available"),
+        )
+    ).scalar()
+    models = matched.select(
+        F.struct(
+            count_where(F.col("_catalog_matched")).alias("model_join_matched"),
+            count_where(~F.col("_catalog_matched")).alias("model_join_no_match"),
+        )
+    ).scalar()
+    final = fleet.select(
+        F.struct(
+            (n - F.count_distinct("device_id")).alias("duplicate_device_ids"),
+            n.alias("final_device_count"),
+        )
+    ).scalar()
+    return spark.range(1).select(sites.alias("s"), models.alias("m"), final.alias("f")).select("s.*", "m.*", "f.*")
 
 
 def quality_report(tables: dict[str, DataFrame], rules: RiskRules = DEFAULT_RULES) -> DataFrame:

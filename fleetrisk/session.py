@@ -46,13 +46,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
     """Hint a broadcast only after checking the side holds at most ``max_rows`` rows.
 
-    Larger sides are returned unhinted, so the planner (and AQE at runtime) picks a
-    shuffle join.
+    ``bound`` is a table at least as large as ``df`` (the raw table a dimension was
+    deduplicated or filtered from); counting it reads only Parquet metadata, not the
+    rows. Larger sides are returned unhinted, so the planner (and AQE at runtime)
+    picks a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (bound if bound is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
