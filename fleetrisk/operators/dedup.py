@@ -1,15 +1,16 @@
 """Keep-first deduplication of devices and dimension rows.
 
-Both are a ``groupBy`` with ``min_by`` over a struct of the whole row, ordered by a
-struct of the tie-break keys. That aggregate runs partially on each map task before
-the shuffle, so a hostname (or a null hostname) that holds a third of all rows is
-reduced to one row per map task before it crosses the network: no group is ever
-gathered whole into one task.
+Both are ``row_number() == 1`` over a window partitioned by the key and ordered by
+the tie-break keys. Spark plans this with a partial window group limit on every map
+task before the shuffle, so a hostname (or the null hostname) holding a third of all
+rows reaches the shuffle as at most one row per map task: no group is gathered whole
+into one task. Unlike an aggregate over a whole-row struct, the window lets Catalyst
+prune every column the caller does not use, down to the Parquet scans.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk import config
@@ -25,9 +26,8 @@ def source_priority(source: Column) -> Column:
 
 def keep_first(df: DataFrame, keys: list[str], order: list[Column], columns: list[str]) -> DataFrame:
     """One whole row per key: the row smallest in ``order``; output is ``columns``."""
-    row = F.struct(*[F.col(c) for c in columns])
-    picked = df.groupBy(*keys).agg(F.min_by(row, F.struct(*order)).alias("_row"))
-    return picked.select("_row.*")
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1).select(*columns)
 
 
 def dedup_by_priority(union: DataFrame, columns: list[str]) -> DataFrame:
