@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk import config
-from fleetrisk.functions.numeric import count_where, round_half_even, sum_or_zero
+from fleetrisk.functions.numeric import count_where, mean_one_decimal, sum_or_zero, tenths_count, tenths_sum
 from fleetrisk.operators.ordering import global_row_number
 from fleetrisk.operators.reports import ranked
 from fleetrisk.session import broadcast_if_small, cut_lineage
@@ -141,12 +141,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = hop.alias("x").join(hop.alias("y"), F.col("x.label") == F.col("y.node"), "left").select(
             F.col("x.node").alias("node"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")
         )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), on="node").filter(
-            F.col("label") != F.col("_old")
+        # The changed flag is computed in the same job that writes the round's labels,
+        # so the convergence test only reads the small written table.
+        staged = jumped.join(labels.withColumnRenamed("label", "_old"), on="node").withColumn(
+            "_changed", F.col("label") != F.col("_old")
         )
-        labels = jumped
-        if changed.limit(1).count() == 0:
+        staged = cut_lineage(staged.drop("_old"))
+        labels = staged.select("node", "label")
+        if staged.filter(F.col("_changed")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
 
@@ -208,7 +210,8 @@ def cluster_summary(clustered: DataFrame) -> DataFrame:
     rows = clustered.filter(F.col("cluster_id") >= 0)
     per = rows.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("device_count"),
-        round_half_even(F.avg("risk_score"), 1).alias("avg_risk_score"),
+        tenths_sum(F.col("risk_score")).alias("_s"),
+        tenths_count(F.col("risk_score")).alias("_n"),
         count_where(F.col("risk_tier") == "Critical").alias("critical_count"),
         count_where(F.col("risk_tier") == "High").alias("high_count"),
         F.avg("latitude").alias("center_lat"),
@@ -234,7 +237,7 @@ def cluster_summary(clustered: DataFrame) -> DataFrame:
     return out.select(
         F.col("cluster_id").cast("int").alias("cluster_id"),
         "device_count",
-        "avg_risk_score",
+        mean_one_decimal(F.col("_s"), F.col("_n")).alias("avg_risk_score"),
         "critical_count",
         "high_count",
         F.coalesce(F.col("states"), F.lit("")).alias("states"),

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk import config
-from fleetrisk.functions.numeric import count_where, pct, round_half_even, sum_or_zero
+from fleetrisk.functions.numeric import (
+    count_where,
+    mean_one_decimal,
+    pct,
+    round_half_even,
+    sum_or_zero,
+    tenths_count,
+    tenths_sum,
+)
 from fleetrisk.operators.views import has_lifecycle_data
 
 
@@ -184,9 +192,14 @@ def county_risk_summary(view: DataFrame) -> DataFrame:
         .agg(
             count_where(_critical()).alias("critical_count"),
             F.count(F.lit(1)).alias("devices"),
-            round_half_even(F.avg("risk_score"), 1).alias("avg_risk_score"),
+            tenths_sum(F.col("risk_score")).alias("_s"),
+            tenths_count(F.col("risk_score")).alias("_n"),
             sum_or_zero(F.col("risk_cost_exposure")).alias("total_exposure"),
         )
+        .select(
+            "state", "county", "critical_count", "devices",
+            mean_one_decimal(F.col("_s"), F.col("_n")).alias("avg_risk_score"), "total_exposure",
+        )
         .orderBy(F.desc("critical_count"), "state", "county")
     )
 
@@ -198,8 +211,12 @@ def device_type_summary(view: DataFrame) -> DataFrame:
         count_where(_high()).alias("high_count"),
         count_where(F.col("is_past_eol")).alias("past_eol_count"),
         count_where(F.col("is_past_eos")).alias("past_eos_count"),
-        round_half_even(F.avg("risk_score"), 1).alias("avg_risk_score"),
+        tenths_sum(F.col("risk_score")).alias("_s"),
+        tenths_count(F.col("risk_score")).alias("_n"),
         sum_or_zero(F.col("total_cost")).alias("total_cost"),
+    ).select(
+        "device_type", "devices", "critical_count", "high_count", "past_eol_count", "past_eos_count",
+        mean_one_decimal(F.col("_s"), F.col("_n")).alias("avg_risk_score"), "total_cost",
     ).orderBy(F.desc("critical_count"), "device_type")
 
 
@@ -393,13 +410,14 @@ def top_at_risk_models(view: DataFrame, k: int = 20) -> DataFrame:
     past = view.filter((F.col("is_past_eol") | F.col("is_past_eos")) & F.col("model").isNotNull())
     per = past.groupBy("model").agg(
         F.count(F.lit(1)).alias("devices"),
-        round_half_even(F.avg("risk_score"), 1).alias("avg_risk_score"),
+        tenths_sum(F.col("risk_score")).alias("_s"),
+        tenths_count(F.col("risk_score")).alias("_n"),
         sum_or_zero(F.col("risk_cost_exposure")).alias("total_exposure"),
         _first_by_hostname("eol_date").alias("eol_date"),
         _first_by_hostname("eos_date").alias("eos_date"),
         _first_by_hostname("replacement_model").alias("replacement_model"),
         _first_by_hostname("device_cost").alias("device_cost"),
-    )
+    ).withColumn("avg_risk_score", mean_one_decimal(F.col("_s"), F.col("_n")))
     out = ranked(per, [F.desc("devices"), F.asc("model")], k)
     return out.select(
         F.col("rank").cast("int").alias("rank"), "model", "devices", "avg_risk_score", "total_exposure",

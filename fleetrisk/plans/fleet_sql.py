@@ -252,6 +252,18 @@ view AS (
 )
 
 
+def mean_one_decimal_sql(c: str) -> str:
+    """Exact mean of one-decimal values rounded half to even, in integer tenths."""
+    s = f"sum(CAST(round_even({c} * 10.0, 0) AS BIGINT))"
+    n = f"count({c})"
+    q = f"({s} // {n})"
+    up = f"CASE WHEN 2 * ({s} % {n}) > {n} THEN 1 WHEN 2 * ({s} % {n}) = {n} AND {q} % 2 = 1 THEN 1 ELSE 0 END"
+    return f"(CASE WHEN {n} > 0 THEN ({q} + {up}) / 10.0::DOUBLE END)"
+
+
+MEAN_SCORE_1DP = mean_one_decimal_sql("risk_score")
+
+
 def with_fleet(select: str) -> str:
     """A query over the fleet CTEs."""
     return f"WITH {FLEET_CTES}\n{select}"

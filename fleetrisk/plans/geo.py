@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetrisk.config import OFFERED_RADII_MILES
 from fleetrisk.operators import geo
-from fleetrisk.plans.fleet_sql import VIEW_CTES
+from fleetrisk.plans.fleet_sql import MEAN_SCORE_1DP, VIEW_CTES
 from fleetrisk.plans.views import default_view
 from fleetrisk.session import cut_lineage, job_dir
 
@@ -80,7 +80,7 @@ clustered AS (
   FROM view v LEFT JOIN pc ON pc.la = v.latitude AND pc.lo = v.longitude),
 summary AS (
   SELECT CAST(cluster_id AS INTEGER) AS cluster_id, count(*) AS device_count,
-    round_even(avg(risk_score) * 10.0, 0) / 10.0 AS avg_risk_score,
+    {MEAN_SCORE_1DP} AS avg_risk_score,
     count(*) FILTER (WHERE risk_tier = 'Critical') AS critical_count,
     count(*) FILTER (WHERE risk_tier = 'High') AS high_count,
     coalesce(array_to_string(list_sort(list_distinct(list(state))), ', '), '') AS states,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.operators import reports
-from fleetrisk.plans.fleet_sql import with_view
+from fleetrisk.plans.fleet_sql import MEAN_SCORE_1DP, with_view
 from fleetrisk.plans.views import default_view
 
 _PCT = "CASE WHEN {w} = 0 THEN 0.0 ELSE CAST({p} AS DOUBLE) * 100.0::DOUBLE / CAST({w} AS DOUBLE) END"
@@ -142,8 +142,8 @@ def county_risk_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 COUNTY_RISK_SUMMARY_SQL = with_view(
-    """SELECT state, county, count(*) FILTER (WHERE risk_tier = 'Critical') AS critical_count,
-         count(*) AS devices, round_even(avg(risk_score) * 10.0, 0) / 10.0 AS avg_risk_score,
+    f"""SELECT state, county, count(*) FILTER (WHERE risk_tier = 'Critical') AS critical_count,
+         count(*) AS devices, {MEAN_SCORE_1DP} AS avg_risk_score,
          coalesce(sum(risk_cost_exposure), 0.0) AS total_exposure
        FROM view WHERE state IS NOT NULL AND county IS NOT NULL GROUP BY state, county
        ORDER BY critical_count DESC, state, county"""
@@ -155,12 +155,12 @@ def device_type_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 DEVICE_TYPE_SUMMARY_SQL = with_view(
-    """SELECT device_type, count(*) AS devices,
+    f"""SELECT device_type, count(*) AS devices,
          count(*) FILTER (WHERE risk_tier = 'Critical') AS critical_count,
          count(*) FILTER (WHERE risk_tier = 'High') AS high_count,
          count(*) FILTER (WHERE is_past_eol) AS past_eol_count,
          count(*) FILTER (WHERE is_past_eos) AS past_eos_count,
-         round_even(avg(risk_score) * 10.0, 0) / 10.0 AS avg_risk_score,
+         {MEAN_SCORE_1DP} AS avg_risk_score,
          coalesce(sum(total_cost), 0.0) AS total_cost
        FROM view GROUP BY device_type ORDER BY critical_count DESC, device_type"""
 )
@@ -342,7 +342,7 @@ def _first_sql(c: str) -> str:
 
 TOP_AT_RISK_MODELS_SQL = with_view(
     f"""SELECT CAST(row_number() OVER (ORDER BY devices DESC, model) AS INTEGER) AS rank, * FROM (
-         SELECT model, count(*) AS devices, round_even(avg(risk_score) * 10.0, 0) / 10.0 AS avg_risk_score,
+         SELECT model, count(*) AS devices, {MEAN_SCORE_1DP} AS avg_risk_score,
            coalesce(sum(risk_cost_exposure), 0.0) AS total_exposure,
            {_first_sql('eol_date')} AS eol_date, {_first_sql('eos_date')} AS eos_date,
            {_first_sql('replacement_model')} AS replacement_model, {_first_sql('device_cost')} AS device_cost

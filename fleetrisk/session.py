@@ -41,9 +41,16 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to the reliable checkpoint folder and return the saved copy."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a table in the shared folder and return it read back.
+
+    The copy survives executor loss and cuts the lineage like a reliable checkpoint,
+    but costs one job: an eager ``checkpoint()`` of an unpersisted plan computes it
+    twice, once to count and once to write.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(
