@@ -30,7 +30,7 @@ from fleetrisk import config
 from fleetrisk.functions.numeric import count_where, mean_one_decimal, sum_or_zero, tenths_count, tenths_sum
 from fleetrisk.operators.ordering import global_row_number
 from fleetrisk.operators.reports import ranked
-from fleetrisk.session import broadcast_if_small, cut_lineage
+from fleetrisk.session import BROADCAST_MAX_ROWS, broadcast_if_small, cut_lineage
 
 MAX_ROUNDS = 200
 NOISE = -1
@@ -126,26 +126,39 @@ def _cell_graph(cells: DataFrame, eps: float) -> tuple[DataFrame, DataFrame]:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, component) with component = smallest node id of its component."""
+    """(node, label) with label = smallest node id of the node's component.
+
+    Each round takes the smallest label among a node and its neighbours, then jumps
+    to the label of that label (pointer jumping), until no label changes. Label
+    tables hold one row per node; when the node count passes the broadcast size
+    check they are broadcast, leaving one shuffle (the neighbour minimum) per round,
+    and otherwise every join is a shuffle join.
+    """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = cut_lineage(both)
+    small = nodes.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     labels = nodes.select("node", F.col("node").alias("label"))
     for _ in range(MAX_ROUNDS):
-        nbr = both.join(labels.withColumnRenamed("node", "b"), on="b").groupBy("a").agg(
+        nbr = both.join(side(labels.withColumnRenamed("node", "b")), on="b").groupBy("a").agg(
             F.min("label").alias("_nbr")
         )
-        hop = labels.join(nbr.withColumnRenamed("a", "node"), on="node", how="left").select(
+        hop = labels.join(side(nbr.withColumnRenamed("a", "node")), on="node", how="left").select(
             "node", F.least("label", F.coalesce("_nbr", "label")).alias("label")
         )
         # Pointer jumping: take the label of the node the label points at.
-        jumped = hop.alias("x").join(hop.alias("y"), F.col("x.label") == F.col("y.node"), "left").select(
-            F.col("x.node").alias("node"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")
-        )
-        # The changed flag is computed in the same job that writes the round's labels,
-        # so the convergence test only reads the small written table.
-        staged = jumped.join(labels.withColumnRenamed("label", "_old"), on="node").withColumn(
-            "_changed", F.col("label") != F.col("_old")
+        target = hop.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
+        jumped = hop.join(side(target), F.col("label") == F.col("_t"), "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label")
         )
+        # The changed flag is computed in the same job that saves the round's labels,
+        # so the convergence test only reads the small saved table. Saving every round
+        # keeps each round's plan short.
+        old = labels.withColumnRenamed("label", "_old")
+        staged = jumped.join(side(old), on="node").withColumn("_changed", F.col("label") != F.col("_old"))
         staged = cut_lineage(staged.drop("_old"))
         labels = staged.select("node", "label")
         if staged.filter(F.col("_changed")).limit(1).count() == 0:

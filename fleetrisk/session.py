@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 # Largest dimension (rows) that is broadcast to every executor; beyond it the
 # planner's shuffle join is used instead.
@@ -41,16 +42,18 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a table in the shared folder and return it read back.
+    """Checkpoint ``df`` to the shared checkpoint folder and return the saved copy.
 
-    The copy survives executor loss and cuts the lineage like a reliable checkpoint,
-    but costs one job: an eager ``checkpoint()`` of an unpersisted plan computes it
-    twice, once to count and once to write.
+    An eager checkpoint of an unpersisted plan computes it twice (once to count, once
+    to write); persisting first makes both passes read the cached rows. The returned
+    copy reads the reliable checkpoint files, so the cache is released at once and an
+    executor loss afterwards costs nothing.
     """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/lineage/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
 def broadcast_if_small(
