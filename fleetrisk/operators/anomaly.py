@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from fleetrisk.functions.numeric import count_where, pct, round_half_even
 from fleetrisk.operators.features import standardize
-from fleetrisk.operators.ordering import partition_offsets, range_pinned
+from fleetrisk.operators.ordering import range_pinned, row_offsets
 from fleetrisk.operators.reports import ranked, tier_order
 from fleetrisk.session import cut_lineage
 
@@ -165,10 +165,7 @@ def _exact_percentile(df: DataFrame, col: str, q: float, n: int) -> float:
     pos = q * (n - 1)
     lo_k, hi_k = int(math.floor(pos)), int(math.ceil(pos))
     pinned = range_pinned(df.select(col), [F.col(col)])
-    offsets = partition_offsets(pinned)
-    idx = pinned.join(F.broadcast(offsets), on="_part").select(
-        col, (F.col("_offset_n") + F.col("_pos")).alias("_k")
-    )
+    idx = pinned.select(col, (row_offsets(pinned) + F.col("_pos")).alias("_k"))
     vals = {r["_k"]: r[col] for r in idx.filter(F.col("_k").isin(lo_k, hi_k)).collect()}
     return vals[lo_k] + (pos - lo_k) * (vals[hi_k] - vals[lo_k])
 

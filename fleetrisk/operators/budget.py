@@ -26,7 +26,7 @@ from pyspark.sql.types import DecimalType
 
 from fleetrisk.config import DEFAULT_BUDGET
 from fleetrisk.functions.numeric import round_half_even
-from fleetrisk.operators.ordering import partition_offsets, range_pinned, running_totals
+from fleetrisk.operators.ordering import range_pinned, row_offsets, running_totals
 
 MONEY = DecimalType(38, 6)
 CANDIDATE_TIERS = ("Critical", "High")
@@ -57,12 +57,11 @@ def rank_order() -> list[Column]:
 def pinned_candidates(view: DataFrame) -> DataFrame:
     """Candidates range-pinned in priority order, with ``priority_rank`` and exact ``_cost``."""
     pinned = range_pinned(_candidate_rows(view), rank_order())
-    offsets = partition_offsets(pinned)
-    return (
-        pinned.join(F.broadcast(offsets), on="_part", how="inner")
-        .withColumn("priority_rank", (F.col("_offset_n") + F.col("_pos") + 1).cast("int"))
-        .withColumn("_cost", F.col("total_cost").cast(MONEY))
-        .drop("_offset_n")
+    return pinned.withColumns(
+        {
+            "priority_rank": (row_offsets(pinned) + F.col("_pos") + 1).cast("int"),
+            "_cost": F.col("total_cost").cast(MONEY),
+        }
     )
 
 

@@ -66,17 +66,28 @@ def partition_offsets(pinned: DataFrame, measures: dict[str, Column] | None = No
     return out
 
 
+def row_offsets(pinned: DataFrame) -> Column:
+    """Rows in earlier partitions, as a literal lookup on ``_part``.
+
+    The counts come back to the driver as one number per partition (bounded by the
+    partition count, not the data), so no join or second pass is needed.
+    """
+    counts = sorted((r["_part"], r["n"]) for r in pinned.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets.extend([F.lit(part), F.lit(total)])
+        total += n
+    if not offsets:
+        return F.lit(0).cast("long")
+    return F.coalesce(F.create_map(*offsets)[F.col("_part")], F.lit(0)).cast("long")
+
+
 def global_row_number(
     df: DataFrame, order: list[Column], name: str, partitions: int | None = None
 ) -> DataFrame:
     """``df`` with ``name`` = 1..n in ``order``, computed without a single-task window."""
     pinned = range_pinned(df, order, partitions)
-    offsets = partition_offsets(pinned)
-    return (
-        pinned.join(F.broadcast(offsets), on="_part", how="inner")
-        .withColumn(name, (F.col("_offset_n") + F.col("_pos") + 1).cast("int"))
-        .drop("_offset_n", "_pos")
-    )
+    return pinned.withColumn(name, (row_offsets(pinned) + F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def running_totals(

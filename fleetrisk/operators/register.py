@@ -65,7 +65,7 @@ def _blank(c: Column) -> Column:
 
 
 def classify_requests(requests: DataFrame, register: DataFrame) -> DataFrame:
-    """Each request with its verdict: 'accepted' or the reason it was rejected.
+    """Each request with its outcome: 'accepted' or the reason it was rejected.
 
     Adds are rejected, in order, for a blank reason, a blank owner, or an id already
     registered at that point; removes always apply; other actions are rejected.
@@ -96,7 +96,7 @@ def classify_requests(requests: DataFrame, register: DataFrame) -> DataFrame:
     registered_before = F.coalesce(
         F.col("_prev") == "add", F.col("_prev").isNull() & F.coalesce(F.col("_stored"), F.lit(False))
     )
-    verdict = (
+    outcome = (
         F.when(is_remove, F.lit("accepted"))
         .when(~is_add, F.lit("unknown action"))
         .when(_blank(F.col("reason")), F.lit("blank reason"))
@@ -105,7 +105,7 @@ def classify_requests(requests: DataFrame, register: DataFrame) -> DataFrame:
         .otherwise(F.lit("accepted"))
     )
     return staged.select(
-        "request_id", "action", "device_id", "reason", "owner", "requested_at", verdict.alias("verdict")
+        "request_id", "action", "device_id", "reason", "owner", "requested_at", outcome.alias("outcome")
     )
 
 
@@ -119,8 +119,8 @@ def apply_exception_requests(
     fleet's hostname for the id (else the id), trimmed reason and owner, the request
     date and a review date six calendar months on (clamped to month end).
     """
-    verdicts = classify_requests(requests, register)
-    accepted = verdicts.filter(F.col("verdict") == "accepted")
+    outcomes = classify_requests(requests, register)
+    accepted = outcomes.filter(F.col("outcome") == "accepted")
     last_remove = (
         accepted.filter(F.col("action") == "remove")
         .groupBy("device_id")
@@ -144,7 +144,7 @@ def apply_exception_requests(
         )
     )
     new_register = kept_stored.select(*REGISTER_COLUMNS).unionByName(adds)
-    rejected = verdicts.filter(F.col("verdict") != "accepted").select(
-        "request_id", "action", "device_id", F.col("verdict").alias("rejection_reason")
+    rejected = outcomes.filter(F.col("outcome") != "accepted").select(
+        "request_id", "action", "device_id", F.col("outcome").alias("rejection_reason")
     )
     return new_register, rejected
