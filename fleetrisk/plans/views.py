@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetrisk.operators import views
 from fleetrisk.plans.fleet import load_fleet
 from fleetrisk.plans.fleet_sql import with_fleet, with_view
-from fleetrisk.sources.tables import read_table
+from fleetrisk.sources.tables import read_optional_table
 
 
 def fleet(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -20,7 +20,8 @@ def fleet(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def register(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, "exception_register")
+    """The stored exception register; an absent register reads as empty."""
+    return read_optional_table(spark, table_dir, "exception_register")
 
 
 def default_view(spark: SparkSession, table_dir: str) -> DataFrame:
