@@ -118,3 +118,31 @@ def test_csv_round_trip_keeps_quotes_newlines_nulls(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "t")
     assert export_verified(df, path) == 2
     assert sorted(map(tuple, read_csv(spark, path, df.schema).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_register_stream_equals_batch_merge_after_restart(spark, small_dir):
+    from fleetrisk.operators import register as reg
+    from fleetrisk.plans.views import register as stored_register
+    from fleetrisk.sources.tables import read_table
+    from fleetrisk.streaming.register_stream import RegisterStream
+
+    scratch = tempfile.mkdtemp(prefix="register-stream-")
+    table = pq.read_table(os.path.join(small_dir, "exception_requests.parquet")).sort_by("request_id")
+    src = os.path.join(scratch, "requests")
+    os.makedirs(src)
+    step = -(-table.num_rows // 3)
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), os.path.join(src, f"part-{i:03d}.parquet"))
+    fleet = load_fleet(spark, small_dir).cache()
+    root = os.path.join(scratch, "store")
+    first = RegisterStream(spark, src, root, fleet, files_per_trigger=1)
+    first.seed(stored_register(spark, small_dir))
+    first.run_available()
+    # Running again from the same checkpoint must not apply any request twice.
+    again = RegisterStream(spark, src, root, fleet, files_per_trigger=1)
+    again.seed(stored_register(spark, small_dir))
+    again.run_available()
+    expected, _ = reg.apply_exception_requests(
+        stored_register(spark, small_dir), read_table(spark, small_dir, "exception_requests"), fleet
+    )
+    assert_same_rows(rows_of_spark(again.current()), rows_of_spark(expected))
