@@ -1,10 +1,13 @@
 """The exception register: reviews, candidates, impact and merging change requests.
 
 Merging requests is sequential only per device id: a request's outcome depends on
-earlier requests for the same id. That dependency is expressed with window
-functions partitioned by device id and ordered by request id (the state after each
-request is the kind of the last state-changing request), so no request ever waits
-on another id and nothing is collected to the driver.
+earlier requests for the same id, through the kind of the last state-changing
+request before it. That is a segmented "last value so far" scan, run without
+letting one id become one task: requests are range-partitioned on (id, request id),
+each partition scans its own piece of every id, and the carry from earlier
+partitions comes from a table with one row per (partition, id) pair. A device id
+holding a third of all requests is thus spread over many tasks, and nothing is
+collected to the driver.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from fleetrisk import config
 from fleetrisk.functions.dates import days_from, parse_iso_date
 from fleetrisk.functions.numeric import count_where, sum_or_zero
 from fleetrisk.functions.text import trim_ws
+from fleetrisk.operators.ordering import range_pinned
 from fleetrisk.operators.views import registered_only
 from fleetrisk.schemas import REGISTER_COLUMNS
 
@@ -64,6 +68,31 @@ def _blank(c: Column) -> Column:
     return F.coalesce(trim_ws(c), F.lit("")) == ""
 
 
+def previous_state(events: DataFrame) -> DataFrame:
+    """``events`` with ``_prev``: the last non-null ``_state`` before each row of its device id.
+
+    Rows are ordered by request id within a device id. The scan runs per range
+    partition, and each partition's start value comes from the earlier partitions.
+    """
+    pinned = range_pinned(events, [F.col("device_id"), F.col("request_id")])
+    within = (
+        Window.partitionBy("_part", "device_id").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    scanned = pinned.withColumn("_prev_here", F.last("_state", ignorenulls=True).over(within))
+    # Last state of each id in each partition, then the last one in earlier partitions.
+    pieces = pinned.groupBy("_part", "device_id").agg(
+        F.max_by("_state", F.when(F.col("_state").isNotNull(), F.col("request_id"))).alias("_last")
+    )
+    before = Window.partitionBy("device_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = pieces.withColumn("_carry", F.last("_last", ignorenulls=True).over(before)).select(
+        "_part", "device_id", "_carry"
+    )
+    joined = scanned.join(carry, on=["_part", "device_id"], how="left")
+    return joined.withColumn("_prev", F.coalesce(F.col("_prev_here"), F.col("_carry"))).drop(
+        "_prev_here", "_carry", "_part", "_pos"
+    )
+
+
 def classify_requests(requests: DataFrame, register: DataFrame) -> DataFrame:
     """Each request with its outcome: 'accepted' or the reason it was rejected.
 
@@ -81,18 +110,9 @@ def classify_requests(requests: DataFrame, register: DataFrame) -> DataFrame:
     is_add, is_remove = F.col("action") == "add", F.col("action") == "remove"
     valid_add = is_add & ~_blank(F.col("reason")) & ~_blank(F.col("owner"))
     state = F.when(is_remove, F.lit("remove")).when(valid_add, F.lit("add"))
-    earlier = (
-        Window.partitionBy("device_id")
-        .orderBy("request_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     stored = register.select("device_id").filter(F.col("device_id").isNotNull()).distinct()
     stored = stored.withColumn("_stored", F.lit(True))
-    staged = (
-        req.withColumn("_state", state)
-        .withColumn("_prev", F.last("_state", ignorenulls=True).over(earlier))
-        .join(stored, on="device_id", how="left")
-    )
+    staged = previous_state(req.withColumn("_state", state)).join(stored, on="device_id", how="left")
     registered_before = F.coalesce(
         F.col("_prev") == "add", F.col("_prev").isNull() & F.coalesce(F.col("_stored"), F.lit(False))
     )

@@ -182,3 +182,28 @@ def test_register_merge_matches_sequential_loop(spark):
     assert sorted(tuple(r) for r in new.collect()) == sorted(_sequential_register(stored, requests, {"NA-C": "C"}))
     reasons = {r["request_id"]: r["rejection_reason"] for r in rejected.collect()}
     assert reasons == {2: "already registered", 5: "blank reason", 6: "blank owner", 9: "unknown action"}
+
+
+def test_register_merge_with_a_hot_id_spread_over_partitions(spark):
+    rnd = random.Random(11)
+    t0 = dt.datetime(2026, 1, 31, 8, 0, tzinfo=dt.timezone.utc)
+    ids = ["NA-HOT"] * 100 + [f"NA-D{i % 40}" for i in range(200)]
+    rnd.shuffle(ids)
+    # Made-up requests: a third name one device; actions, reasons and owners vary.
+    requests = [
+        (
+            i + 1,
+            rnd.choice(["add", "add", "remove", " Add ", "noop"]),
+            dev,
+            rnd.choice(["reason", "", None, "lab\nnote"]),
+            rnd.choice(["team", " ", None]),
+            t0 + dt.timedelta(days=i % 50),
+        )
+        for i, dev in enumerate(ids)
+    ]
+    stored = [("NA-HOT", "HOT", "r", "2025-01-01", "o", "2025-07-01"), ("NA-D3", "D3", "r", "2025-01-01", "o", None)]
+    fleet = spark.createDataFrame([("NA-HOT", "HOT")], "device_id string, hostname string")
+    new, _ = reg.apply_exception_requests(
+        spark.createDataFrame(stored, REGISTER_SCHEMA), spark.createDataFrame(requests, INPUT_SCHEMAS["exception_requests"]), fleet
+    )
+    assert sorted(tuple(r) for r in new.collect()) == sorted(_sequential_register(stored, requests, {"NA-HOT": "HOT"}))
