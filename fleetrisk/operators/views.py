@@ -148,7 +148,3 @@ def inventory_listing(view: DataFrame) -> DataFrame:
         fmt_dollars(F.col("total_cost")).alias("total_cost"),
         "support_level",
     )
-
-
-def fleet_mean_rounded(c: Column, digits: int) -> Column:
-    return round_half_even(F.avg(c), digits)
