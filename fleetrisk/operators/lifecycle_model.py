@@ -53,11 +53,11 @@ class LifecycleModel:
         )
 
     def save(self, path: str) -> None:
-        """Save the trees, codes, medians and metrics under ``path``."""
-        self.model.write().overwrite().save(f"{path}/trees")
-        self.encoding.codes.write.mode("overwrite").parquet(f"{path}/codes")
-        self.encoding.medians.write.mode("overwrite").parquet(f"{path}/medians")
-        self.metrics(self.encoding.codes.sparkSession).write.mode("overwrite").parquet(f"{path}/metrics")
+        """Save the trees, codes, medians and metrics under ``path`` (a new folder)."""
+        self.model.write().save(f"{path}/trees")
+        self.encoding.codes.write.parquet(f"{path}/codes")
+        self.encoding.medians.write.parquet(f"{path}/medians")
+        self.metrics(self.encoding.codes.sparkSession).write.parquet(f"{path}/metrics")
 
 
 def _assembler() -> VectorAssembler:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,7 +65,7 @@ def merge_requests(
     current = register_store.read_register(spark, store_root)
     new_register, rejected = reg.apply_exception_requests(current, requests, fleet_df)
     written = register_store.write_register(new_register, store_root, version)
-    rejected.write.mode("overwrite").parquet(f"{store_root.rstrip('/')}/rejected/v{written:08d}")
+    rejected.write.parquet(f"{store_root.rstrip('/')}/rejected/v{written:08d}-{uuid.uuid4().hex[:12]}")
     return written, rejected
 
 
@@ -82,7 +83,7 @@ def apply_exception_requests(spark: SparkSession, table_dir: str) -> DataFrame:
     requests = read_table(spark, table_dir, "exception_requests")
     new_register, rejected = reg.apply_exception_requests(seed, requests, fleet(spark, table_dir))
     version = register_store.write_register(new_register, root)
-    rejected.write.mode("overwrite").parquet(f"{root}/rejected/v{version:08d}")
+    rejected.write.parquet(f"{root}/rejected/v{version:08d}-{uuid.uuid4().hex[:12]}")
     return register_store.read_register(spark, root, version)
 
 

@@ -13,6 +13,8 @@ Two ways to get it:
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -147,10 +149,13 @@ def run_fleet_build(
 ) -> FleetBuild:
     """Write the devices table, the fleet table and the quality report under ``out_dir``.
 
-    Every output is written in overwrite mode, so a rerun after a stop replaces it
-    whole. Returns the output paths.
+    Each run writes a new folder ``out_dir/run-<start time>-<id>``; the quality report
+    is written last, so a run is complete once it exists. A rerun after a stop thus
+    replaces the output as a whole (``latest_fleet_build`` returns the newest complete
+    run) and never appends to or deletes an earlier one. Returns the output paths.
     """
-    out_dir = out_dir.rstrip("/")
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    out_dir = f"{out_dir.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
     observed, feed_obs = _feed_observations(tables)
     dedup = deduplicated_devices(observed)
     dedup_obs = Observation("dedup")
@@ -158,12 +163,12 @@ def run_fleet_build(
     located = located_devices(dedup, observed)
 
     devices_path = f"{out_dir}/devices"
-    located.write.mode("overwrite").parquet(devices_path)
+    located.write.parquet(devices_path)
     devices = spark.read.parquet(devices_path)
 
     fleet_path = f"{out_dir}/fleet"
     fleet = score_fleet(costed_devices(devices, tables["model_catalog"], rules), rules)
-    fleet.write.mode("overwrite").parquet(fleet_path)
+    fleet.write.parquet(fleet_path)
     fleet = spark.read.parquet(fleet_path)
 
     counters: dict[str, int] = {}
@@ -183,12 +188,28 @@ def run_fleet_build(
 
     quality_path = f"{out_dir}/quality_report"
     rows = [(m, counters[m]) for m in QUALITY_METRICS]
-    spark.createDataFrame(rows, "metric string, value bigint").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(quality_path)
+    spark.createDataFrame(rows, "metric string, value bigint").coalesce(1).write.parquet(quality_path)
     return FleetBuild(fleet_path=fleet_path, devices_path=devices_path, quality_path=quality_path)
 
 
+def latest_fleet_build(spark: SparkSession, out_dir: str) -> FleetBuild | None:
+    """The newest complete run under ``out_dir`` (its quality report written), if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    runs = sorted(
+        (st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("run-")),
+        reverse=True,
+    )
+    for name in runs:
+        run = f"{out_dir.rstrip('/')}/{name}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{run}/quality_report/_SUCCESS")):
+            return FleetBuild(f"{run}/fleet", f"{run}/devices", f"{run}/quality_report")
+    return None
+
+
 def fleet_build_dir(spark: SparkSession, sf_dir: str) -> str:
     """Stable output folder of the fleet build of one input folder, under the shared folder."""
     tag = hashlib.sha1(sf_dir.rstrip("/").encode()).hexdigest()[:12]

@@ -51,7 +51,7 @@ def radius_cluster_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Twenty riskiest five-mile clusters; the full summary is written as CSV with header."""
     summary = cut_lineage(cluster_summary(spark, table_dir))
     out = job_dir(spark, "cluster_summary_csv")
-    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    summary.coalesce(1).write.option("header", True).csv(out)
     return summary.orderBy(F.desc("avg_risk_score"), "cluster_id").limit(20)
 
 

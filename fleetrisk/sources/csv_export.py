@@ -20,9 +20,10 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write ``df`` as CSV with a header row; quotes, commas and line breaks are quoted."""
+    """Write ``df`` as CSV with a header row to a new folder ``path``; quotes, commas and
+    line breaks are quoted."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:

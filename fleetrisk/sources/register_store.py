@@ -1,20 +1,22 @@
 """Versioned storage of the exception register.
 
 Each version is a complete copy of the register in its own folder
-``{root}/v{NNNNNNNN}``; a version counts once its ``_SUCCESS`` marker exists. A new
-version is always written to a new folder, so the version being read is never
-overwritten, and readers always see the newest complete one. One writer at a time.
+``{root}/v{NNNNNNNN}-{attempt}``; a version counts once one attempt's ``_SUCCESS``
+marker exists. Every write goes to a new attempt folder, so nothing is ever
+overwritten or deleted (a write cut short leaves an incomplete folder that readers
+skip), and readers always see the newest complete version. One writer at a time.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.schemas import REGISTER_COLUMNS, REGISTER_SCHEMA
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})-[0-9a-f]+$")
 
 
 def _fs(spark: SparkSession, root: str):
@@ -23,31 +25,35 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the complete versions under ``root``, ascending."""
+def _complete(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version number -> folder of its first complete attempt."""
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+        return {}
+    out: dict[int, str] = {}
+    for status in sorted(fs.listStatus(path), key=lambda st: st.getPath().getName()):
+        name = status.getPath().getName()
+        m = _VERSION.match(name)
+        if not m or int(m.group(1)) in out:
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out[int(m.group(1))] = f"{root.rstrip('/')}/{name}"
+    return out
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v{version:08d}"
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete versions under ``root``, ascending."""
+    return sorted(_complete(spark, root))
 
 
 def read_register(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """The newest complete register (or ``version``); an absent register reads as empty."""
-    versions = complete_versions(spark, root)
+    done = _complete(spark, root)
     if version is None:
-        if not versions:
+        if not done:
             return spark.createDataFrame([], REGISTER_SCHEMA)
-        version = versions[-1]
-    return spark.read.schema(REGISTER_SCHEMA).parquet(version_path(root, version))
+        version = max(done)
+    return spark.read.schema(REGISTER_SCHEMA).parquet(done[version])
 
 
 def write_register(register: DataFrame, root: str, version: int | None = None) -> int:
@@ -56,5 +62,6 @@ def write_register(register: DataFrame, root: str, version: int | None = None) -
     if version is None:
         versions = complete_versions(spark, root)
         version = versions[-1] + 1 if versions else 1
-    register.select(*REGISTER_COLUMNS).write.mode("overwrite").parquet(version_path(root, version))
+    attempt = f"{root.rstrip('/')}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+    register.select(*REGISTER_COLUMNS).write.parquet(attempt)
     return version

@@ -9,6 +9,8 @@ the stream therefore equals one batch merge over all requests.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.operators import register as reg
@@ -39,7 +41,7 @@ class RegisterStream:
         current = register_store.read_register(self.spark, self.store_root, batch_id) if batch_id in versions \
             else register_store.read_register(self.spark, self.store_root)
         new_register, rejected = reg.apply_exception_requests(current, requests, self.fleet)
-        rejected.write.mode("overwrite").parquet(f"{self.store_root}/rejected/v{batch_id + 1:08d}")
+        rejected.write.parquet(f"{self.store_root}/rejected/v{batch_id + 1:08d}-{uuid.uuid4().hex[:12]}")
         register_store.write_register(new_register, self.store_root, batch_id + 1)
 
     def _stream(self) -> DataFrame:
