@@ -117,6 +117,22 @@ def risk_score(df: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     return with_score.withColumn("risk_tier", risk_tier_expr(F.col("risk_score"), rules)).drop("_raw_risk")
 
 
+def with_raw_risk(df: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Adds ``_raw_risk``, the unscaled score, so its table maximum can be taken while writing."""
+    return df.withColumn("_raw_risk", raw_risk(rules))
+
+
+def scale_risk(df: DataFrame, raw_max: float | None, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Score and tier from a stored ``_raw_risk`` and the table maximum already known.
+
+    Same arithmetic as ``risk_score``, with the maximum as a literal.
+    """
+    top = F.lit(float(raw_max or 0.0))
+    score = F.when(top > 0, round_half_even(F.col("_raw_risk") / top * F.lit(100.0), 1)).otherwise(F.lit(0.0))
+    with_score = df.withColumn("risk_score", score)
+    return with_score.withColumn("risk_tier", risk_tier_expr(F.col("risk_score"), rules)).drop("_raw_risk")
+
+
 def risk_exposure(df: DataFrame) -> DataFrame:
     """Replacement cost weighted by risk score, rounded to cents (half to even)."""
     return df.withColumn(

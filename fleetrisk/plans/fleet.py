@@ -5,9 +5,10 @@ Two ways to get it:
 * ``build_fleet(tables)`` is one lazy plan. Reports built on it let Catalyst prune
   every column the report does not need, all the way down to the Parquet scans.
 * ``run_fleet_build(...)`` is the production job. It writes the deduplicated,
-  site-enriched devices once (the only shuffle of the fact rows), then the scored
-  fleet, and the 24-counter quality report. Raw-feed counters are gathered with
-  ``observe`` during the first write, so the large feeds are scanned exactly once.
+  enriched and costed devices once (the only shuffle of the fact rows), then the
+  scored fleet, and the 24-counter quality report. Every counter and the fleet-wide
+  maximum raw score are gathered with ``observe`` during the first write, so the
+  large feeds are scanned exactly once.
 """
 
 from __future__ import annotations
@@ -147,7 +148,13 @@ def run_fleet_build(
     out_dir: str,
     rules: RiskRules = DEFAULT_RULES,
 ) -> FleetBuild:
-    """Write the devices table, the fleet table and the quality report under ``out_dir``.
+    """Write the costed devices, the fleet table and the quality report under ``out_dir``.
+
+    Two jobs carry the data. The first scans the feeds once, deduplicates (the only
+    shuffle of the fact rows), enriches and costs the devices and writes them with
+    their raw score; every audit counter and the fleet-wide maximum raw score are
+    gathered with ``observe`` during that write. The second scales the stored raw
+    scores by that maximum and writes the fleet.
 
     Each run writes a new folder ``out_dir/run-<start time>-<id>``; the quality report
     is written last, so a run is complete once it exists. A rerun after a stop thus
@@ -156,26 +163,46 @@ def run_fleet_build(
     """
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     out_dir = f"{out_dir.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    n = F.count(F.lit(1))
     observed, feed_obs = _feed_observations(tables)
-    dedup = deduplicated_devices(observed)
-    dedup_obs = Observation("dedup")
-    dedup = dedup.observe(dedup_obs, F.count(F.lit(1)).alias("combined_pre_decom"))
-    located = located_devices(dedup, observed)
+    dedup_obs, sites_obs, catalog_obs, costed_obs = (
+        Observation("dedup"), Observation("sites"), Observation("catalog"), Observation("costed")
+    )
+    dedup = deduplicated_devices(observed).observe(dedup_obs, n.alias("combined_pre_decom"))
+    located = located_devices(dedup, observed).observe(
+        sites_obs,
+        n.alias("after_decom"),
+        count_where(F.col("site_name").isNotNull()).alias("site_join_matched"),
+        count_where(F.col("site_name").isNull()).alias("site_join_no_match"),
+        count_where(F.col("latitude").isNotNull()).alias("lat_lon_available"),
+    )
+    matched = enrich.join_catalog(located, tables["model_catalog"], with_match_flag=True).observe(
+        catalog_obs,
+        count_where(F.col("_catalog_matched")).alias("model_join_matched"),
+        count_where(~F.col("_catalog_matched")).alias("model_join_no_match"),
+    )
+    costed = risk.lifecycle_stage(risk.lifecycle_flags(risk.fill_costs(matched.drop("_catalog_matched")), rules))
+    costed = risk.with_raw_risk(costed, rules).observe(
+        costed_obs, n.alias("final_device_count"), F.max("_raw_risk").alias("_raw_max")
+    )
 
-    devices_path = f"{out_dir}/devices"
-    located.write.parquet(devices_path)
-    devices = spark.read.parquet(devices_path)
+    devices_path = f"{out_dir}/costed_devices"
+    costed.write.parquet(devices_path)
+    raw_max = costed_obs.get["_raw_max"]
 
     fleet_path = f"{out_dir}/fleet"
-    fleet = score_fleet(costed_devices(devices, tables["model_catalog"], rules), rules)
+    stored = spark.read.parquet(devices_path)
+    fleet = risk.risk_exposure(risk.scale_risk(stored, raw_max, rules)).select(*FLEET_COLUMNS)
     fleet.write.parquet(fleet_path)
-    fleet = spark.read.parquet(fleet_path)
 
     counters: dict[str, int] = {}
-    for o in feed_obs + [dedup_obs]:
+    for o in feed_obs + [dedup_obs, sites_obs, catalog_obs]:
         counters.update({k: int(v) for k, v in o.get.items()})
-    matched = enrich.join_catalog(devices, tables["model_catalog"], with_match_flag=True)
-    tail = _tail_counters(spark, devices, matched, fleet).first().asDict()
+    counters["final_device_count"] = int(costed_obs.get["final_device_count"])
+    written = spark.read.parquet(fleet_path)
+    counters["duplicate_device_ids"] = int(
+        written.select(F.count(F.lit(1)) - F.count_distinct("device_id")).first()[0]
+    )
     counters["combined_pre_dedup"] = (
         counters["na_active_kept"]
         + counters["catctr_ap_wlc_kept"]
@@ -183,8 +210,7 @@ def run_fleet_build(
         + counters["prime_wlc_kept"]
     )
     counters["deduped_by_hostname"] = counters["combined_pre_dedup"] - counters["combined_pre_decom"]
-    counters["decom_excluded"] = counters["combined_pre_decom"] - int(tail.pop("after_decom"))
-    counters.update({k: int(v) for k, v in tail.items()})
+    counters["decom_excluded"] = counters["combined_pre_decom"] - counters.pop("after_decom")
 
     quality_path = f"{out_dir}/quality_report"
     rows = [(m, counters[m]) for m in QUALITY_METRICS]
@@ -206,7 +232,7 @@ def latest_fleet_build(spark: SparkSession, out_dir: str) -> FleetBuild | None:
     for name in runs:
         run = f"{out_dir.rstrip('/')}/{name}"
         if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{run}/quality_report/_SUCCESS")):
-            return FleetBuild(f"{run}/fleet", f"{run}/devices", f"{run}/quality_report")
+            return FleetBuild(f"{run}/fleet", f"{run}/costed_devices", f"{run}/quality_report")
     return None
 
 
