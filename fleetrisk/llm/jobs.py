@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.llm import sharding, warc
+from fleetrisk.llm import language, quality, sharding, warc
 from fleetrisk.llm.common import read
 from fleetrisk.session import job_dir
 
@@ -30,3 +30,26 @@ def archive_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     index = warc.write_archives(read(spark, table_dir, "pages"), folder)
     records = warc.read_records(index, folder, with_payload=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _remainder(key: str, parts: int):
+    """A fixed split of the ids: the CRC-32 of the id as text, modulo ``parts``."""
+    return F.crc32(F.col(key).cast("string")) % parts
+
+
+def score_quality(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's quality, learned from the labels of four fifths of the ids."""
+    docs = read(spark, table_dir, "documents")
+    labels = read(spark, table_dir, "labels").where(_remainder("doc_id", 5) != 0)
+    score = quality.scorer(quality.train(docs, labels))
+    return docs.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), score("text").alias("score")).select(
+        "*", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def identify_languages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's main language, learned from three quarters of the ids."""
+    docs = read(spark, table_dir, "documents")
+    identify = language.identifier(language.train(docs.where(_remainder("doc_id", 4) != 2)))
+    found = docs.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), identify("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
