@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.llm import language, quality, sharding, warc
+from fleetrisk.llm import language, licenses, packing, quality, sharding, tokens, warc
 from fleetrisk.llm.common import read
 from fleetrisk.session import job_dir
 
@@ -53,3 +55,22 @@ def identify_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     identify = language.identifier(language.train(docs.where(_remainder("doc_id", 4) != 2)))
     found = docs.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), identify("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def count_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Word pieces of every document under a public byte-level vocabulary from TOKENIZER_DIR."""
+    pieces = tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return read(spark, table_dir, "documents").select("doc_id", tokens.counter(pieces)("text").alias("n_tokens"))
+
+
+def scan_licenses(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.scan(read(spark, table_dir, "documents"))
+
+
+def pack_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document packed into sequences of 8,192 bytes, sources and copies apart."""
+    docs = read(spark, table_dir, "documents").select(
+        "doc_id", "source", F.octet_length("text").alias("size"), F.md5("text").alias("cluster")
+    )
+    return packing.pack(docs, capacity=8192)
