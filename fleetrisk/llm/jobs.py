@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.llm import language, licenses, packing, quality, sharding, tokens, warc
+from fleetrisk.llm import language, licenses, near_duplicates, packing, quality, sharding, tokens, warc
 from fleetrisk.llm.common import read
 from fleetrisk.session import job_dir
 
@@ -74,3 +74,8 @@ def pack_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
         "doc_id", "source", F.octet_length("text").alias("size"), F.md5("text").alias("cluster")
     )
     return packing.pack(docs, capacity=8192)
+
+
+def join_near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    return near_duplicates.near_duplicates(read(spark, table_dir, "documents"), words=3, percent=90)
