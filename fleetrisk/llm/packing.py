@@ -79,6 +79,9 @@ def pack(
     dealt = rows.repartition(groups, F.xxhash64("doc_id", "size")).withColumn("part", F.spark_partition_id())
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (frame for frame in frames(batches) if len(frame))
+
+    def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = list(batches)
         if not held:
             return
