@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.llm import language, licenses, near_duplicates, packing, quality, sharding, tokens, warc
+from fleetrisk.llm import fingerprints, language, licenses, near_duplicates, packing, quality, sharding, tokens, warc
 from fleetrisk.llm.common import read
 from fleetrisk.session import job_dir
 
@@ -79,3 +79,8 @@ def pack_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return near_duplicates.near_duplicates(read(spark, table_dir, "documents"), words=3, percent=90)
+
+
+def fingerprint_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fingerprints of every document, and their likeness to an edited text and to the next document."""
+    return fingerprints.fingerprint_edits(read(spark, table_dir, "documents"))
