@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.llm import fingerprints, language, licenses, near_duplicates, packing, quality, sharding, tokens, warc
+from fleetrisk.llm import decontamination, fingerprints, language, licenses, near_duplicates, packing, quality, sharding, tokens, warc
 from fleetrisk.llm.common import read
 from fleetrisk.session import job_dir
 
@@ -84,3 +84,8 @@ def join_near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fingerprints of every document, and their likeness to an edited text and to the next document."""
     return fingerprints.fingerprint_edits(read(spark, table_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Documents that repeat benchmark items."""
+    return decontamination.find_leaks(read(spark, table_dir, "documents"), read(spark, table_dir, "benchmark"))
