@@ -1,12 +1,61 @@
-"""The corpus pipeline: documents in, packed training sequences out."""
+"""The corpus pipeline: documents in, packed training sequences out.
+
+Each stage takes the documents that the one before it kept, with their columns unchanged,
+and applies one operator. The last returns the packed sequences.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetrisk.llm import decontamination, language, near_duplicates, packing, quality
 from fleetrisk.llm.common import read, saved
 
-STAGES: list = []
+# A document is rejected only if good quality is this unlikely.
+LEAST_QUALITY = 0.3
+SEQUENCE_BYTES = 8192
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
+    """Drops documents that the classifier, fitted to all labels, takes for junk."""
+    score = quality.scorer(quality.train(docs, read(spark, table_dir, "labels")))
+    return docs.where(score("text") >= LEAST_QUALITY)
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
+    """Drops documents in which no language is found."""
+    identify = language.identifier(language.train(docs))
+    return docs.where(identify("text")["lang"] != language.UNKNOWN)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
+    """Keeps the smallest doc_id of each group of near copies."""
+    found = near_duplicates.near_duplicates(docs, words=5, percent=80)
+    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
+    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
+    """Drops documents that repeat a benchmark item."""
+    leaks = decontamination.find_leaks(docs, read(spark, table_dir, "benchmark"))
+    leaking = leaks.select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaking, docs["doc_id"] == leaking["leak"], "left_anti")
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
+    """Places every document in training sequences, apart from others of its source."""
+    sized = docs.select("doc_id", "source", F.octet_length("text").alias("size"), F.md5("text").alias("cluster"))
+    return packing.pack(sized, capacity=SEQUENCE_BYTES)
+
+
+STAGES = [
+    ("quality", keep_good_quality),
+    ("language", keep_known_languages),
+    ("near_duplicates", keep_one_of_near_duplicates),
+    ("decontamination", drop_benchmark_leaks),
+    ("packing", pack_sequences),
+]
 
 
 def run(spark: SparkSession, table_dir: str) -> DataFrame:
