@@ -30,7 +30,6 @@ from fleetrisk.operators.ordering import range_pinned, row_offsets, running_tota
 
 MONEY = DecimalType(38, 6)
 CANDIDATE_TIERS = ("Critical", "High")
-MAX_ROUNDS = 100_000
 
 
 def priority_ratio() -> Column:
@@ -59,7 +58,7 @@ def pinned_candidates(view: DataFrame) -> DataFrame:
     pinned = range_pinned(_candidate_rows(view), rank_order())
     return pinned.withColumns(
         {
-            "priority_rank": (row_offsets(pinned) + F.col("_pos") + 1).cast("int"),
+            "priority_rank": row_offsets(pinned) + F.col("_pos") + 1,
             "_cost": F.col("total_cost").cast(MONEY),
         }
     )
@@ -69,7 +68,8 @@ def rank_refresh_candidates(view: DataFrame) -> DataFrame:
     """Critical and High devices with a positive cost, ranked by exposure per dollar."""
     ranked = pinned_candidates(view)
     return ranked.select(
-        "priority_rank", "device_id", "hostname", "state", "total_cost", "risk_cost_exposure", "priority_ratio"
+        F.col("priority_rank").cast("int").alias("priority_rank"),
+        "device_id", "hostname", "state", "total_cost", "risk_cost_exposure", "priority_ratio",
     )
 
 
@@ -92,9 +92,12 @@ def _take_condition(rounds: list[_Round]) -> Column:
 
 
 def greedy_rounds(cands: DataFrame, budget: Decimal) -> list[_Round]:
-    """Decision rounds of the greedy walk over pinned candidates (see module docstring)."""
+    """Decision rounds of the greedy walk over pinned candidates (see module docstring).
+
+    The largest cost still in play falls each round, so the rounds end by themselves.
+    """
     remaining, after, rounds = budget, 0, []
-    for _ in range(MAX_ROUNDS):
+    while True:
         elig = cands.filter((F.col("priority_rank") > after) & (F.col("_cost") <= F.lit(remaining).cast(MONEY)))
         per_part = elig.groupBy("_part").agg(F.sum("_cost").alias("s"), F.count(F.lit(1)).alias("n"))
         sums = sorted((r["_part"], r["s"], r["n"]) for r in per_part.collect())
@@ -117,8 +120,6 @@ def greedy_rounds(cands: DataFrame, budget: Decimal) -> list[_Round]:
         rounds.append(_Round(after, stop, remaining))
         remaining = remaining - (acc + taken_in_part)
         after = stop
-    else:
-        raise RuntimeError("budget allocation did not converge")
     return rounds
 
 
@@ -137,7 +138,9 @@ def refresh_budget_plan(view: DataFrame, budget: float = DEFAULT_BUDGET) -> Data
     }
     totals = running_totals(taken, [F.col("priority_rank")], measures, number="selection_rank")
     return totals.select(
-        "selection_rank", "priority_rank", "device_id", "hostname", "state", "total_cost",
+        F.col("selection_rank").cast("int").alias("selection_rank"),
+        F.col("priority_rank").cast("int").alias("priority_rank"),
+        "device_id", "hostname", "state", "total_cost",
         "risk_cost_exposure", "priority_ratio",
         F.col("cumulative_cost").cast("double").alias("cumulative_cost"),
         F.col("cumulative_exposure").cast("double").alias("cumulative_exposure"),

@@ -111,17 +111,15 @@ def class_quotas(counts: dict[int, int], share: float = TEST_SHARE) -> dict[int,
     return base
 
 
-def stratified_split(labeled: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Each labeled row with split 'train' or 'test', stratified on is_past_eol.
+def with_split(labeled: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """``labeled`` with a split 'train' or 'test' on each row, stratified on is_past_eol.
 
     Within each class, rows are ordered by a seeded hash of the device id (then
     the row itself), and the first quota rows go to test. The order is computed
     with range partitioning, never a single-task window.
     """
     keyed = labeled.select(
-        "device_id",
-        "hostname",
-        F.col("is_past_eol"),
+        "*",
         label().alias("_class"),
         F.xxhash64(F.lit(seed), F.col("device_id")).alias("_h"),
         F.xxhash64(*[F.col(c) for c in labeled.columns]).alias("_row"),
@@ -139,14 +137,15 @@ def stratified_split(labeled: DataFrame, share: float = TEST_SHARE, seed: int =
         quota = F.when(F.col("_class") == k, F.lit(quotas[k])).otherwise(quota)
     in_class = F.col("_rank") - start
     return ranked.select(
-        "device_id",
-        "hostname",
-        "is_past_eol",
-        F.when(in_class <= quota, F.lit("test")).otherwise(F.lit("train")).alias("split"),
-        "_row",
+        *labeled.columns, F.when(in_class <= quota, F.lit("test")).otherwise(F.lit("train")).alias("split")
     )
 
 
+def stratified_split(labeled: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """The split of each labeled row."""
+    return with_split(labeled, share, seed).select("device_id", "hostname", "is_past_eol", "split")
+
+
 def approx_feature_medians(labeled: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate median and exact non-null count of each numeric feature.
 
@@ -164,10 +163,14 @@ def approx_feature_medians(labeled: DataFrame, accuracy: int = 100_000) -> DataF
 
 def standardize(view: DataFrame, columns: dict[str, str]) -> DataFrame:
     """z = (x - mean) / population std over all rows, null as 0; a constant column gives 0."""
-    out = view
-    for c, z in columns.items():
-        x = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-        mu = view.select(F.avg(x)).scalar()
-        sd = view.select(F.stddev_pop(x)).scalar()
-        out = out.withColumn(z, F.when(sd > 0, (x - mu) / sd).otherwise(F.lit(0.0)))
-    return out
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns}
+    stats = view.agg(
+        *[F.avg(x).alias(f"mean_{c}") for c, x in filled.items()],
+        *[F.stddev_pop(x).alias(f"std_{c}") for c, x in filled.items()],
+    ).first()
+    return view.withColumns(
+        {
+            z: (filled[c] - F.lit(stats[f"mean_{c}"])) / F.lit(stats[f"std_{c}"]) if stats[f"std_{c}"] else F.lit(0.0)
+            for c, z in columns.items()
+        }
+    )

@@ -32,7 +32,6 @@ from fleetrisk.operators.ordering import global_row_number
 from fleetrisk.operators.reports import ranked
 from fleetrisk.session import BROADCAST_MAX_ROWS, broadcast_if_small, cut_lineage
 
-MAX_ROUNDS = 200
 NOISE = -1
 UNLOCATED = -2
 
@@ -129,7 +128,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) with label = smallest node id of the node's component.
 
     Each round takes the smallest label among a node and its neighbours, then jumps
-    to the label of that label (pointer jumping), until no label changes. Label
+    to the label of that label (pointer jumping), until no label changes. Labels only
+    fall, so the rounds end by themselves. Label
     tables hold one row per node; when the node count passes the broadcast size
     check they are broadcast, leaving one shuffle (the neighbour minimum) per round,
     and otherwise every join is a shuffle join.
@@ -142,7 +142,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
     labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(MAX_ROUNDS):
+    while True:
         nbr = both.join(side(labels.withColumnRenamed("node", "b")), on="b").groupBy("a").agg(
             F.min("label").alias("_nbr")
         )
@@ -163,7 +163,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = staged.select("node", "label")
         if staged.filter(F.col("_changed")).limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
 
 
 def point_clusters(view: DataFrame, radius_miles: float) -> DataFrame:

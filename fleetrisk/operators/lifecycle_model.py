@@ -76,11 +76,7 @@ def train_lifecycle_model(view: DataFrame) -> LifecycleModel:
         raise TooFewLabeledRows(f"{n} labeled devices; at least {MIN_LABELED} are needed")
     enc = feat.fit_encoding(labeled)
     enc = feat.FeatureEncoding(codes=enc.codes.cache(), medians=enc.medians.cache())
-    split = feat.stratified_split(labeled)
-    # Pair each labeled row with its split through the row hash (duplicate ids stay apart).
-    keyed = labeled.withColumn("_row", F.xxhash64(*[F.col(c) for c in labeled.columns]))
-    joined = keyed.join(split.select("_row", "split").dropDuplicates(["_row"]), on="_row", how="inner")
-    encoded = feat.encode(joined.withColumn("label", feat.label()), enc, ["device_id", "hostname", "label", "split"])
+    encoded = feat.encode(feat.with_split(labeled).withColumn("label", feat.label()), enc, ["device_id", "hostname", "label", "split"])
     rows = _assembler().transform(encoded).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")

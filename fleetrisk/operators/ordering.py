@@ -85,9 +85,9 @@ def row_offsets(pinned: DataFrame) -> Column:
 def global_row_number(
     df: DataFrame, order: list[Column], name: str, partitions: int | None = None
 ) -> DataFrame:
-    """``df`` with ``name`` = 1..n in ``order``, computed without a single-task window."""
+    """``df`` with ``name`` (bigint) = 1..n in ``order``, computed without a single-task window."""
     pinned = range_pinned(df, order, partitions)
-    return pinned.withColumn(name, (row_offsets(pinned) + F.col("_pos") + 1).cast("int")).drop("_pos")
+    return pinned.withColumn(name, row_offsets(pinned) + F.col("_pos") + 1).drop("_pos")
 
 
 def running_totals(
@@ -105,5 +105,5 @@ def running_totals(
         out = out.withColumn(k, F.col(f"_offset_{k}") + F.sum(c).over(within))
     if number:
         numbered = Window.partitionBy("_part").orderBy(*order)
-        out = out.withColumn(number, (F.col("_offset_n") + F.row_number().over(numbered)).cast("int"))
+        out = out.withColumn(number, F.col("_offset_n") + F.row_number().over(numbered))
     return out.drop("_offset_n", *[f"_offset_{k}" for k in measures])

@@ -147,7 +147,8 @@ def apply_exception_requests(
         .agg(F.max("request_id").alias("_last_remove"))
     )
     kept_stored = register.join(last_remove.select("device_id"), on="device_id", how="left_anti")
-    hostnames = fleet.groupBy("device_id").agg(F.min("hostname").alias("_fleet_hostname"))
+    requested = accepted.select("device_id").distinct()
+    hostnames = fleet.join(requested, on="device_id", how="left_semi").groupBy("device_id").agg(F.min("hostname").alias("_fleet_hostname"))
     day = F.to_date("requested_at")
     adds = (
         accepted.filter(F.col("action") == "add")

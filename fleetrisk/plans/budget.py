@@ -13,6 +13,7 @@ from fleetrisk.config import DEFAULT_BUDGET
 from fleetrisk.operators import budget
 from fleetrisk.plans.fleet_sql import VIEW_CTES
 from fleetrisk.plans.views import default_view
+from fleetrisk.session import job_dir
 
 
 def rank_refresh_candidates(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -20,8 +21,16 @@ def rank_refresh_candidates(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def refresh_budget_plan(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The $10M refresh plan: devices taken greedily by exposure per dollar."""
-    return budget.refresh_budget_plan(default_view(spark, table_dir), DEFAULT_BUDGET)
+    """The $10M refresh plan: devices taken greedily by exposure per dollar.
+
+    The selection and its summary are written to a new job folder.
+    """
+    out = job_dir(spark, "refresh_budget_plan")
+    plan = budget.refresh_budget_plan(default_view(spark, table_dir), DEFAULT_BUDGET)
+    plan.write.parquet(f"{out}/selection")
+    plan = spark.read.schema(plan.schema).parquet(f"{out}/selection")
+    budget.budget_summary(plan, DEFAULT_BUDGET).write.parquet(f"{out}/summary")
+    return plan
 
 
 def budget_summary(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -46,7 +55,7 @@ cand AS (
 
 RANK_REFRESH_CANDIDATES_SQL = f"WITH {VIEW_CTES}{_CANDIDATES}\nSELECT * FROM cand"
 
-_PLAN = (
+PLAN_CTES = (
     f"WITH RECURSIVE {VIEW_CTES}{_CANDIDATES},"
     + """
 walk(r, remaining, took) AS (
@@ -75,10 +84,10 @@ plan AS (
 )"""
 )
 
-REFRESH_BUDGET_PLAN_SQL = _PLAN + "\nSELECT * FROM plan"
+REFRESH_BUDGET_PLAN_SQL = PLAN_CTES + "\nSELECT * FROM plan"
 
 BUDGET_SUMMARY_SQL = (
-    _PLAN
+    PLAN_CTES
     + """
 SELECT devices_selected, CAST(used AS DOUBLE) AS budget_used, CAST(exp AS DOUBLE) AS exposure_eliminated,
   CASE WHEN used > 0 THEN round_even(CAST(exp AS DOUBLE) / CAST(used AS DOUBLE) * 1000.0, 0) / 1000.0
@@ -90,7 +99,7 @@ FROM (SELECT count(*) AS devices_selected,
 )
 
 BUDGET_BY_STATE_SQL = (
-    _PLAN
+    PLAN_CTES
     + """,
 per AS (SELECT state, count(*) AS devices, CAST(sum(CAST(total_cost AS DECIMAL(38, 6))) AS DOUBLE) AS total_cost
         FROM plan WHERE state IS NOT NULL GROUP BY state),

@@ -70,18 +70,15 @@ def merge_requests(
 
 
 def apply_exception_requests(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Merge the request table into the stored register, as a new register version.
+    """Merge the request table into the register table as it is now, as a new register version.
 
-    The register table of ``table_dir`` seeds the store when it has no version yet.
+    The table and all earlier versions stay readable.
     """
     root = register_root(spark, table_dir)
-    if not register_store.complete_versions(spark, root):
-        register_store.write_register(register(spark, table_dir), root, 1)
-    base = register_store.complete_versions(spark, root)[0]
-    # Re-derive from the seed version so that repeated runs give the same register.
-    seed = register_store.read_register(spark, root, base)
     requests = read_table(spark, table_dir, "exception_requests")
-    new_register, rejected = reg.apply_exception_requests(seed, requests, fleet(spark, table_dir))
+    new_register, rejected = reg.apply_exception_requests(
+        register(spark, table_dir), requests, fleet(spark, table_dir)
+    )
     version = register_store.write_register(new_register, root)
     rejected.write.parquet(f"{root}/rejected/v{version:08d}-{uuid.uuid4().hex[:12]}")
     return register_store.read_register(spark, root, version)

@@ -15,6 +15,7 @@ from fleetrisk.operators import geo
 from fleetrisk.plans.fleet_sql import MEAN_SCORE_1DP, VIEW_CTES
 from fleetrisk.plans.views import default_view
 from fleetrisk.session import cut_lineage, job_dir
+from fleetrisk.sources.csv_export import write_csv
 
 REPORT_RADIUS_MILES = 5
 
@@ -51,11 +52,11 @@ def radius_cluster_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Twenty riskiest five-mile clusters; the full summary is written as CSV with header."""
     summary = cut_lineage(cluster_summary(spark, table_dir))
     out = job_dir(spark, "cluster_summary_csv")
-    summary.coalesce(1).write.option("header", True).csv(out)
+    write_csv(summary, out)
     return summary.orderBy(F.desc("avg_risk_score"), "cluster_id").limit(20)
 
 
-def _clusters_sql(radius_miles: float) -> str:
+def clusters_sql(radius_miles: float) -> str:
     eps = geo.eps_radians(radius_miles)
     return f""",
 pts AS (
@@ -92,7 +93,7 @@ summary AS (
 
 
 def _with_clusters(radius_miles: float, select: str) -> str:
-    return f"WITH RECURSIVE {VIEW_CTES}{_clusters_sql(radius_miles)}\n{select}"
+    return f"WITH RECURSIVE {VIEW_CTES}{clusters_sql(radius_miles)}\n{select}"
 
 
 CLUSTER_BY_RADIUS_SQL = _with_clusters(5, "SELECT device_id, hostname, cluster_id FROM clustered")

@@ -6,63 +6,77 @@ catalog join) over the real exports without running the whole build.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.functions import text
 from fleetrisk.operators import conform, enrich, risk
 from fleetrisk.plans import fleet as fleet_plan
 from fleetrisk.plans.fleet_sql import FLEET_CTES, device_type_sql, model_list_sql, with_fleet
+from fleetrisk.session import job_dir
 from fleetrisk.sources.tables import read_table, read_tables
 from fleetrisk.schemas import FEED_TABLES
 
 _STD = ", ".join(conform.STANDARD)
 
 
-def _with(select: str) -> str:
+def with_feeds(select: str) -> str:
     return f"WITH {FLEET_CTES}\n{select}"
 
 
+def _with_report(rows: DataFrame, job: str, counters: dict[str, Column]) -> DataFrame:
+    """Saves a step's rows and its audit counters (metric, value) in a new job folder; returns the rows."""
+    out = job_dir(rows.sparkSession, job)
+    rows.write.parquet(f"{out}/rows")
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(f"{out}/rows")
+    counted = saved.agg(*(counter.alias(metric) for metric, counter in counters.items()))
+    counted.unpivot([], list(counters), "metric", "value").write.parquet(f"{out}/counters")
+    return saved
+
+
 def conform_wired(spark: SparkSession, table_dir: str) -> DataFrame:
     return conform.conform_wired(read_table(spark, table_dir, "wired_inventory"))
 
 
-CONFORM_WIRED_SQL = _with(f"SELECT {_STD} FROM conf_wired")
+CONFORM_WIRED_SQL = with_feeds(f"SELECT {_STD} FROM conf_wired")
 
 
 def conform_wireless(spark: SparkSession, table_dir: str) -> DataFrame:
     return conform.conform_wireless(read_table(spark, table_dir, "wireless_inventory"))
 
 
-CONFORM_WIRELESS_SQL = _with(f"SELECT {_STD} FROM conf_wireless")
+CONFORM_WIRELESS_SQL = with_feeds(f"SELECT {_STD} FROM conf_wireless")
 
 
 def conform_access_points(spark: SparkSession, table_dir: str) -> DataFrame:
     return conform.conform_access_points(read_table(spark, table_dir, "ap_inventory"))
 
 
-CONFORM_ACCESS_POINTS_SQL = _with(f"SELECT {_STD} FROM conf_aps")
+CONFORM_ACCESS_POINTS_SQL = with_feeds(f"SELECT {_STD} FROM conf_aps")
 
 
 def conform_controllers(spark: SparkSession, table_dir: str) -> DataFrame:
     return conform.conform_controllers(read_table(spark, table_dir, "controller_inventory"))
 
 
-CONFORM_CONTROLLERS_SQL = _with(f"SELECT {_STD} FROM conf_controllers")
+CONFORM_CONTROLLERS_SQL = with_feeds(f"SELECT {_STD} FROM conf_controllers")
 
 
 def union_feeds(spark: SparkSession, table_dir: str) -> DataFrame:
     return conform.union_feeds(conform.conformed_feeds(read_tables(spark, table_dir, FEED_TABLES)))
 
 
-UNION_FEEDS_SQL = _with(f"SELECT {_STD} FROM unioned")
+UNION_FEEDS_SQL = with_feeds(f"SELECT {_STD} FROM unioned")
 
 
 def dedup_by_priority(spark: SparkSession, table_dir: str) -> DataFrame:
-    return fleet_plan.deduplicated_devices(read_tables(spark, table_dir, FEED_TABLES))
+    """One row per hostname; reports how many rows that removed."""
+    before = union_feeds(spark, table_dir).count()
+    rows = fleet_plan.deduplicated_devices(read_tables(spark, table_dir, FEED_TABLES))
+    return _with_report(rows, "dedup_by_priority", {"deduped_by_hostname": F.lit(before) - F.count(F.lit(1))})
 
 
-DEDUP_BY_PRIORITY_SQL = _with("SELECT * FROM dedup")
+DEDUP_BY_PRIORITY_SQL = with_feeds("SELECT * FROM dedup")
 
 
 def _feed_text(spark: SparkSession, table_dir: str, columns: dict[str, list[str]]) -> DataFrame:
@@ -92,7 +106,7 @@ def derive_host_codes(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-DERIVE_HOST_CODES_SQL = _with(
+DERIVE_HOST_CODES_SQL = with_feeds(
     """SELECT hostname,
          CASE WHEN length(k) >= 2 THEN substr(k, 1, 2) END AS affiliate_code,
          CASE WHEN length(k) >= 5 THEN substr(k, 3, 3) END AS site_code
@@ -110,7 +124,7 @@ def derive_uptime_days(spark: SparkSession, table_dir: str) -> DataFrame:
     return distinct.select(F.col("value").alias("uptime_text"), text.uptime_days("value").alias("uptime_days"))
 
 
-DERIVE_UPTIME_DAYS_SQL = _with(
+DERIVE_UPTIME_DAYS_SQL = with_feeds(
     """SELECT t AS uptime_text,
          CASE WHEN regexp_extract(t, '^(\\d+)(?:d|\\s*day)', 1) <> ''
               THEN TRY_CAST(regexp_extract(t, '^(\\d+)(?:d|\\s*day)', 1) AS DOUBLE) END AS uptime_days
@@ -125,7 +139,7 @@ def clean_model_list(spark: SparkSession, table_dir: str) -> DataFrame:
     return distinct.select("platform_id", text.clean_model_list("platform_id").alias("model"))
 
 
-CLEAN_MODEL_LIST_SQL = _with(
+CLEAN_MODEL_LIST_SQL = with_feeds(
     f"""SELECT platform_id, {model_list_sql('platform_id')} AS model
        FROM (SELECT DISTINCT platform_id FROM wireless_inventory)"""
 )
@@ -147,7 +161,7 @@ def strip_model_suffix(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-STRIP_MODEL_SUFFIX_SQL = _with(
+STRIP_MODEL_SUFFIX_SQL = with_feeds(
     """SELECT m AS model_text,
          regexp_replace(regexp_replace(upper(regexp_replace(m, '^\\s+|\\s+$', '', 'g')),
            '[/-](K9|K9M|K8|B|E|I|T|L|S|D)$', ''), '^\\s+|\\s+$', '', 'g') AS stripped_key
@@ -168,7 +182,7 @@ def normalize_device_type(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-NORMALIZE_DEVICE_TYPE_SQL = _with(
+NORMALIZE_DEVICE_TYPE_SQL = with_feeds(
     f"""SELECT raw AS raw_device_type, {device_type_sql('raw')} AS device_type FROM (
          SELECT DISTINCT raw FROM (
            SELECT device_type AS raw FROM wired_inventory UNION ALL SELECT family FROM wireless_inventory
@@ -177,12 +191,14 @@ NORMALIZE_DEVICE_TYPE_SQL = _with(
 
 
 def exclude_closed_sites(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Devices at open sites; reports how many devices that excluded."""
     tabs = read_tables(spark, table_dir, FEED_TABLES + ("closed_sites",))
     coded = enrich.add_host_codes(fleet_plan.deduplicated_devices(tabs))
-    return enrich.exclude_closed_sites(coded, tabs["closed_sites"])
+    rows = enrich.exclude_closed_sites(coded, tabs["closed_sites"])
+    return _with_report(rows, "exclude_closed_sites", {"decom_excluded": F.lit(coded.count()) - F.count(F.lit(1))})
 
 
-EXCLUDE_CLOSED_SITES_SQL = _with("SELECT * FROM open_sites")
+EXCLUDE_CLOSED_SITES_SQL = with_feeds("SELECT * FROM open_sites")
 
 
 def dedup_site_addresses(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -191,7 +207,7 @@ def dedup_site_addresses(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-DEDUP_SITE_ADDRESSES_SQL = _with("SELECT * FROM addr")
+DEDUP_SITE_ADDRESSES_SQL = with_feeds("SELECT * FROM addr")
 
 
 def _located(spark: SparkSession, table_dir: str) -> tuple[DataFrame, dict]:
@@ -203,28 +219,40 @@ def join_site_address(spark: SparkSession, table_dir: str) -> DataFrame:
     tabs = read_tables(spark, table_dir)
     coded = enrich.add_host_codes(fleet_plan.deduplicated_devices(tabs))
     open_sites = enrich.exclude_closed_sites(coded, tabs["closed_sites"])
-    return enrich.join_site_address(open_sites, tabs["site_addresses"])
+    rows = enrich.join_site_address(open_sites, tabs["site_addresses"])
+    matched = F.col("site_name").isNotNull()
+    return _with_report(
+        rows,
+        "join_site_address",
+        {"site_join_matched": F.count_if(matched), "site_join_no_match": F.count_if(~matched)},
+    )
 
 
-JOIN_SITE_ADDRESS_SQL = _with(
+JOIN_SITE_ADDRESS_SQL = with_feeds(
     """SELECT o.*, a.site_name, a.street_address, a.city, a.state, a.zip FROM open_sites o
        LEFT JOIN addr a ON a.site_key = upper(regexp_replace(o.site_code, '^\\s+|\\s+$', '', 'g'))"""
 )
 
 
 def join_site_location(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _located(spark, table_dir)[0]
+    available = F.count_if(F.col("latitude").isNotNull())
+    return _with_report(_located(spark, table_dir)[0], "join_site_location", {"lat_lon_available": available})
 
 
-JOIN_SITE_LOCATION_SQL = _with("SELECT * FROM located")
+JOIN_SITE_LOCATION_SQL = with_feeds("SELECT * FROM located")
 
 
 def join_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
     located, tabs = _located(spark, table_dir)
-    return enrich.join_catalog(located, tabs["model_catalog"])
+    rows = enrich.join_catalog(located, tabs["model_catalog"], with_match_flag=True)
+    counters = {
+        "model_join_matched": F.count_if("_catalog_matched"),
+        "model_join_no_match": F.count_if(~F.col("_catalog_matched")),
+    }
+    return _with_report(rows, "join_catalog", counters).drop("_catalog_matched")
 
 
-JOIN_CATALOG_SQL = _with("SELECT * EXCLUDE (catalog_matched) FROM catalogued")
+JOIN_CATALOG_SQL = with_feeds("SELECT * EXCLUDE (catalog_matched) FROM catalogued")
 
 
 def _costed(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -236,14 +264,14 @@ def fill_costs(spark: SparkSession, table_dir: str) -> DataFrame:
     return _costed(spark, table_dir)
 
 
-FILL_COSTS_SQL = _with("SELECT * FROM totalled")
+FILL_COSTS_SQL = with_feeds("SELECT * FROM totalled")
 
 
 def lifecycle_flags(spark: SparkSession, table_dir: str) -> DataFrame:
     return risk.lifecycle_flags(_costed(spark, table_dir))
 
 
-LIFECYCLE_FLAGS_SQL = _with("SELECT * FROM flagged")
+LIFECYCLE_FLAGS_SQL = with_feeds("SELECT * FROM flagged")
 
 
 def lifecycle_stage(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -251,7 +279,7 @@ def lifecycle_stage(spark: SparkSession, table_dir: str) -> DataFrame:
     return staged.select("device_id", "hostname", "lifecycle_stage")
 
 
-LIFECYCLE_STAGE_SQL = _with("SELECT device_id, hostname, lifecycle_stage FROM staged")
+LIFECYCLE_STAGE_SQL = with_feeds("SELECT device_id, hostname, lifecycle_stage FROM staged")
 
 
 def risk_score(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -298,7 +326,7 @@ def fleet_quality_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return fleet_plan.quality_report(read_tables(spark, table_dir))
 
 
-FLEET_QUALITY_REPORT_SQL = _with(
+FLEET_QUALITY_REPORT_SQL = with_feeds(
     """, counts AS (
   SELECT
     (SELECT count(*) FROM wired_inventory) AS na_raw_rows,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fleetrisk.session import cut_lineage
+
 # Quotes are doubled inside quoted fields; null is written as \N so that it stays
 # apart from an empty string (written as "") when the file is read back.
 CSV_OPTIONS = {
@@ -19,11 +21,10 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write ``df`` as CSV with a header row to a new folder ``path``; quotes, commas and
-    line breaks are quoted."""
-    out = df.coalesce(1) if single_file else df
-    out.write.options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV part files, each with a header row, to a new folder ``path``; quotes,
+    commas and line breaks are quoted."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:
@@ -33,9 +34,11 @@ def read_csv(spark, path: str, schema) -> DataFrame:
 def export_verified(df: DataFrame, path: str) -> int:
     """Write ``df`` to ``path`` and check that reading it back gives the same rows.
 
-    Returns the row count; raises if the round trip loses or changes any row.
+    The rows are saved first, so both sides of the comparison come from one run of the
+    report. Returns the row count; raises if the round trip loses or changes any row.
     """
     spark = df.sparkSession
+    df = cut_lineage(df)
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
     n, m = df.count(), back.count()

@@ -25,7 +25,7 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def _complete(spark: SparkSession, root: str) -> dict[int, str]:
+def complete_folders(spark: SparkSession, root: str) -> dict[int, str]:
     """Version number -> folder of its first complete attempt."""
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
@@ -43,12 +43,12 @@ def _complete(spark: SparkSession, root: str) -> dict[int, str]:
 
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the complete versions under ``root``, ascending."""
-    return sorted(_complete(spark, root))
+    return sorted(complete_folders(spark, root))
 
 
 def read_register(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """The newest complete register (or ``version``); an absent register reads as empty."""
-    done = _complete(spark, root)
+    done = complete_folders(spark, root)
     if version is None:
         if not done:
             return spark.createDataFrame([], REGISTER_SCHEMA)

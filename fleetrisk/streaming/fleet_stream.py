@@ -1,28 +1,23 @@
 """Keeping the fleet table current while inventory exports arrive as streams.
 
 The four feeds are read with Structured Streaming and conformed as they arrive.
-Each micro-batch (``foreachBatch``):
-
-1. keeps the best row per hostname within the batch (source priority, then
-   record id), the same rule as the batch build;
-2. merges those rows into the *candidates* table, which holds the current best
-   row per hostname, split into hash buckets of the hostname. Only buckets the
-   batch touches are read and rewritten (dynamic partition overwrite), and the
-   merge is a keep-first over old and new rows, so replaying a batch after a stop
-   changes nothing;
-3. re-enriches the touched buckets (sites, closed sites, catalog, costs, flags)
-   into the *fleet base* table, again as a bucket upsert.
-
-Risk score, tier and exposure depend on the largest raw score of the whole fleet,
-so they are not stored: ``scored_fleet`` computes them when the table is read, and
-earlier scores follow when the maximum moves. No row is dropped for arriving late:
-nothing here is keyed on event time.
+Each micro-batch (``foreachBatch``) keeps its best row per hostname, by the same rule as
+the batch build (source priority, then record id), and appends them in a folder of its
+own. Nothing is overwritten: a batch replayed after a stop adds nothing if its folder
+is complete, and an incomplete folder is never read.
+
+Reading takes the best row per hostname over all batches. Every few batches these
+winners are saved as a snapshot, which stands for all batches up to it. Sites,
+catalog and scores are applied when the fleet is read, since scores depend on the
+largest raw score of the whole fleet. No row is dropped for arriving late: nothing
+here is keyed on event time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetrisk.config import DEFAULT_RULES, RiskRules
 from fleetrisk.operators import conform, risk
@@ -30,30 +25,12 @@ from fleetrisk.operators.dedup import dedup_by_priority
 from fleetrisk.plans import fleet as fleet_plan
 from fleetrisk.schemas import FEED_TABLES, FLEET_COLUMNS, INPUT_SCHEMAS
 from fleetrisk.session import cut_lineage
+from fleetrisk.sources.register_store import complete_folders
 
-BUCKETS = 64
+SNAPSHOT_EVERY = 20
 _CANDIDATE_COLUMNS = conform.STANDARD + ["record_id"]
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(F.col("hostname")), F.lit(BUCKETS)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _upsert_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(path)
-    )
-
-
 class FleetStream:
     """The streaming fleet maintained under ``out_dir`` from feed sources.
 
@@ -62,21 +39,15 @@ class FleetStream:
     """
 
     def __init__(self, spark: SparkSession, sources: dict[str, str], static: dict[str, DataFrame],
-                 out_dir: str, rules: RiskRules = DEFAULT_RULES, files_per_trigger: int | None = None):
+                 out_dir: str, rules: RiskRules = DEFAULT_RULES, files_per_trigger: int | None = None,
+                 snapshot_every: int = SNAPSHOT_EVERY):
         self.spark = spark
         self.sources = sources
         self.static = static
         self.out_dir = out_dir.rstrip("/")
         self.rules = rules
         self.files_per_trigger = files_per_trigger
-
-    @property
-    def candidates_path(self) -> str:
-        return f"{self.out_dir}/candidates"
-
-    @property
-    def base_path(self) -> str:
-        return f"{self.out_dir}/fleet_base"
+        self.snapshot_every = snapshot_every
 
     def _stream(self) -> DataFrame:
         feeds = []
@@ -94,37 +65,24 @@ class FleetStream:
             feeds.append(conformer(raw, keep_record_id=True))
         return conform.union_feeds(feeds)
 
+    def _append(self, df: DataFrame, kind: str, batch_id: int) -> None:
+        if batch_id not in complete_folders(self.spark, f"{self.out_dir}/{kind}"):
+            df.write.parquet(f"{self.out_dir}/{kind}/v{batch_id:08d}-{uuid.uuid4().hex[:12]}")
+
+    def candidates(self) -> DataFrame:
+        """The best row per hostname of all batches: the newest snapshot and what came after it."""
+        snapshots = complete_folders(self.spark, f"{self.out_dir}/snapshots")
+        last = max(snapshots, default=-1)
+        batches = complete_folders(self.spark, f"{self.out_dir}/batches")
+        folders = [snapshots[last]] if snapshots else []
+        folders += [folder for batch, folder in batches.items() if batch > last]
+        return dedup_by_priority(self.spark.read.parquet(*folders), _CANDIDATE_COLUMNS)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the candidates and fleet base tables."""
-        spark = batch.sparkSession
-        best = dedup_by_priority(batch, _CANDIDATE_COLUMNS).withColumn("_bucket", _bucket())
-        best = cut_lineage(best)
-        touched = [r["_bucket"] for r in best.select("_bucket").distinct().collect()]  # at most BUCKETS values
-        if not touched:
-            return
-        merged = best
-        if _exists(spark, self.candidates_path):
-            prev = spark.read.parquet(self.candidates_path).filter(F.col("_bucket").isin(touched))
-            merged = dedup_by_priority(
-                prev.select(*_CANDIDATE_COLUMNS).unionByName(best.select(*_CANDIDATE_COLUMNS)), _CANDIDATE_COLUMNS
-            ).withColumn("_bucket", _bucket())
-        merged = cut_lineage(merged)
-        _upsert_buckets(merged, self.candidates_path)
-        located = fleet_plan.located_devices(merged.select(*conform.STANDARD), self.static)
-        costed = fleet_plan.costed_devices(located, self.static["model_catalog"], self.rules)
-        base = costed.withColumn("_bucket", _bucket()).withColumn("_live", F.lit(True))
-        # One marker row per touched bucket, so a bucket whose devices all left the
-        # fleet (closed sites) is still overwritten; markers are never read as devices.
-        markers = spark.createDataFrame([(b,) for b in touched], "_bucket int").select(
-            *[
-                F.lit(None).cast(f.dataType).alias(f.name)
-                for f in base.schema.fields
-                if f.name not in ("_bucket", "_live")
-            ],
-            "_bucket",
-            F.lit(False).alias("_live"),
-        )
-        _upsert_buckets(base.unionByName(markers), self.base_path)
+        """Append the best rows of one micro-batch, and a snapshot when one is due."""
+        self._append(dedup_by_priority(batch, _CANDIDATE_COLUMNS), "batches", batch_id)
+        if (batch_id + 1) % self.snapshot_every == 0:
+            self._append(self.candidates(), "snapshots", batch_id)
 
     def run_available(self) -> None:
         """Process everything available now, then stop (restartable from the checkpoint)."""
@@ -148,6 +106,7 @@ class FleetStream:
         )
 
     def scored_fleet(self) -> DataFrame:
-        """The current fleet: stored base rows scored against the current fleet maximum."""
-        base = self.spark.read.parquet(self.base_path).filter(F.col("_live")).drop("_bucket", "_live")
+        """The current fleet, scored against its own highest raw score."""
+        located = fleet_plan.located_devices(self.candidates().select(*conform.STANDARD), self.static)
+        base = cut_lineage(fleet_plan.costed_devices(located, self.static["model_catalog"], self.rules))
         return fleet_plan.score_fleet(base, self.rules).select(*FLEET_COLUMNS)

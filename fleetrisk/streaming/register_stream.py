@@ -1,10 +1,14 @@
 """Applying exception requests to the register continuously as they arrive.
 
-Requests stream in request-id order. Micro-batch ``b`` reads register version
-``b`` and writes version ``b + 1`` (``foreachBatch``), so a batch replayed after a
-stop rebuilds the same version from the same input instead of applying its
-requests twice; a version already complete is left alone. The register kept by
-the stream therefore equals one batch merge over all requests.
+Requests take effect in request-id order, whatever order they arrive in. So the stream
+keeps every request it has seen. For the device ids in a micro-batch it works out their
+register rows again, from the starting register and all their requests, and takes all
+other rows from the newest version.
+
+Micro-batch ``b`` writes requests ``b`` and register version ``b + 1`` (``foreachBatch``). A
+batch replayed after a stop rebuilds the same version from the same input, and a
+version already complete is left alone. The register kept by the stream therefore
+equals one batch merge over all requests.
 """
 
 from __future__ import annotations
@@ -13,8 +17,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetrisk.functions.text import trim_ws
 from fleetrisk.operators import register as reg
-from fleetrisk.schemas import INPUT_SCHEMAS
+from fleetrisk.schemas import INPUT_SCHEMAS, REGISTER_COLUMNS
 from fleetrisk.sources import register_store
 
 
@@ -34,15 +39,33 @@ class RegisterStream:
         if not register_store.complete_versions(self.spark, self.store_root):
             register_store.write_register(register, self.store_root, 0)
 
+    def _seen(self, requests: DataFrame, batch_id: int) -> DataFrame:
+        """All requests up to this batch, one complete copy of each batch's."""
+        seen = f"{self.store_root}/requests"
+        if batch_id not in register_store.complete_versions(self.spark, seen):
+            requests.write.parquet(f"{seen}/v{batch_id:08d}-{uuid.uuid4().hex[:12]}")
+        folders = register_store.complete_folders(self.spark, seen)
+        return self.spark.read.schema(requests.schema).parquet(*(f for b, f in folders.items() if b <= batch_id))
+
     def apply_batch(self, requests: DataFrame, batch_id: int) -> None:
         versions = register_store.complete_versions(self.spark, self.store_root)
         if batch_id + 1 in versions:
             return
-        current = register_store.read_register(self.spark, self.store_root, batch_id) if batch_id in versions \
-            else register_store.read_register(self.spark, self.store_root)
-        new_register, rejected = reg.apply_exception_requests(current, requests, self.fleet)
+        seen = self._seen(requests, batch_id).withColumn("device_id", trim_ws("device_id"))
+        touched = requests.select(trim_ws("device_id").alias("device_id")).distinct()
+        start = register_store.read_register(self.spark, self.store_root, 0)
+        current = register_store.read_register(self.spark, self.store_root, max(v for v in versions if v <= batch_id))
+        rows, rejected = reg.apply_exception_requests(
+            start.join(touched, on="device_id", how="left_semi"),
+            seen.join(touched, on="device_id", how="left_semi"),
+            self.fleet,
+        )
+        rejected = rejected.join(requests.select("request_id"), on="request_id", how="left_semi")
+        kept = current.join(touched, on="device_id", how="left_anti")
         rejected.write.parquet(f"{self.store_root}/rejected/v{batch_id + 1:08d}-{uuid.uuid4().hex[:12]}")
-        register_store.write_register(new_register, self.store_root, batch_id + 1)
+        register_store.write_register(
+            kept.select(*REGISTER_COLUMNS).unionByName(rows), self.store_root, batch_id + 1
+        )
 
     def _stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(INPUT_SCHEMAS["exception_requests"])

@@ -106,7 +106,9 @@ def test_stream_fleet_equals_batch_after_restart(spark, small_dir):
     query.processAllAvailable()
     query.stop()
     # A second run from the same checkpoint must neither lose nor repeat input.
-    FleetStream(spark, sources, static, out, files_per_trigger=1).run_available()
+    FleetStream(spark, sources, static, out, files_per_trigger=1, snapshot_every=2).run_available()
+    # A write cut short leaves a folder without its marker, which must not be read.
+    os.makedirs(os.path.join(out, "batches", "v00000099-0abc"))
     got = rows_of_spark(FleetStream(spark, sources, static, out).scored_fleet())
     assert_same_rows(got, rows_of_spark(load_fleet(spark, small_dir)))
 
@@ -131,8 +133,10 @@ def test_register_stream_equals_batch_merge_after_restart(spark, small_dir):
     src = os.path.join(scratch, "requests")
     os.makedirs(src)
     step = -(-table.num_rows // 3)
-    for i in range(3):
-        pq.write_table(table.slice(i * step, step), os.path.join(src, f"part-{i:03d}.parquet"))
+    for i in (1, 0, 2):  # the second third of the requests arrives first
+        path = os.path.join(src, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + (1, 0, 2)[i], 1_700_000_000 + (1, 0, 2)[i]))
     fleet = load_fleet(spark, small_dir).cache()
     root = os.path.join(scratch, "store")
     first = RegisterStream(spark, src, root, fleet, files_per_trigger=1)
@@ -146,3 +150,23 @@ def test_register_stream_equals_batch_merge_after_restart(spark, small_dir):
         stored_register(spark, small_dir), read_table(spark, small_dir, "exception_requests"), fleet
     )
     assert_same_rows(rows_of_spark(again.current()), rows_of_spark(expected))
+
+
+def test_requests_are_merged_into_the_register_as_it_is_now(spark, small_dir, tmp_path):
+    from fleetrisk.plans.exceptions import apply_exception_requests
+
+    for name in os.listdir(small_dir):
+        if name != "exception_register.parquet":
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    stored = pq.read_table(os.path.join(small_dir, "exception_register.parquet"))
+    pq.write_table(stored, tmp_path / "exception_register.parquet")
+    full = apply_exception_requests(spark, str(tmp_path)).count()
+    pq.write_table(stored.slice(0, 0), tmp_path / "exception_register.parquet")
+    spark.catalog.refreshByPath(str(tmp_path / "exception_register.parquet"))
+    assert apply_exception_requests(spark, str(tmp_path)).count() < full
+
+
+def test_row_numbers_are_wide_enough_for_any_table(spark):
+    from fleetrisk.operators.ordering import global_row_number
+
+    assert dict(global_row_number(spark.range(5), [F.col("id")], "n").dtypes)["n"] == "bigint"
