@@ -91,6 +91,7 @@ def _cell_graph(cells: DataFrame, eps: float) -> tuple[DataFrame, DataFrame]:
     nodes = global_row_number(nodes, [F.col("_key")], "node").select("cx", "cy", "cz", "node", "devices", "_key")
     nodes = cut_lineage(nodes)
 
+    # A pair of cubes is looked at from one side only, and a cube is connected in itself.
     pts = cells.join(nodes.select("cx", "cy", "cz", "node"), on=["cx", "cy", "cz"])
     offsets = F.array(
         *[
@@ -98,6 +99,7 @@ def _cell_graph(cells: DataFrame, eps: float) -> tuple[DataFrame, DataFrame]:
             for dx in range(-2, 3)
             for dy in range(-2, 3)
             for dz in range(-2, 3)
+            if (dx, dy, dz) > (0, 0, 0)
         ]
     )
     shifted = pts.select(
@@ -118,7 +120,7 @@ def _cell_graph(cells: DataFrame, eps: float) -> tuple[DataFrame, DataFrame]:
     )
     other = pts.select(F.col("node").alias("b"), F.col("latitude").alias("lb"), F.col("longitude").alias("ob"),
                        "cx", "cy", "cz")
-    pairs = shifted.join(other, on=["cx", "cy", "cz"]).filter(F.col("a") < F.col("b"))
+    pairs = shifted.join(other, on=["cx", "cy", "cz"])
     close = haversine_radians(F.col("la"), F.col("lo"), F.col("lb"), F.col("ob")) <= F.lit(eps)
     edges = pairs.filter(close).select("a", "b").distinct()
     return nodes, edges
@@ -187,34 +189,24 @@ def point_clusters(view: DataFrame, radius_miles: float) -> DataFrame:
 
 
 def cluster_by_radius(view: DataFrame, radius_miles: float = 5) -> DataFrame:
-    """(device_id, hostname, cluster_id) for every view row.
+    """(device_id, hostname, cluster_id) for every view row."""
+    return clustered_view(view, radius_miles).select("device_id", "hostname", "cluster_id")
+
+
+def clustered_view(view: DataFrame, radius_miles: float = 5) -> DataFrame:
+    """The view rows with their cluster_id.
 
     Clusters are numbered from 0 by their smallest hostname (nulls last); a lone
     located device is -1, an unlocated one -2, and every row is -2 when fewer than
-    two rows are located.
+    two rows are located. Only located rows are joined, so the others form no hot key.
     """
-    n_located = view.filter(_located(view)).limit(2).count()
-    if n_located < 2:
-        return view.select("device_id", "hostname", F.lit(UNLOCATED).alias("cluster_id"))
+    unlocated = F.lit(UNLOCATED).alias("cluster_id")
+    if view.filter(_located(view)).limit(2).count() < 2:
+        return view.select("*", unlocated)
     points = cut_lineage(point_clusters(view, radius_miles))
-    labelled = view.join(broadcast_if_small(points), on=["latitude", "longitude"], how="left")
-    return labelled.select(
-        "device_id",
-        "hostname",
-        F.when(_located(view), F.col("cluster_id")).otherwise(F.lit(UNLOCATED)).cast("int").alias("cluster_id"),
-    )
-
-
-def clustered_view(view: DataFrame, radius_miles: float = 5) -> DataFrame:
-    """The view rows with their cluster_id (same rule as cluster_by_radius)."""
-    n_located = view.filter(_located(view)).limit(2).count()
-    if n_located < 2:
-        return view.withColumn("cluster_id", F.lit(UNLOCATED))
-    points = cut_lineage(point_clusters(view, radius_miles))
-    labelled = view.join(broadcast_if_small(points), on=["latitude", "longitude"], how="left")
-    return labelled.withColumn(
-        "cluster_id", F.when(_located(view), F.col("cluster_id")).otherwise(F.lit(UNLOCATED)).cast("int")
-    )
+    labelled = view.filter(_located(view)).join(broadcast_if_small(points), on=["latitude", "longitude"])
+    rest = view.filter(~_located(view)).select("*", unlocated)
+    return labelled.select(*view.columns, F.col("cluster_id").cast("int").alias("cluster_id")).unionByName(rest)
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:

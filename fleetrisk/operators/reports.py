@@ -24,6 +24,7 @@ from fleetrisk.functions.numeric import (
     tenths_sum,
 )
 from fleetrisk.operators.views import has_lifecycle_data
+from fleetrisk.session import cut_lineage
 
 
 
@@ -106,7 +107,7 @@ def approx_coverage_summary(view: DataFrame, rsd: float = 0.01) -> DataFrame:
 def tier_distribution(view: DataFrame) -> DataFrame:
     """Count and share of each risk tier present."""
     per = view.groupBy("risk_tier").agg(F.count(F.lit(1)).alias("devices"))
-    total = view.select(F.count(F.lit(1))).scalar()
+    total = F.sum("devices").over(Window.partitionBy())
     return per.select(
         "risk_tier",
         tier_order(F.col("risk_tier")).alias("tier_order"),
@@ -145,6 +146,8 @@ def state_priority_matrix(view: DataFrame) -> DataFrame:
         count_where(_critical()).alias("critical_count"),
         sum_or_zero(F.col("risk_cost_exposure")).alias("total_exposure"),
     )
+    # Saved, so that the medians and the states compared with them come from the same sums.
+    per = cut_lineage(per)
     med_score = per.select(F.median("avg_risk_score")).scalar()
     med_cost = per.select(F.median("total_cost")).scalar()
     return per.select(
