@@ -35,7 +35,7 @@ def model_list_sql(x: str) -> str:
     return f"coalesce({s}, '')"
 
 
-def _strip(x: str) -> str:
+def strip_suffix_sql(x: str) -> str:
     return _trim(f"regexp_replace({_key(x)}, '[/-](K9|K9M|K8|B|E|I|T|L|S|D)$', '')")
 
 
@@ -148,7 +148,7 @@ located AS (
   LEFT JOIN loc l ON l.site_key = {_key('o.site_code')}
 ),
 cat AS (
-  SELECT {_key('model')} AS exact_key, {_strip('model')} AS strip_key, sheet_row,
+  SELECT {_key('model')} AS exact_key, {strip_suffix_sql('model')} AS strip_key, sheet_row,
     (eos IS NOT NULL OR eol IS NOT NULL) AS has_date, eos, eol, category, repl_device,
     device_cost, labor_cost, material_cost, tax_oh
   FROM model_catalog
@@ -167,7 +167,7 @@ cat_joined AS (
     f.device_cost AS f_dc, f.labor_cost AS f_lc, f.material_cost AS f_mc, f.tax_oh AS f_tx
   FROM located d
   LEFT JOIN cat e ON e.exact_key = {_key('d.model')}
-  LEFT JOIN cat_fallback f ON f.strip_key = {_strip('d.model')}
+  LEFT JOIN cat_fallback f ON f.strip_key = {strip_suffix_sql('d.model')}
 ),
 catalogued AS (
   SELECT * EXCLUDE (use_exact, e_has, e_eos, e_eol, e_cat, e_repl, e_dc, e_lc, e_mc, e_tx,

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk import config
-from fleetrisk.functions.text import trim_ws
-from fleetrisk.operators import budget, geo
+from fleetrisk.functions.numeric import round_half_even, sum_or_zero
+from fleetrisk.functions.text import strip_model_suffix, trim_ws
+from fleetrisk.operators import budget, enrich, geo, reports, risk, views
+from fleetrisk.plans import fleet as fleet_plan
 from fleetrisk.plans import steps
 from fleetrisk.plans.budget import PLAN_CTES
-from fleetrisk.plans.fleet_sql import with_fleet, with_view
+from fleetrisk.plans.fleet_sql import strip_suffix_sql, with_fleet, with_view
 from fleetrisk.plans.geo import REPORT_RADIUS_MILES, clusters_sql
-from fleetrisk.plans.views import default_view, fleet
+from fleetrisk.plans.reports import CAPITAL_PROJECTION_SQL, COST_BY_TYPE_TIER_SQL, COST_KPIS_SQL, FLEET_KPIS_SQL
+from fleetrisk.plans.views import default_view, fleet, register
 from fleetrisk.session import cut_lineage, job_dir
-from fleetrisk.sources.tables import read_table
+from fleetrisk.sources.tables import read_table, read_tables
 
 HOSTNAME_COLUMNS = {
     "wired_inventory": "host_name",
@@ -158,3 +163,133 @@ def county_choices(spark: SparkSession, table_dir: str) -> DataFrame:
 COUNTY_CHOICES_SQL = with_fleet(
     "SELECT DISTINCT state, county FROM fleet WHERE state IS NOT NULL AND county IS NOT NULL"
 )
+
+
+def master_data_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Models and site codes to add to the reference sheets, by the devices they leave incomplete."""
+    rows = fleet(spark, table_dir)
+    no_dates = F.col("eos_date").isNull() & F.col("eol_date").isNull()
+    no_place = F.col("latitude").isNull() | F.col("longitude").isNull()
+    gaps = F.array(
+        F.when(no_dates, F.struct(F.lit("lifecycle").alias("gap"), strip_model_suffix("model").alias("key"))),
+        F.when(F.col("state").isNull(), F.struct(F.lit("address").alias("gap"), F.col("site_code").alias("key"))),
+        F.when(no_place, F.struct(F.lit("location").alias("gap"), F.col("site_code").alias("key"))),
+    )
+    found = rows.select("total_cost", F.explode(F.array_compact(gaps)).alias("g")).select("total_cost", "g.*")
+    key = F.when(trim_ws("key") != "", F.col("key")).alias("missing_key")
+    return found.groupBy("gap", key).agg(
+        F.count(F.lit(1)).alias("devices"), sum_or_zero(F.col("total_cost")).alias("total_cost")
+    )
+
+
+MASTER_DATA_GAPS_SQL = with_fleet(
+    f""", g AS (
+  SELECT 'lifecycle' AS gap, {strip_suffix_sql("model")} AS k, total_cost FROM fleet WHERE eos_date IS NULL AND eol_date IS NULL
+  UNION ALL SELECT 'address', site_code, total_cost FROM fleet WHERE state IS NULL
+  UNION ALL SELECT 'location', site_code, total_cost FROM fleet WHERE latitude IS NULL OR longitude IS NULL)
+SELECT gap, CASE WHEN regexp_replace(k, '^\\s+|\\s+$', '', 'g') <> '' THEN k END AS missing_key, count(*) AS devices,
+  coalesce(sum(total_cost), 0.0) AS total_cost FROM g GROUP BY 1, 2"""
+)
+
+OUTLOOK_DATES = (config.AS_OF, *(dt.date(year, 12, 31) for year in range(2026, 2032)))
+
+
+def deferral_outlook(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How risk grows year by year if nothing is replaced.
+
+    Devices are joined and costed once; only flags, stages and scores depend on the date.
+    """
+    tables = read_tables(spark, table_dir)
+    located = fleet_plan.located_devices(fleet_plan.deduplicated_devices(tables), tables)
+    costed = cut_lineage(risk.fill_costs(enrich.join_catalog(located, tables["model_catalog"])))
+    held = register(spark, table_dir)
+
+    def at(day: dt.date) -> DataFrame:
+        rules = replace(config.DEFAULT_RULES, as_of=day)
+        dated = risk.lifecycle_stage(risk.lifecycle_flags(costed, rules))
+        view = views.exclude_exceptions(fleet_plan.score_fleet(dated, rules), held)
+        return view.agg(
+            F.count(F.lit(1)).alias("devices"),
+            F.count_if("is_past_eos").alias("past_eos_count"),
+            F.count_if("is_past_eol").alias("past_eol_count"),
+            F.count_if(F.col("risk_tier") == "Critical").alias("critical_count"),
+            sum_or_zero(F.col("risk_cost_exposure")).alias("total_exposure"),
+            sum_or_zero(F.when(F.col("is_past_eol"), F.col("total_cost"))).alias("past_eol_cost"),
+        ).select(F.lit(day).alias("as_of"), "*")
+
+    return reduce(DataFrame.union, map(at, OUTLOOK_DATES))
+
+
+DEFERRAL_OUTLOOK_SQL = "\nUNION ALL\n".join(
+    "("
+    + with_view(
+        """SELECT DATE '2026-02-28' AS as_of, count(*) AS devices, count(*) FILTER (WHERE is_past_eos) AS past_eos_count,
+  count(*) FILTER (WHERE is_past_eol) AS past_eol_count, count(*) FILTER (WHERE risk_tier = 'Critical') AS critical_count,
+  coalesce(sum(risk_cost_exposure), 0.0) AS total_exposure,
+  coalesce(sum(total_cost) FILTER (WHERE is_past_eol), 0.0) AS past_eol_cost FROM view"""
+    ).replace("DATE '2026-02-28'", f"DATE '{day}'")
+    + ")"
+    for day in OUTLOOK_DATES
+)
+
+MONEY_KPIS = ("total_cost", "total_exposure", "critical_cost", "past_eol_cost", "avg_cost")
+
+
+def _dollars(amount: F.Column) -> F.Column:
+    return F.concat(F.lit("$"), F.format_number(round_half_even(amount, 0), 0))
+
+
+def _millions(amount: F.Column) -> F.Column:
+    return F.format_string("$%.1fM", round_half_even(amount / 1_000_000, 1))
+
+
+def headline_brief(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The headline figures as text for a slide or a mail."""
+    view = cut_lineage(default_view(spark, table_dir))
+
+    def figures(kpis: DataFrame, names: list[str]) -> DataFrame:
+        def shown(name: str) -> F.Column:
+            value = F.col(name)
+            if name in MONEY_KPIS:
+                return _dollars(value)
+            return F.format_string("%.1f%%", value) if name.endswith("_pct") else F.format_number(value, 0)
+
+        items = [
+            F.struct(F.lit(n).alias("item"), F.when(F.col(n).isNull(), "\u2014").otherwise(shown(n)).alias("value"))
+            for n in names
+        ]
+        return kpis.select(F.inline(F.array(*items))).select(F.lit("fleet").alias("section"), "item", "value")
+
+    fleet_kpis, cost_kpis = reports.fleet_kpis(view), reports.cost_kpis(view)
+    cost = F.col("type_total_cost")
+    types = reports.cost_by_type_tier(view).select("device_type", "type_total_cost").distinct().select(
+        F.lit("device_type").alias("section"),
+        F.col("device_type").alias("item"),
+        F.when(cost >= 1_000_000, _millions(cost)).otherwise(_dollars(cost)).alias("value"),
+    )
+    years = reports.capital_projection(view).where("level = 'year'").select(
+        F.lit("eol_year").alias("section"), F.col("eol_year").cast("string").alias("item"), _millions(F.col("total_cost")).alias("value")
+    )
+    more = [n for n in cost_kpis.columns if n not in fleet_kpis.columns]
+    return figures(fleet_kpis, fleet_kpis.columns).union(figures(cost_kpis, more)).union(types).union(years)
+
+
+def _headline_sql() -> str:
+    dollars = "'$' || format('{{:,}}', CAST(round_even({0}, 0) AS BIGINT))".format
+    millions = "'$' || format('{{:.1f}}', round_even({0} / 1000000.0, 1)) || 'M'".format
+    counts = ["devices", "critical_count", "high_count", "past_eol_count", "past_eos_count", "no_lifecycle_count", "no_support_count"]
+    shown = [(n, FLEET_KPIS_SQL, f"format('{{:,}}', {n})") for n in counts]
+    shown += [(n, FLEET_KPIS_SQL, f"format('{{:.1f}}%', {n})") for n in ("no_lifecycle_pct", "no_support_pct")]
+    shown += [(n, COST_KPIS_SQL, dollars(n)) for n in MONEY_KPIS] + [("exposure_pct", COST_KPIS_SQL, "format('{:.1f}%', exposure_pct)")]
+    rows = [f"SELECT 'fleet' AS section, '{n}' AS item, coalesce({text}, '\u2014') AS value FROM ({sql})" for n, sql, text in shown]
+    rows.append(
+        f"""SELECT DISTINCT 'device_type', device_type, CASE WHEN type_total_cost >= 1000000 THEN {millions("type_total_cost")}
+            ELSE {dollars("type_total_cost")} END FROM ({COST_BY_TYPE_TIER_SQL})"""
+    )
+    rows.append(
+        f"SELECT 'eol_year', CAST(eol_year AS VARCHAR), {millions('total_cost')} FROM ({CAPITAL_PROJECTION_SQL}) WHERE level = 'year'"
+    )
+    return "\nUNION ALL\n".join(rows)
+
+
+HEADLINE_BRIEF_SQL = _headline_sql()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +16,8 @@ BROADCAST_MAX_ROWS = 200_000
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``. Only a local session without that setting
-    (tests, a laptop) gets a fresh temporary folder; a cluster session must name one,
-    because a machine-local folder is invisible to other executors.
+    Read from ``spark.checkpoint.dir``. Without that setting it lies in the session's
+    warehouse, which all executors share.
     """
     conf = spark.sparkContext.getConf()
     base = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
@@ -27,9 +25,7 @@ def shared_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(base)
         return base.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    base = tempfile.mkdtemp(prefix="fleetrisk-")
+    base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/fleetrisk-jobs"
     spark.conf.set("spark.checkpoint.dir", base)
     spark.sparkContext.setCheckpointDir(base)
     return base
