@@ -27,7 +27,8 @@ from fleetrisk.operators import conform, enrich, risk
 from fleetrisk.operators.dedup import dedup_by_priority
 from fleetrisk.schemas import FLEET_COLUMNS
 from fleetrisk.session import shared_dir
-from fleetrisk.sources.tables import read_tables
+from fleetrisk.sources.register_store import complete_folders
+from fleetrisk.sources.tables import input_version, read_tables
 
 # Order of the 24 audit counters in the quality report.
 QUALITY_METRICS = (
@@ -97,6 +98,25 @@ def load_fleet(spark: SparkSession, sf_dir: str, rules: RiskRules = DEFAULT_RULE
     return build_fleet(read_tables(spark, sf_dir), rules)
 
 
+def saved_fleet(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The fleet of an input folder, for reports: the feeds are scanned and deduplicated once.
+
+    The costed devices are saved with their raw score, so the highest one, which all scores
+    refer to, needs no second build. Reports of the same application share them until an
+    input file changes, and read only the columns they use.
+    """
+    state = f"{spark.sparkContext.applicationId}-{input_version(spark, table_dir)}"
+    root = f"{shared_dir(spark)}/report_devices/{state}"
+    if not complete_folders(spark, root):
+        tables = read_tables(spark, table_dir)
+        located = located_devices(deduplicated_devices(tables), tables)
+        costed = risk.with_raw_risk(costed_devices(located, tables["model_catalog"]))
+        costed.write.parquet(f"{root}/v{0:08d}-{uuid.uuid4().hex[:12]}")
+    devices = spark.read.parquet(complete_folders(spark, root)[0])
+    highest = devices.agg(F.max("_raw_risk")).first()[0]
+    return risk.risk_exposure(risk.scale_risk(devices, highest)).select(*FLEET_COLUMNS)
+
+
 @dataclass
 class FleetBuild:
     """Where a fleet build wrote its outputs."""

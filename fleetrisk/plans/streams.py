@@ -8,8 +8,6 @@ so a rerun resumes from the checkpoint instead of re-applying input.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.plans import exceptions as exc_plan
@@ -17,7 +15,7 @@ from fleetrisk.plans.fleet_sql import with_fleet
 from fleetrisk.plans.views import fleet, register
 from fleetrisk.schemas import FEED_TABLES, FLEET_INPUTS
 from fleetrisk.session import cut_lineage, shared_dir
-from fleetrisk.sources.tables import read_tables
+from fleetrisk.sources.tables import input_version, read_tables
 from fleetrisk.streaming.fleet_stream import FleetStream
 from fleetrisk.streaming.register_stream import RegisterStream
 
@@ -31,23 +29,11 @@ def table_source(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
 
 
-def _tag(spark: SparkSession, table_dir: str, names: tuple[str, ...]) -> str:
-    """Names the state of a job by its input files, so replaced files start it afresh."""
-    jvm = spark.sparkContext._jvm
-    seen = []
-    for name in sorted(names):
-        path = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for status in fs.listStatus(path) if fs.exists(path) else []:
-            seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha1("\n".join([table_dir, *sorted(seen)]).encode()).hexdigest()[:12]
-
-
 def stream_build_fleet(spark: SparkSession, table_dir: str) -> DataFrame:
     """Maintain the fleet from streamed feed exports and return the current fleet."""
     static = read_tables(spark, table_dir, ("site_addresses", "site_locations", "closed_sites", "model_catalog"))
     sources = {name: table_source(table_dir, name) for name in FEED_TABLES}
-    stream = FleetStream(spark, sources, static, f"{shared_dir(spark)}/fleet_stream/{_tag(spark, table_dir, FLEET_INPUTS)}")
+    stream = FleetStream(spark, sources, static, f"{shared_dir(spark)}/fleet_stream/{input_version(spark, table_dir, FLEET_INPUTS)}")
     stream.run_available()
     return stream.scored_fleet()
 
@@ -57,7 +43,7 @@ STREAM_BUILD_FLEET_SQL = with_fleet("SELECT * FROM fleet")
 
 def stream_register_updates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Apply streamed exception requests to the stored register and return the register."""
-    tag = _tag(spark, table_dir, (*FLEET_INPUTS, "exception_register", "exception_requests"))
+    tag = input_version(spark, table_dir, (*FLEET_INPUTS, "exception_register", "exception_requests"))
     root = f"{shared_dir(spark)}/register_stream/{tag}"
     stream = RegisterStream(
         spark, table_source(table_dir, "exception_requests"), root, cut_lineage(fleet(spark, table_dir))

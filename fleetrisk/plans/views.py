@@ -1,8 +1,7 @@
 """Jobs that read the input folder and return the fleet or one of its views.
 
-Each job takes ``(spark, table_dir)`` and returns a lazy DataFrame; nothing runs
-until the caller acts on it, so Catalyst prunes the whole fleet plan down to the
-columns the job returns.
+Each job takes ``(spark, table_dir)`` and returns a DataFrame over the saved devices of
+that folder, of which only the columns that the job needs are read.
 """
 
 from __future__ import annotations
@@ -10,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.operators import views
-from fleetrisk.plans.fleet import load_fleet
+from fleetrisk.plans.fleet import saved_fleet
 from fleetrisk.plans.fleet_sql import with_fleet, with_view
 from fleetrisk.sources.tables import read_optional_table
 
 
 def fleet(spark: SparkSession, table_dir: str) -> DataFrame:
-    return load_fleet(spark, table_dir)
+    return saved_fleet(spark, table_dir)
 
 
 def register(spark: SparkSession, table_dir: str) -> DataFrame:

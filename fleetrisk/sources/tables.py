@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,3 +52,15 @@ def read_optional_table(spark: SparkSession, base_dir: str, name: str) -> DataFr
 def read_tables(spark: SparkSession, base_dir: str, names=FLEET_INPUTS) -> dict[str, DataFrame]:
     """Read several input tables into a name -> DataFrame mapping."""
     return {n: read_table(spark, base_dir, n) for n in names}
+
+
+def input_version(spark: SparkSession, base_dir: str, names=FLEET_INPUTS) -> str:
+    """A short name for the present state of some input tables; it changes when their files do."""
+    jvm = spark.sparkContext._jvm
+    seen = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.listStatus(path) if fs.exists(path) else []:
+            seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join([base_dir, *sorted(seen)]).encode()).hexdigest()[:12]

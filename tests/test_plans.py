@@ -24,6 +24,8 @@ def test_report_scans_read_only_needed_columns(spark, small_dir):
     # A view cached by another test would stand in for the scans; plan from the files.
     spark.catalog.clearCache()
     plan = _plan(reports.state_cost_ranking(spark, small_dir))
+    # The feeds were joined once before; the report reads the saved devices, and those only once.
+    assert "wired_inventory" not in plan and plan.count("report_devices") == 1
     assert "serial_number" not in plan and "software_version" not in plan
 
 
