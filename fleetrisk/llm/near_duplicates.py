@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -13,32 +14,42 @@ from pyspark.sql import functions as F
 from fleetrisk.llm.common import connected_components, saved
 from fleetrisk.session import broadcast_if_small
 
-# Counters of how many documents hold an n-gram, shared by hash. They only order n-grams
-# from rare to frequent, so sharing costs speed at most, and their number is fixed.
+# Counters of the documents that hold an n-gram, and as many of the places of each word,
+# shared by hash. They only order n-grams from rare to frequent, so sharing costs speed
+# at most, and their number is fixed.
 COUNTERS = 1 << 16
-# Bits that tell sets apart: each n-gram flips one.
-PARITY_BITS = 256
+# Bits that tell sets apart: each n-gram flips one. Groups carry a short form, folded from the long one.
+PARITY_BITS = 2048
+SHORT_BITS = 256
 
 FACTS_SCHEMA = "doc_id long, n_shingles long, set_id long, parity array<long>, counts array<long>"
 
 
-def ngrams(text: str | None, words: int) -> np.ndarray:
-    """The distinct n-grams of a text's words as sorted 64-bit hashes.
-
-    Words are what ASCII white space separates, with A-Z in lower case. A text of
-    fewer words is one n-gram, and one without words has none.
-    """
+def _hashed(text: str | None, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of a text's words, and of its n-grams in order."""
     parts = (text or "").encode("utf-8", "replace").lower().split()
     if not parts:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     hashed = pd.util.hash_array(np.array(parts, object), categorize=False)
     taken = min(words, len(parts))
     mixed = np.full(len(parts) - taken + 1, taken, np.uint64)
     for i in range(taken):
         mixed = (mixed ^ hashed[i : len(mixed) + i]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
-    mixed.sort()
-    return mixed[np.r_[True, mixed[1:] != mixed[:-1]]]
+    return hashed, mixed
+
+
+def _distinct(ordered: np.ndarray) -> np.ndarray:
+    return ordered[np.r_[True, ordered[1:] != ordered[:-1]]] if len(ordered) else ordered
+
+
+def ngrams(text: str | None, words: int) -> np.ndarray:
+    """The distinct n-grams of a text's words as sorted 64-bit hashes.
+
+    Words are what ASCII white space separates, with A-Z in lower case. A text of
+    fewer words is one n-gram, and one without words has none.
+    """
+    return _distinct(np.sort(_hashed(text, words)[1]))
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -49,47 +60,67 @@ def _facts(words: int):
     """A row per document, and a last row per task with its document counts of n-grams."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(2 * COUNTERS, np.int64)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["content"], strict=True):
-                grams = ngrams(text, words)
+                hashed, grams = _hashed(text, words)
+                grams = _distinct(np.sort(grams))
                 if not len(grams):
                     rows.append((doc_id, 0, None, None, None))
                     continue
                 np.add.at(counts, grams % COUNTERS, 1)
+                np.add.at(counts, COUNTERS + hashed % COUNTERS, 1)
                 odd = np.bincount((grams >> np.uint64(20)) % PARITY_BITS, minlength=PARITY_BITS) & 1
                 parity = np.packbits(odd.astype(np.uint8)).view(np.int64)
                 rows.append((doc_id, len(grams), _set_id(grams), parity, None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "parity", "counts"]).astype(
-                {"doc_id": "Int64", "set_id": object}
-            )
+            # Whole-number columns by name, since pandas would turn ids beside a null into floats.
+            frame = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "parity", "counts"], dtype=object)
+            yield frame.astype({"doc_id": "Int64", "n_shingles": "int64", "set_id": "Int64"})
         yield pd.DataFrame({"doc_id": [None], "n_shingles": [None], "set_id": [None], "parity": [None], "counts": [counts]})
 
     return measure
 
 
 def _prefixes(words: int, percent: int, counts: np.ndarray):
-    """The rarest n-grams of each set, as many as two similar sets cannot both miss."""
+    """The rarest n-grams of each set, as many as two similar sets cannot both miss.
+
+    N-grams whose counter stands out from chance are frequent and come last. The others
+    are ordered by how frequent their words are.
+    """
+    shared, common = counts[:COUNTERS], np.log1p(counts[COUNTERS:])
+    usual = np.median(shared)
+    frequent = np.log2(np.maximum((shared - usual) / (8 * np.sqrt(usual + 1)), 1)).astype(np.int64)
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()  # copies within a task tell nothing new
         for batch in batches:
             out = []
             for text in batch["content"]:
-                grams = ngrams(text, words)
-                if not len(grams) or (key := _set_id(grams)) in seen:
+                hashed, grams = _hashed(text, words)
+                if not len(grams):
+                    continue
+                distinct = _distinct(np.sort(grams))
+                if (key := _set_id(distinct)) in seen:
                     continue
                 seen.add(key)
-                length = len(grams) - (percent * len(grams) + 99) // 100 + 1
-                order = np.lexsort((grams, counts[grams % COUNTERS]))[:length]
-                out.append((grams[order].view(np.int64), np.full(length, key), np.arange(length, dtype=np.int32)))
+                length = len(distinct) - (percent * len(distinct) + 99) // 100 + 1
+                weight = common[hashed % COUNTERS]
+                weight = sum(weight[i : len(grams) + i] for i in range(len(hashed) - len(grams) + 1))
+                order = np.lexsort((grams, weight, frequent[grams % COUNTERS]))
+                chosen = _distinct(grams[order])[:length]
+                out.append((chosen.view(np.int64), np.full(length, key), np.arange(length, dtype=np.int32)))
             if out:
                 yield pd.DataFrame(dict(zip(("gram", "set_id", "place"), map(np.concatenate, zip(*out)), strict=True)))
 
     return rarest
 
 
+def _differ(a: Column, b: Column, bits: int) -> Column:
+    """Parities that differ: at most as many as there are n-grams in only one of two sets."""
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(bits // 64)), F.lit(0))
+
+
 def _may_link(a: Column, b: Column, percent: int) -> Column:
     """Filters that no linked pair fails, for a pair's first shared n-gram.
 
@@ -97,16 +128,28 @@ def _may_link(a: Column, b: Column, percent: int) -> Column:
     is enough to overlap. Suffix: the sets differ in at least as many n-grams as parities.
     """
     both = a["n"] + b["n"]
-    differ = sum((F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(PARITY_BITS // 64)), F.lit(0))
     return (
         (100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"]))
         & ((100 + percent) * F.least(a["n"] - a["place"], b["n"] - b["place"]) >= percent * both)
-        & ((100 + percent) * differ <= (100 - percent) * both)
+        & ((100 + percent) * _differ(a["short"], b["short"], SHORT_BITS) <= (100 - percent) * both)
     )
 
 
-def _pair(a: Column, b: Column) -> list[Column]:
-    return [F.least(a["doc"], b["doc"]).alias("a"), F.greatest(a["doc"], b["doc"]).alias("b")]
+def _pairs(a: Column, b: Column, rows: DataFrame) -> DataFrame:
+    return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the long parities do not rule out; the short ones tell little of long texts."""
+    a, b = (sets.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+    differ = _differ(F.col("parity_a"), F.col("parity_b"), PARITY_BITS)
+    near = (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(a, "a").join(b, "b").where(near).select("a", "b")
+
+
+def _with_main(known: DataFrame) -> DataFrame:
+    """Adds ``main``: each group's likely origin, the member that meets the most others in all its groups."""
+    return known.withColumn("main", F.min(F.struct("member", "label")).over(Window.partitionBy("gram")))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -138,18 +181,18 @@ def near_duplicates(
     least ``percent`` hundredths. component_id is the smallest doc_id that links lead to.
 
     Equal sets are joined first. The others meet in groups that share one of their
-    rarest n-grams. In each group, all are compared with the one whose rare n-grams are
-    most widely shared, the likely origin of the copies. Afterwards only members of
-    different components can add anything, so a group of n copies costs about n
-    comparisons, not n squared, and no link between components is missed.
+    rarest n-grams. Each is compared with the member that meets the most others in such
+    groups, the likely origin of the copies. Afterwards only members of different
+    components can add anything, so a group of n copies costs about n comparisons, not
+    n squared, and no link between components is missed.
 
-    Null and blank texts have no n-grams and stay alone. Rows that repeat a doc_id are
-    one document with several texts. A row without doc_id has no component of its own
+    Null and blank texts have no n-grams and stay alone. Other rows that repeat a doc_id
+    are one document with several texts. A row without doc_id has no component of its own
     unless its text is that of another. Other columns are ignored.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("content"))
     facts = saved(docs.mapInPandas(_facts(words), FACTS_SCHEMA), "near-facts")
-    counts = np.zeros(COUNTERS, np.int64)
+    counts = np.zeros(2 * COUNTERS, np.int64)
     total = facts.where("counts IS NOT NULL").select(F.posexplode("counts").alias("counter", "n"))
     for row in total.groupBy("counter").agg(F.sum("n").alias("n")).collect():
         counts[row["counter"]] = row["n"]
@@ -160,6 +203,12 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")),
         "near-sets",
     )
+    short = F.array(
+        *(
+            reduce(Column.bitwiseXOR, (F.col("parity")[j] for j in range(i, PARITY_BITS // 64, SHORT_BITS // 64)))
+            for i in range(SHORT_BITS // 64)
+        )
+    )
 
     group = Window.partitionBy("gram")
     prefixes = (
@@ -168,41 +217,36 @@ def near_duplicates(
         .mapInPandas(_prefixes(words, percent, counts), "gram long, set_id long, place int")
         .withColumns({"low": F.min("set_id").over(group), "high": F.max("set_id").over(group)})
         .where("low < high")
-        .select("gram", "set_id", "place")
-        .distinct()
+        .withColumn("others", F.count(F.lit(1)).over(group))
+        .groupBy("set_id", "gram", "place")
+        .agg(F.max("others").alias("others"))
+        .withColumn("reach", F.sum("others").over(Window.partitionBy("set_id")))
     )
-    member = F.struct("place", "n", "doc", "parity").alias("member")
-    groups = saved(prefixes.join(sets, "set_id").select("gram", member), "near-groups")
-
-    origin = groups.withColumn("origin", F.min("member").over(group))
-    first = saved(
-        origin.where(F.col("member.doc") != F.col("origin.doc"))
-        .where(_may_link(F.col("member"), F.col("origin"), percent))
-        .select(*_pair(F.col("member"), F.col("origin")))
-        .distinct(),
-        "near-pairs",
-    )
-    links = saved(_verified(docs, first, words, percent), "near-links")
-    joined = connected_components(links)
-
-    # Members outside their group's largest known component meet all that they are not yet joined with.
-    known = groups.withColumn("doc", F.col("member.doc")).join(joined.withColumnRenamed("node", "doc"), "doc", "left")
+    # Members compare by reach first, so the smallest member is the one that meets the most others.
+    member = F.struct((-F.col("reach")).alias("reach"), "place", "n", "doc", "short").alias("member")
+    groups = saved(prefixes.join(sets.withColumn("short", short), "set_id").select("gram", member), "near-groups")
+
+    # Each set is compared with the likely origins of its groups, which are mostly the same one.
+    stars = _with_main(groups.withColumn("label", F.col("member.doc"))).where("label != main.label")
+    stars = stars.where(_may_link(F.col("member"), F.col("main.member"), percent))
+    tried = saved(_plausible(_pairs(F.col("label"), F.col("main.label"), stars), sets, percent), "near-pairs")
+    links = saved(_verified(docs, tried, words, percent), "near-links")
+    joined = connected_components(links).withColumnRenamed("node", "doc")
+    known = groups.withColumn("doc", F.col("member.doc")).join(joined, "doc", "left")
     known = known.select("gram", "member", F.coalesce("label", "doc").alias("label"))
-    main = F.min(F.struct("member", "label")).over(group)["label"]
-    known = saved(known.withColumn("outside", F.col("label") != main), "near-known")
+
+    # What is left: sets outside the component of their group's origin meet all that they are not joined to.
+    known = saved(_with_main(known).select("*", (F.col("label") != F.col("main.label")).alias("outside")).drop("main"), "near-known")
     a, b = known.where("outside").alias("a"), known.alias("b")
     left, right = F.col("a.member"), F.col("b.member")
     rest = (
         a.join(b, F.col("a.gram") == F.col("b.gram"))
         .where((F.col("a.label") != F.col("b.label")) & (~F.col("b.outside") | (left["doc"] < right["doc"])))
         .where(_may_link(left, right, percent))
-        .select(*_pair(left, right))
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
     )
-    rest = saved(rest, "near-pairs")
-    more = _verified(docs, rest, words, percent)
-    components = connected_components(links.union(more))
+    rest = _pairs(left["doc"], right["doc"], rest).join(tried, ["a", "b"], "left_anti")
+    rest = saved(_plausible(rest, sets, percent), "near-pairs")
+    components = connected_components(links.union(_verified(docs, rest, words, percent)))
 
     of_set = sets.join(components, F.col("doc") == F.col("node"), "left").select(
         "set_id", F.coalesce("label", "doc").alias("component_id")
