@@ -115,3 +115,64 @@ def test_licence_places_and_labels(documents):
     assert out[24]["labels"] == "bsd,cc-by,cc-by-nc-sa"
     assert (out[1]["labels"], out[1]["score"]) == ("", 0.0)
     assert licenses.scan(documents([])).count() == 0
+
+
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom
+the Software is furnished to do so"""
+BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+ * Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+ * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution."""
+NOTICES = [
+    ("0bsd", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\""),
+    ("agpl-3.0", "// SPDX-License-Identifier: AGPL-3.0-or-later"),
+    ("agpl-3.0", "it under the terms of the GNU Affero General Public License as published by\n# the Free Software Foundation, either version 3 of the License"),
+    ("apache-1.1", "SPDX-License-Identifier: Apache-1.1"),
+    ("apache-2.0", "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license"),
+    ("artistic", "the Copyright Holder maintains some semblance of artistic control over the development of the package"),
+    ("artistic-2.0", "This license establishes the terms under which a given free software Package may be copied, modified, distributed, and/or redistributed."),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
+    ("bsd-2-clause", BSD_TERMS + "\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"),
+    ("bsd-3-clause", BSD_TERMS + "\n * Neither the name of the copyright holder nor the names of its contributors may be used"),
+    ("bsd-4-clause", BSD_TERMS + "\n3. All advertising materials mentioning features or use of this software must display"),
+    ("bsl-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("bsl-1.0", "SPDX-License-Identifier: BSL-1.0"),
+    ("cc-attribution", "You must give appropriate credit, provide a link to the license, and indicate if changes were made."),
+    ("cc-by-4.0", "see https://creativecommons.org/licenses/by/4.0/"),
+    ("cc-by-sa-4.0", "see https://creativecommons.org/licenses/by-sa/4.0/"),
+    ("cc0-1.0", "The person who associated a work with this deed has dedicated the work to the public domain"),
+    ("cddl-1.0", "subject to the terms of the Common Development and Distribution License"),
+    ("epl-2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    ("epl-2.0", "SPDX-License-Identifier: EPL-2.0"),
+    ("eupl-1.2", "Licensed under the EUPL v1.2"),
+    ("gfdl", 'The purpose of this License is to make a manual, textbook, or other functional and useful document "free"'),
+    ("gpl,gpl-2.0", "it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License"),
+    ("gpl-3.0", "This program is free software under the GPLv3."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("isc", "SPDX-License-Identifier: ISC"),
+    ("lgpl-2.1", "SPDX-License-Identifier: LGPL-2.1-only"),
+    ("lgpl-2.1", "You may use it under LGPLv2.1."),
+    ("gpl,lgpl-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License"),
+    ("mit", "SPDX-License-Identifier: MIT"),
+    ("mit", MIT_GRANT + ", subject to the following conditions:"),
+    ("mit-0", MIT_GRANT + '.\n\nTHE SOFTWARE IS PROVIDED "AS IS"'),
+    ("apache-2.0,mit", "SPDX-License-Identifier: Apache-2.0 OR MIT"),
+    ("mpl-1.1", "are subject to the Mozilla Public License Version 1.1"),
+    ("mpl-2.0", "If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("mpl-2.0", "SPDX-License-Identifier: MPL-2.0"),
+    ("ms-pl", "This license governs use of the accompanying software. If you use the software, you accept this license."),
+    ("ofl-1.1", "The goals of the Open Font License (OFL) are to stimulate worldwide development of collaborative font projects"),
+    ("python-2.0", "PSF hereby grants Licensee a nonexclusive, royalty-free, world-wide license to reproduce"),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("zlib", "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software."),
+    ("", "Er kam mit dem Hund or mit der Katze, and mit 2 Kindern. The general idea of a font is redistribution."),
+]
+
+
+def test_each_licence_is_known_by_identifier_short_name_or_wording(documents):
+    out = {r["doc_id"]: r for r in licenses.scan(documents([(i, text) for i, (_, text) in enumerate(NOTICES)])).collect()}
+    assert [(out[i]["labels"], text) for i, (_, text) in enumerate(NOTICES)] == NOTICES
+    assert all((out[i]["score"] > 0) == (label != "") for i, (label, _) in enumerate(NOTICES))
