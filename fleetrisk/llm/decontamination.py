@@ -9,7 +9,9 @@ from fleetrisk.llm.common import saved
 from fleetrisk.session import broadcast_if_small
 
 SHINGLE = 5
-# Fingerprints of passages as similar as asked for differ in about 5 of 64 bits, and in more than 11 hardly ever.
+# Fingerprints of passages as similar as asked for mostly differ in about 5 of 64 bits. Quotes that lack
+# an item's first or last words can differ in more, so an item is also compared without fingerprints
+# with the windows that it placed.
 RADIUS = 11
 BITS = 64
 
@@ -70,9 +72,9 @@ def find_leaks(
 
     ``benchmark`` has item_id and text. Windows of an item's size are laid over a document
     wherever it has five words in a row of that item at the same place, which every
-    window that is similar enough has. SimHash fingerprints of the windows and of the
-    items are matched by blocks, which finds all that differ in at most 11 of 64 bits.
-    The pairs found are then compared by their runs of five words, each weighted by how
+    quote has whose words are in the item's order. Each window is paired with the items
+    that placed it. SimHash fingerprints of the windows and of the items, matched by
+    blocks, add the pairs that differ in at most 11 of 64 bits. All pairs are then compared by their runs of five words, each weighted by how
     often it occurs: the generalised Jaccard similarity must reach ``similarity``.
     first_word is the best window's start, in words from 0.
 
@@ -85,18 +87,21 @@ def find_leaks(
         benchmark.select("item_id", F.array_join(_words("text"), " ").alias("passage")).where("passage != ''"),
         "leak-items",
     )
-    item_words = items.select(F.split("passage", " ").alias("words"))
+    wanted = items.select("passage").distinct()
+    item_words = wanted.select(F.xxhash64("passage").alias("target"), F.split("passage", " ").alias("words"))
     seeds = (
-        item_words.select(F.size("words").alias("length"), F.posexplode_outer(_shingles("words")).alias("offset", "shingle"))
-        .distinct()
+        item_words.select("target", F.size("words").alias("length"), F.posexplode_outer(_shingles("words")).alias("offset", "shingle"))
+        .groupBy("length", "offset", "shingle")
+        .agg(F.collect_set("target").alias("targets"))
     )
     runs = texts.select("doc_id", F.posexplode_outer(_shingles("words")).alias("at", "shingle"))
     spots = saved(
         runs.join(broadcast_if_small(seeds), "shingle")
-        .select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "length")
-        .distinct()
+        .select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "length", "targets")
+        .groupBy("doc_id", "start", "length")
+        .agg(F.array_distinct(F.flatten(F.collect_set("targets"))).alias("targets"))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "length")).alias("spots")),
+        .agg(F.collect_list(F.struct("start", "length", "targets")).alias("spots")),
         "leak-spots",
     )
 
@@ -104,7 +109,7 @@ def find_leaks(
         start = F.greatest(spot["start"], F.lit(0))
         end = F.least(spot["start"] + spot["length"], F.size("words"))
         words = F.slice("words", start + 1, F.greatest(end - start, F.lit(0)))
-        return F.struct(start.alias("first_word"), F.array_join(words, " ").alias("passage"))
+        return F.struct(start.alias("first_word"), F.array_join(words, " ").alias("passage"), spot["targets"].alias("targets"))
 
     windows = saved(
         texts.join(broadcast_if_small(spots), "doc_id")
@@ -113,19 +118,21 @@ def find_leaks(
         "leak-windows",
     )
 
-    found, wanted = windows.select("passage").distinct(), items.select("passage").distinct()
+    found = windows.select("passage").distinct()
     blocks = [
         _simhash(side).select("passage", "simhash", F.posexplode_outer(_blocks("simhash")).alias("block", "bits"))
         for side in (found, wanted)
     ]
     near = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))) <= RADIUS
-    pairs = (
+    alike_prints = (
         blocks[0].alias("a")
         .join(blocks[1].alias("b"), ["block", "bits"])
         .where(near)
         .select(F.col("a.passage").alias("passage"), F.col("b.passage").alias("item"))
-        .distinct()
     )
+    placed = windows.select("passage", F.explode_outer("targets").alias("target")).distinct()
+    targets = wanted.select(F.xxhash64("passage").alias("target"), F.col("passage").alias("item"))
+    pairs = placed.join(broadcast_if_small(targets), "target").select("passage", "item").union(alike_prints).distinct()
     of_item = _weights(wanted).select(F.col("passage").alias("item"), "shingle", F.col("weight").alias("item_weight"))
     alike = (
         pairs.join(_weights(found), "passage")

@@ -84,6 +84,16 @@ def test_leaks_are_those_of_a_brute_force_search(spark, documents):
     assert decontamination.find_leaks(documents([]), benchmark).count() == 0
 
 
+def test_quotes_that_lack_an_items_first_or_last_words_are_found(spark, documents):
+    items = [(i, prose(2000 + i, 40)) for i in range(60)]
+    # 32 of 36 runs are left, and the window has 4 others: a similarity of exactly 0.8.
+    cut = {i: item.split()[4:] for i, item in items} | {100 + i: item.split()[:-4] for i, item in items}
+    rows = [(i, " ".join([prose(3000 + i, 30), *words, prose(4000 + i, 30)])) for i, words in cut.items()]
+    out = decontamination.find_leaks(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in out} == {(i, i % 100) for i in cut}
+    assert {r["similarity"] for r in out} == {0.8}
+
+
 def test_licence_places_and_labels(documents):
     notice = "Licensed under the Apache License, Version 2.0."
     rows = odd_rows() + [
