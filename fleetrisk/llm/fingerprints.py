@@ -89,7 +89,7 @@ def with_successors(docs: DataFrame, key: str, text: str, block_bytes: int = BLO
     So a window over one block finds every successor, the last document's being the first
     of all, and texts are shuffled once. Rows without a key come first.
     """
-    at = F.coalesce(F.col(key).cast("double"), F.lit(-(2.0**53)))
+    at = F.coalesce(F.col(key).cast("double"), F.lit(-(2.0**52)))
     rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), at.alias("at"))
     size, least = rows.agg(F.sum(F.octet_length("text")), F.min("at")).first()
     blocks = (size or 0) // block_bytes + 1
@@ -99,8 +99,8 @@ def with_successors(docs: DataFrame, key: str, text: str, block_bytes: int = BLO
     buckets = Bucketizer(
         splitsArray=[[-math.inf, *splits, math.inf]] * 2, inputCols=["at", "before"], outputCols=["block", "other"]
     )
-    placed = buckets.transform(rows.withColumn("before", F.col("at") - 0.5))
-    # A document begins a block if a key just below its own falls into another.
+    placed = buckets.transform(rows.withColumn("before", F.col("at") - 1))
+    # A document begins a block if the key below its own falls into another.
     block = F.col("block").cast("int")
     previous = F.when(block == 1, len(splits)).otherwise(block - 1)
     places = F.when(F.col("block") == F.col("other"), F.array(block)).otherwise(F.array(block, previous))

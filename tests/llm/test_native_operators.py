@@ -37,14 +37,15 @@ def test_fingerprints_estimate_the_generalised_jaccard_similarity(documents):
 
 
 def test_blocks_find_each_successor_and_wrap_around(documents):
-    rows = [(i * i, prose(i, 3)) for i in range(50)]
+    rows = [(None, "no key")] + [(i * i, prose(i, 3)) for i in range(50)]
     placed = fingerprints.with_successors(documents(rows), "doc_id", "text", block_bytes=100).collect()
     blocks: dict[int, list] = {}
     for r in placed:
-        blocks.setdefault(r["block"], []).append((r["guest"], r["doc_id"]))
+        blocks.setdefault(r["block"], []).append((r["guest"], -1 if r["doc_id"] is None else r["doc_id"]))
     assert len(blocks) > 3
     following = {a: b for held in blocks.values() for (_, a), (_, b) in zip(sorted(held), sorted(held)[1:], strict=False)}
-    assert following == {i * i: ((i + 1) % 50) ** 2 for i in range(50)}
+    keys = [-1] + [i * i for i in range(50)]
+    assert following == dict(zip(keys, keys[1:] + keys[:1], strict=True))
 
 
 def runs(words: list[str]) -> Counter:
