@@ -19,6 +19,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` saved with a number for each row, which tells repeated rows and rows without a key apart."""
+    return saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from corpus_rows import odd_rows, prose
 
-from fleetrisk.llm import packing, sharding
+from fleetrisk.llm import jobs, packing, sharding
 from pyspark.sql import functions as F
 
 
@@ -79,3 +79,18 @@ def test_packing_defines_nulls_and_empty_tables(documents):
     assert {r["doc_id"] for r in out if r["sequence"] is None} == {1, 2}
     assert sum(r["length"] for r in out) == sum(len(t or "") for _, t in odd_rows())
     assert packing.pack(docs.limit(0), capacity=100).count() == 0
+
+
+def test_near_copies_from_different_sources_never_share_a_sequence(spark, documents, tmp_path):
+    # Each text has four versions that differ in their last word, one of them without an id.
+    rows = [(None if v == 3 else 10 * i + v, f"{prose(i, 60)} version{v}") for i in range(12) for v in range(4)]
+    table = documents(rows).withColumn("source", F.md5("text"))
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    sequences = defaultdict(list)
+    length_of = {len(text): i // 4 for i, (_, text) in enumerate(rows)}
+    assert len(length_of) == 12
+    for r in jobs.pack_sequences(spark, str(tmp_path)).collect():
+        sequences[r["sequence"]].append(length_of[r["length"]])
+    assert sum(map(len, sequences.values())) == len(rows)
+    assert all(len(set(held)) == len(held) for held in sequences.values())
+    assert len(sequences) == 4
