@@ -108,8 +108,6 @@ def _mixtures(model: Languages, texts: list[str]) -> tuple[np.ndarray, np.ndarra
         shares, fitted = maximise(rank < size)
         value = fitted - size * (np.log(segments) / 2 + 3)
         better = value > best
-        if not better.any():
-            break
         chosen, best = np.where(better[:, None], shares, chosen), np.maximum(value, best)
     return chosen.argmax(axis=1), chosen.max(axis=1)
 

@@ -153,3 +153,15 @@ def test_archives_give_back_every_page(spark, tmp_path):
     archive = next(tmp_path.glob("*.warc.gz")).read_bytes()
     assert gzip.decompress(archive).startswith(b"WARC/1.1\r\n")
     assert warc.read_records(warc.write_archives(table.limit(0), str(tmp_path)), str(tmp_path)).select(F.count("*")).first()[0] == 0
+
+
+def test_a_mixture_does_not_depend_on_the_other_texts():
+    # The second language alone is not worth its penalty, but together with the third it is.
+    table = np.zeros((language.BUCKETS, 3), np.float32)
+    for letter, fit in {"x": (0, -0.3, -30), "y": (0, 0.5, -30), "z": (0, 0, 20)}.items():
+        bucket = next(language._trigrams(np.frombuffer(letter.encode() * 3, np.uint8)))[0]
+        table[bucket] = np.array(fit) / language.SEGMENT
+    model = language.Languages(["a", "b", "c"], table)
+    text, other = ("".join(c * n * language.SEGMENT for c, n in parts) for parts in ([("x", 20), ("y", 35), ("z", 3)], [("x", 9), ("z", 9)]))
+    alone, beside = (language._mixtures(model, texts) for texts in ([text], [text, other]))
+    assert (alone[0][0], alone[1][0]) == pytest.approx((beside[0][0], beside[1][0]))
