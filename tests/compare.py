@@ -1,12 +1,28 @@
-"""Order-insensitive comparison of query results with float tolerance."""
+"""Order-insensitive comparison of query results with float tolerance, and DuckDB over the test tables."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
+import os
 from collections import defaultdict
 
+import duckdb
+
+PROJECT_TABLES = (
+    "wired_inventory",
+    "wireless_inventory",
+    "ap_inventory",
+    "controller_inventory",
+    "site_addresses",
+    "site_locations",
+    "closed_sites",
+    "model_catalog",
+    "exception_register",
+    "exception_requests",
+)
+
 
 def _norm(v):
     if isinstance(v, decimal.Decimal):
@@ -80,3 +96,14 @@ def assert_same_rows(got, want, rel: float = 1e-9, abs_: float = 1e-6, ordered:
         rw = sorted(rw, key=float_key)
         for a, b in zip(rg, rw):
             assert _rows_close(a, b, rel, abs_), f"row differs:\n{a}\n{b}"
+
+
+def duck_over(table_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with each project table registered as a view."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in PROJECT_TABLES:
+        path = os.path.join(table_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -1,27 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-PROJECT_TABLES = (
-    "wired_inventory",
-    "wireless_inventory",
-    "ap_inventory",
-    "controller_inventory",
-    "site_addresses",
-    "site_locations",
-    "closed_sites",
-    "model_catalog",
-    "exception_register",
-    "exception_requests",
-)
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 (and odd), from TEST_DATA_DIR."""
@@ -59,14 +45,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_over(table_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each project table registered as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in PROJECT_TABLES:
-        path = os.path.join(table_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -10,8 +10,7 @@ import importlib
 
 import pytest
 
-from compare import assert_same_rows, rows_of_duck, rows_of_spark
-from conftest import duck_over
+from compare import assert_same_rows, duck_over, rows_of_duck, rows_of_spark
 
 MODULES = [
     "fleetrisk.plans.steps",
