@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from corpus_rows import odd_rows
 
-from fleetrisk.llm import phrases
+from fleetrisk.llm import divergence, phrases
 
 
 def few_words(seed: int, words: int) -> str:
@@ -64,3 +64,42 @@ def test_prefixes_are_grouped_within_the_budget():
     first, spread = phrases.partition_prefixes(loads, 10)
     assert first.tolist() == [0, 0, 1, 2, 5, 6]
     assert spread.tolist() == [1, 1, 1, 3, 1, 1]
+
+
+def expected_divergence(rows: list[tuple[str | None, str | None, str | None]], top: int) -> list[tuple]:
+    """Every source's shares of every term, compared one by one."""
+    counts: dict[str, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
+    held: dict[str, Counter] = defaultdict(Counter)
+    for text, lang, source in rows:
+        words = re.findall("[^\x00-\x40\x5b-\x60\x7b-\x7f]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+        counts[lang or ""][source or ""].update(words)
+        held[lang or ""].update(set(words))
+    out = []
+    for lang, sources in counts.items():
+        terms = [t for t, n in held[lang].items() if n >= 3]
+        every = sum(sources.values(), Counter())
+
+        def shares(n: Counter, terms: list[str] = terms) -> dict[str, int]:
+            total = sum(n[t] for t in terms) + len(terms)
+            return {t: 1 + 1_000_000_000 * (n[t] + 1) // total for t in terms}
+
+        usual, own = shares(every), {s: shares(n) for s, n in sources.items()}
+        for s, p in own.items():
+            pairs = [(-sum((p[t] - q[t]) ** 2 // q[t] for t in terms), o.encode()) for o, q in own.items() if o != s]
+            telling = [(-((p[t] - usual[t]) ** 2 // usual[t]), t.encode()) for t in terms if sources[s][t] and p[t] > usual[t]]
+            for part, found in (("pair", sorted(pairs)), ("term", sorted(telling)[:top])):
+                out += [(lang, s, part, item.decode(), -value, rank) for rank, (value, item) in enumerate(found, 1)]
+    return sorted(out)
+
+
+def test_divergence_equals_shares_compared_one_by_one(documents):
+    rows = odd_rows() + [(100 + i, few_words(i, 5 * i) + f" only{'abcdefg'[i % 7]} " * (i % 9)) for i in range(60)]
+    langs = {i: ("en", "fr", None)[i % 3] for i, _ in rows} | {900: "de", 901: "de"}
+    sources = {i: ("s1", "s2", "É", None)[i % 4] for i, _ in rows} | {900: "s1", 901: "s2"}
+    rows += [(900, "too few"), (901, None)]
+    got = divergence.audit_sources(documents(rows, lang=langs, source=sources), top_terms=5)
+    want = expected_divergence([(t, langs[i], sources[i]) for i, t in rows], 5)
+    assert ("de", "s1", "pair", "s2", 0, 1) in want
+    assert sorted(map(tuple, got.collect())) == want
+    assert dict(got.dtypes)["value"] == "bigint"
+    assert divergence.audit_sources(documents([])).count() == 0
