@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.llm import decontamination, fingerprints, language, licenses, near_duplicates, packing, quality, sharding, tokens, warc
+from fleetrisk.llm import (
+    decontamination,
+    divergence,
+    embeddings,
+    fingerprints,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    phrases,
+    quality,
+    sharding,
+    tokens,
+    warc,
+)
 from fleetrisk.llm.common import numbered, read, saved
 from fleetrisk.session import job_dir
 
@@ -90,3 +104,18 @@ def fingerprint_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
     """Documents that repeat benchmark items."""
     return decontamination.find_leaks(read(spark, table_dir, "documents"), read(spark, table_dir, "benchmark"))
+
+
+def mine_phrases(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words of each language."""
+    return phrases.collocations(read(spark, table_dir, "documents"), least=10, absorbed_percent=50, top=2000)
+
+
+def audit_source_divergence(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far the wording of each source lies from the others, and its 200 most telling terms."""
+    return divergence.audit_sources(read(spark, table_dir, "documents"), least_docs=3, top_terms=200)
+
+
+def link_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of embeddings whose cosine is 0.95 or more."""
+    return embeddings.near_embeddings(read(spark, table_dir, "embeddings"), cosine=0.95)
