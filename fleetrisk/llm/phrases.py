@@ -17,9 +17,9 @@ from fleetrisk.llm.words import byte_classes, cut
 # White space inside a piece, and what ends one: punctuation and line breaks.
 CLASSES = byte_classes(b" \t", b".,;:!?\n\x0b\x0c\r")
 # Suffixes that are sorted together before they are shuffled.
-SLICE = 1 << 20
+SLICE = 1 << 18
 # Suffixes in one subtree, which its task holds in memory.
-TREE_SUFFIXES = 1 << 20
+TREE_SUFFIXES = 1 << 19
 # Word prefixes are grouped by the first bits of their ids, whose loads the driver sees.
 SLOT_BITS = 16
 NO_WORD = 0

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text that is cut into words together; a longer text is cut alone.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 GAP, END = b" ", b"\n"
 
 
