@@ -1,25 +1,22 @@
 """Refresh budget allocation: rank candidates, walk them greedily, summarize.
 
 The greedy walk takes every candidate that still fits and skips (without stopping)
-those that do not. It is computed in rounds over the range-pinned candidates:
+those that do not. Two candidates of equal cost are taken in order of priority: if the
+later one fits, the earlier one did too. So of each cost only as many candidates can
+be taken as the budget pays for, and the others need not be looked at. What is left
+depends on the budget and the costs, not on the size of the fleet, and is walked in
+order by one task. The number of Spark jobs is the same for any fleet.
 
-1. drop candidates after the last decision point that cost more than what is left
-   (they would be skipped now, and the remainder only shrinks);
-2. of the rest, take the longest prefix whose sum fits: per-partition sums (one
-   row per partition) locate the partition where the running sum crosses the
-   remainder, and only that partition is scanned in order to find the crossing row;
-3. subtract, and continue after the crossing row (which is skipped).
-
-Each round removes at least one distinct cost value from play, so the number of
-rounds is bounded by the number of distinct costs, and is small in practice.
 Money is compared as exact decimals.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -27,8 +24,10 @@ from pyspark.sql.types import DecimalType
 from fleetrisk.config import DEFAULT_BUDGET
 from fleetrisk.functions.numeric import round_half_even
 from fleetrisk.operators.ordering import range_pinned, row_offsets, running_totals
+from fleetrisk.session import broadcast_if_small, cut_lineage
 
 MONEY = DecimalType(38, 6)
+MILLIONTHS = 1_000_000
 CANDIDATE_TIERS = ("Critical", "High")
 
 
@@ -73,65 +72,51 @@ def rank_refresh_candidates(view: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Round:
-    after_rank: int
-    before_rank: int | None
-    limit: Decimal
-
-
-def _take_condition(rounds: list[_Round]) -> Column:
-    rank, cost = F.col("priority_rank"), F.col("_cost")
-    cond = F.lit(False)
-    for r in rounds:
-        c = (rank > r.after_rank) & (cost <= F.lit(r.limit).cast(MONEY))
-        if r.before_rank is not None:
-            c = c & (rank < r.before_rank)
-        cond = cond | c
-    return cond
-
-
-def greedy_rounds(cands: DataFrame, budget: Decimal) -> list[_Round]:
-    """Decision rounds of the greedy walk over pinned candidates (see module docstring).
-
-    The largest cost still in play falls each round, so the rounds end by themselves.
-    """
-    remaining, after, rounds = budget, 0, []
-    while True:
-        elig = cands.filter((F.col("priority_rank") > after) & (F.col("_cost") <= F.lit(remaining).cast(MONEY)))
-        per_part = elig.groupBy("_part").agg(F.sum("_cost").alias("s"), F.count(F.lit(1)).alias("n"))
-        sums = sorted((r["_part"], r["s"], r["n"]) for r in per_part.collect())
-        if not sums:
-            break
-        acc, crossing = Decimal(0), None
-        for part, s, _ in sums:
-            if acc + s > remaining:
-                crossing = part
+def affordable(cands: DataFrame, budget: Decimal) -> DataFrame:
+    """Of each cost, the candidates of highest priority that the budget pays for if it buys nothing else."""
+    left = cands.select("_part", "priority_rank", "_cost")
+    # First within each range partition, so that a very common cost reaches no task as a whole.
+    for group in (["_part", "_cost"], ["_cost"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("priority_rank"))
+        left = left.withColumn("_place", place).filter(F.col("_place") * F.col("_cost") <= F.lit(budget).cast(MONEY))
+    return left.select("priority_rank", (F.col("_cost") * MILLIONTHS).cast("long").alias("cost"))
+
+
+def walk(batches: Iterable[tuple[np.ndarray, np.ndarray]], budget: int) -> Iterator[np.ndarray]:
+    """The ranks taken from (ranks, costs) in order of rank, with whole amounts of money."""
+    for ranks, costs in batches:
+        at = 0
+        while len(fits := np.flatnonzero(costs[at:] <= budget) + at):
+            # All up to the first one that no longer fits, which is skipped.
+            sums = costs[fits].cumsum()
+            taken = np.searchsorted(sums, budget, side="right")
+            yield ranks[fits[:taken]]
+            budget -= int(sums[taken - 1])
+            if taken == len(fits):
                 break
-            acc += s
-        if crossing is None:
-            rounds.append(_Round(after, None, remaining))
-            break
-        w = Window.orderBy("priority_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        inside = elig.filter(F.col("_part") == crossing).withColumn("_run", F.sum("_cost").over(w))
-        over = inside.filter(F.lit(acc).cast(MONEY) + F.col("_run") > F.lit(remaining).cast(MONEY))
-        first = over.orderBy("priority_rank").select("priority_rank", (F.col("_run") - F.col("_cost")).alias("_before")).first()
-        stop, taken_in_part = first["priority_rank"], first["_before"]
-        rounds.append(_Round(after, stop, remaining))
-        remaining = remaining - (acc + taken_in_part)
-        after = stop
-    return rounds
+            at = fits[taken] + 1
+
+
+def greedy_ranks(cands: DataFrame, budget: Decimal) -> DataFrame:
+    """(priority_rank) of the candidates that the greedy walk takes."""
+    whole = int(budget * MILLIONTHS)
+
+    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = ((b["priority_rank"].to_numpy(), b["cost"].to_numpy()) for b in batches)
+        return (pd.DataFrame({"priority_rank": ranks}) for ranks in walk(pairs, whole))
+
+    ordered = affordable(cands, budget).repartition(1).sortWithinPartitions("priority_rank")
+    return cut_lineage(ordered.mapInPandas(take, "priority_rank long"))
 
 
 def refresh_budget_plan(view: DataFrame, budget: float = DEFAULT_BUDGET) -> DataFrame:
     """Devices chosen by the greedy walk, with selection rank and running cost and exposure."""
     cands = pinned_candidates(view)
-    rounds = greedy_rounds(cands, Decimal(str(budget)))
-    taken = cands.filter(_take_condition(rounds))
-    if not rounds:
+    ranks = greedy_ranks(cands, Decimal(str(budget)))
+    if ranks.isEmpty():
         # Nothing fits: take the single cheapest candidate anyway (ties by priority).
-        cheapest = cands.orderBy("_cost", "priority_rank").limit(1).select("priority_rank")
-        taken = cands.join(cheapest, on="priority_rank", how="left_semi")
+        ranks = cands.orderBy("_cost", "priority_rank").limit(1).select("priority_rank")
+    taken = cands.join(broadcast_if_small(ranks), on="priority_rank", how="left_semi")
     measures = {
         "cumulative_cost": F.col("_cost"),
         "cumulative_exposure": F.col("risk_cost_exposure").cast(MONEY),

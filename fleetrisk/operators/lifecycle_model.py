@@ -3,17 +3,20 @@
 Gradient-boosted trees (MLlib) learn ``is_past_eol`` from eight encoded features of
 labeled devices; unlabeled devices are scored with the same codes and medians.
 Everything is a DataFrame job: training reads a cached, encoded training split,
-and permutation importance scores all feature/repeat variants in one pass.
+and permutation importance scores all feature/repeat variants in one pass. A fitted
+model is saved with its codes, medians and holdout rows, and can be loaded again.
 """
 
 from __future__ import annotations
 
+import math
+import random
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -22,10 +25,13 @@ from fleetrisk.operators import features as feat
 from fleetrisk.operators.ordering import global_row_number
 from fleetrisk.operators.views import labeled as labeled_rows
 from fleetrisk.operators.views import unlabeled as unlabeled_rows
+from fleetrisk.session import broadcast_if_small
 
 MIN_LABELED = 50
 GBT_PARAMS = dict(maxIter=150, stepSize=0.1, maxDepth=4, subsamplingRate=0.8, seed=42)
 REPEATS = 10
+PREDICTED = ["predicted_eol_probability", "predicted_lifecycle_tier"]
+HOLDOUT_COLUMNS = ["device_id", "hostname", "is_past_eos", "label", "split"]
 LIKELY_EOL = "Likely Past EoL"
 LIKELY_EOS = "Likely Past EoS Only"
 LIKELY_ACTIVE = "Likely Active"
@@ -53,12 +59,26 @@ class LifecycleModel:
         )
 
     def save(self, path: str) -> None:
-        """Save the trees, codes, medians and metrics under ``path`` (a new folder)."""
+        """Save the trees, codes, medians, holdout rows and metrics under ``path`` (a new folder)."""
         self.model.write().save(f"{path}/trees")
         self.encoding.codes.write.parquet(f"{path}/codes")
         self.encoding.medians.write.parquet(f"{path}/medians")
+        self.test.write.parquet(f"{path}/holdout")
         self.metrics(self.encoding.codes.sparkSession).write.parquet(f"{path}/metrics")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LifecycleModel:
+        """The model that ``save`` wrote to ``path``."""
+        metrics = spark.read.parquet(f"{path}/metrics").first()
+        return cls(
+            model=GBTClassificationModel.load(f"{path}/trees"),
+            encoding=feat.FeatureEncoding(
+                codes=spark.read.parquet(f"{path}/codes"), medians=spark.read.parquet(f"{path}/medians")
+            ),
+            test=spark.read.parquet(f"{path}/holdout"),
+            **metrics.asDict(),
+        )
+
 
 def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(feat.FEATURE_COLUMNS), outputCol="features", handleInvalid="keep")
@@ -76,7 +96,7 @@ def train_lifecycle_model(view: DataFrame) -> LifecycleModel:
         raise TooFewLabeledRows(f"{n} labeled devices; at least {MIN_LABELED} are needed")
     enc = feat.fit_encoding(labeled)
     enc = feat.FeatureEncoding(codes=enc.codes.cache(), medians=enc.medians.cache())
-    encoded = feat.encode(feat.with_split(labeled).withColumn("label", feat.label()), enc, ["device_id", "hostname", "label", "split"])
+    encoded = feat.encode(feat.with_split(labeled).withColumn("label", feat.label()), enc, HOLDOUT_COLUMNS)
     rows = _assembler().transform(encoded).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
@@ -108,45 +128,68 @@ def predict_lifecycle(view: DataFrame, fitted: LifecycleModel, keep: list[str] |
     carried = unlabeled_rows(view).select("*", *[F.col(c).alias(f"_keep_{c}") for c in keep])
     rows = feat.encode(carried, fitted.encoding, [f"_keep_{c}" for c in keep])
     scored = fitted.model.transform(_assembler().transform(rows))
-    prob = round_half_even(p_eol(scored), 4)
-    return scored.select(
-        *[F.col(f"_keep_{c}").alias(c) for c in keep], prob.alias("predicted_eol_probability")
-    ).withColumn("predicted_lifecycle_tier", likely_tier(F.col("predicted_eol_probability")))
+    return _with_tier(scored).select(*[F.col(f"_keep_{c}").alias(c) for c in keep], *PREDICTED)
+
+
+def _with_tier(scored: DataFrame) -> DataFrame:
+    rounded = scored.withColumn("predicted_eol_probability", round_half_even(p_eol(scored), 4))
+    return rounded.withColumn("predicted_lifecycle_tier", likely_tier(F.col("predicted_eol_probability")))
+
+
+def prediction_check(fitted: LifecycleModel) -> DataFrame:
+    """What each predicted tier really holds among the labeled devices kept out of training.
+
+    One row per tier, also for a tier that no device was given.
+    """
+    tiers = fitted.test.sparkSession.createDataFrame(
+        [(t,) for t in (LIKELY_EOL, LIKELY_EOS, LIKELY_ACTIVE)], "predicted_lifecycle_tier string"
+    )
+    past_eol, past_eos = F.col("label") == 1, F.coalesce(F.col("is_past_eos"), F.lit(False))
+    counts = {"devices": F.lit(True), "past_eol_count": past_eol, "past_eos_only_count": past_eos & ~past_eol,
+              "active_count": ~past_eos & ~past_eol}
+    found = _with_tier(fitted.model.transform(fitted.test)).groupBy("predicted_lifecycle_tier").agg(
+        F.avg("predicted_eol_probability").alias("mean_probability"), *[F.count_if(c).alias(name) for name, c in counts.items()]
+    )
+    return tiers.join(found, "predicted_lifecycle_tier", "left").fillna(0, list(counts)).select(
+        "predicted_lifecycle_tier", "devices", "mean_probability", "past_eol_count", "past_eos_only_count", "active_count"
+    )
+
+
+def shuffle_steps(n: int, variants: int, seed: int) -> list[tuple[int, int]]:
+    """For each variant (a, b) such that i -> (a i + b) mod n maps 0..n-1 one to one onto itself."""
+    draw, steps = random.Random(seed), []
+    while len(steps) < variants:
+        a = draw.randrange(1, min(n, 1 << 31) + 1)
+        if math.gcd(a, n) == 1:
+            steps.append((a, draw.randrange(n)))
+    return steps
 
 
 def permutation_importance(fitted: LifecycleModel, repeats: int = REPEATS, seed: int = 42) -> DataFrame:
     """Mean and population std of the accuracy drop when each feature is permuted.
 
-    For every (feature, repeat) the holdout rows are numbered twice: in a fixed
-    order and in a seeded random order. Row i then takes the feature value of the
-    row ranked i in the random order: a true permutation, built with range
-    partitioning (never one task) and scored for all variants in one transform.
+    The holdout rows are numbered once, in the order of a hash. For every (feature,
+    repeat) row i takes the feature's value from row (a i + b) mod n, where a has no
+    divisor in common with n: a true permutation that needs no sort. All variants are
+    scored in one transform.
     """
     test = fitted.test.select("label", *feat.FEATURE_COLUMNS)
     test = test.withColumn("_row", F.xxhash64(*[F.col(c) for c in test.columns]))
     base = global_row_number(test, [F.col("_row"), *[F.col(c) for c in feat.FEATURE_COLUMNS]], "_i")
+    base = base.withColumn("_i", F.col("_i") - 1)
     n = fitted.n_test
-    variants = F.array(
-        *[
-            F.struct(F.lit(f).alias("f"), F.lit(name).alias("feature"), F.lit(r).alias("r"))
-            for f, name in enumerate(feat.FEATURE_COLUMNS)
-            for r in range(repeats)
-        ]
-    )
+    steps = iter(shuffle_steps(n, repeats * len(feat.FEATURE_COLUMNS), seed))
+    variants = [
+        F.struct(F.lit(f).alias("f"), F.lit(name).alias("feature"), F.lit(r).alias("r"),
+                 F.pmod(F.col("_i") * F.lit(a) + F.lit(b), F.lit(n)).alias("_donor"))
+        for f, name in enumerate(feat.FEATURE_COLUMNS)
+        for r, (a, b) in zip(range(repeats), steps)
+    ]
     names = dict(zip(feat.FEATURE_COLUMNS, feat.FEATURE_NAMES))
-    exploded = base.select("*", F.explode(variants).alias("_var")).select("*", "_var.*").drop("_var")
-    value = F.col(feat.FEATURE_COLUMNS[0]).cast("double")
-    for i, c in enumerate(feat.FEATURE_COLUMNS):
-        value = F.when(F.col("f") == i, F.col(c).cast("double")).otherwise(value) if i else value
-    donors = exploded.select(
-        "f", "r", value.alias("_v"), F.xxhash64(F.lit(seed), "f", "r", "_i").alias("_k"), "_i"
-    )
-    donor_rank = global_row_number(donors, [F.col("f"), F.col("r"), F.col("_k"), F.col("_i")], "_g")
-    group_start = (F.col("f") * repeats + F.col("r")) * F.lit(n)
-    donor_rank = donor_rank.select("f", "r", (F.col("_g") - group_start).alias("_i"), "_v")
-    permuted = exploded.join(donor_rank, on=["f", "r", "_i"], how="inner")
+    donors = base.select(F.col("_i").alias("_donor"), F.array(*[F.col(c).cast("double") for c in feat.FEATURE_COLUMNS]).alias("_values"))
+    permuted = base.select("*", F.inline(F.array(*variants))).join(broadcast_if_small(donors), "_donor")
     for i, c in enumerate(feat.FEATURE_COLUMNS):
-        permuted = permuted.withColumn(c, F.when(F.col("f") == i, F.col("_v")).otherwise(F.col(c).cast("double")))
+        permuted = permuted.withColumn(c, F.when(F.col("f") == i, F.col("_values")[i]).otherwise(F.col(c).cast("double")))
     scored = fitted.model.transform(_assembler().transform(permuted))
     acc = scored.groupBy("f", "feature", "r").agg(
         F.avg(((p_eol(scored) >= 0.5).cast("int") == F.col("label")).cast("double")).alias("acc")

@@ -44,6 +44,11 @@ def _date(x: str) -> str:
     return f"TRY_CAST(NULLIF({d}, '') AS DATE)"
 
 
+def catalog_date_sql(column: str) -> str:
+    """A date from catalog rows ``e`` (exact model) and ``f`` (its fallback)."""
+    return _date(f"CASE WHEN coalesce(e.has_date, false) THEN e.{column} ELSE f.{column} END")
+
+
 def device_type_sql(x: str) -> str:
     t = _trim(x)
     return f"""CASE WHEN {t} IS NULL OR {t} = '' THEN 'Unknown' ELSE coalesce(CASE lower({t})

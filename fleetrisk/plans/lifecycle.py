@@ -7,6 +7,8 @@ boosted trees are not reproducible across libraries.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from fleetrisk.operators.reports import histogram, ranked
 from fleetrisk.operators.views import labeled, unlabeled
 from fleetrisk.plans.fleet_sql import with_view
 from fleetrisk.plans.views import default_view
-from fleetrisk.session import cut_lineage, job_dir
+from fleetrisk.schemas import FLEET_INPUTS
+from fleetrisk.session import cut_lineage, job_dir, shared_dir
+from fleetrisk.sources.register_store import complete_folders
+from fleetrisk.sources.tables import input_version
 
 PREDICTION_COLUMNS = [
     "device_id", "hostname", "device_type", "state", "affiliate_code", "model", "total_cost", "risk_score",
@@ -24,7 +29,7 @@ PREDICTION_COLUMNS = [
 
 
 def _view(spark: SparkSession, table_dir: str) -> DataFrame:
-    # Training and scoring read the view many times; cut its lineage once.
+    # Training reads the view many times; cut its lineage once.
     return cut_lineage(default_view(spark, table_dir))
 
 
@@ -87,22 +92,34 @@ def stratified_split(spark: SparkSession, table_dir: str) -> DataFrame:
     return feat.stratified_split(labeled(default_view(spark, table_dir))).drop("_row")
 
 
-def _trained(spark: SparkSession, table_dir: str) -> tuple[DataFrame, lm.LifecycleModel]:
-    view = _view(spark, table_dir)
-    fitted = lm.train_lifecycle_model(view)
-    fitted.save(job_dir(spark, "lifecycle_model"))
-    return view, fitted
+def _trained(spark: SparkSession, table_dir: str) -> lm.LifecycleModel:
+    """The end-of-life classifier of an input folder, trained once per state of its tables.
+
+    A model counts once the row that names its folder is written, so a stopped training
+    leaves nothing that is read.
+    """
+    state = f"{spark.sparkContext.applicationId}-{input_version(spark, table_dir, (*FLEET_INPUTS, 'exception_register'))}"
+    root = f"{shared_dir(spark)}/lifecycle_models/{state}"
+    if not complete_folders(spark, root):
+        path = job_dir(spark, "lifecycle_model")
+        lm.train_lifecycle_model(_view(spark, table_dir)).save(path)
+        spark.createDataFrame([(path,)], "path string").write.parquet(f"{root}/v{0:08d}-{uuid.uuid4().hex[:12]}")
+    return lm.LifecycleModel.load(spark, spark.read.parquet(complete_folders(spark, root)[0]).first()["path"])
 
 
 def train_lifecycle_model(spark: SparkSession, table_dir: str) -> DataFrame:
     """Train the end-of-life classifier, save it with its codes and medians, report holdout metrics."""
-    _, fitted = _trained(spark, table_dir)
-    return fitted.metrics(spark)
+    return _trained(spark, table_dir).metrics(spark)
+
+
+def prediction_check(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far the predicted tiers can be trusted: their true lifecycle on held-out devices."""
+    return lm.prediction_check(_trained(spark, table_dir))
 
 
 def _predictions(spark: SparkSession, table_dir: str) -> tuple[DataFrame, lm.LifecycleModel]:
-    view, fitted = _trained(spark, table_dir)
-    return lm.predict_lifecycle(view, fitted, PREDICTION_COLUMNS), fitted
+    fitted = _trained(spark, table_dir)
+    return lm.predict_lifecycle(default_view(spark, table_dir), fitted, PREDICTION_COLUMNS), fitted
 
 
 def predict_lifecycle(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -113,8 +130,7 @@ def predict_lifecycle(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, table_dir: str) -> DataFrame:
-    _, fitted = _trained(spark, table_dir)
-    return lm.permutation_importance(fitted)
+    return lm.permutation_importance(_trained(spark, table_dir))
 
 
 def prediction_kpis(spark: SparkSession, table_dir: str) -> DataFrame:

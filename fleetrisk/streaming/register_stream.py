@@ -55,13 +55,14 @@ class RegisterStream:
         touched = requests.select(trim_ws("device_id").alias("device_id")).distinct()
         start = register_store.read_register(self.spark, self.store_root, 0)
         current = register_store.read_register(self.spark, self.store_root, max(v for v in versions if v <= batch_id))
-        rows, rejected = reg.apply_exception_requests(
-            start.join(touched, on="device_id", how="left_semi"),
-            seen.join(touched, on="device_id", how="left_semi"),
-            self.fleet,
-        )
+
+        def matching(rows: DataFrame, how: str) -> DataFrame:
+            # A missing id is an id like any other: its rows belong together.
+            return rows.join(touched, rows["device_id"].eqNullSafe(touched["device_id"]), how)
+
+        rows, rejected = reg.apply_exception_requests(matching(start, "left_semi"), matching(seen, "left_semi"), self.fleet)
         rejected = rejected.join(requests.select("request_id"), on="request_id", how="left_semi")
-        kept = current.join(touched, on="device_id", how="left_anti")
+        kept = matching(current, "left_anti")
         rejected.write.parquet(f"{self.store_root}/rejected/v{batch_id + 1:08d}-{uuid.uuid4().hex[:12]}")
         register_store.write_register(
             kept.select(*REGISTER_COLUMNS).unionByName(rows), self.store_root, batch_id + 1

@@ -7,6 +7,7 @@ import math
 import random
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fleetrisk.operators import budget, geo, ordering
@@ -123,6 +124,24 @@ def test_greedy_budget_matches_sequential_walk(spark):
             assert plan[-1]["cumulative_cost"] == float(sum(Decimal(str(costs[i])) for i in expected))
 
 
+def test_walk_over_batches_equals_the_sequential_walk():
+    rnd = random.Random(5)
+    for _ in range(200):
+        costs = [rnd.choice([1, 2, 3, 7, 20, 90]) for _ in range(rnd.randint(1, 40))]
+        limit, cut = rnd.randint(1, 120), rnd.randint(0, 40)
+        ranks, money = np.arange(len(costs)), np.array(costs)
+        taken = list(budget.walk([(ranks[:cut], money[:cut]), (ranks[cut:], money[cut:])], limit))
+        assert [int(r) for part in taken for r in part] == (_walk(costs, limit) if limit >= min(costs) else [])
+
+
+def test_only_affordable_candidates_of_a_common_cost_are_walked(spark):
+    rows = [(i % 3, i, Decimal(50 if i % 10 else 7)) for i in range(1, 2001)]
+    cands = spark.createDataFrame(rows, "_part int, priority_rank long, _cost decimal(38, 6)")
+    left = budget.affordable(cands, Decimal(500)).collect()
+    assert sorted(r["priority_rank"] for r in left if r["cost"] == 50_000_000) == [i for i in range(1, 12) if i % 10][:10]
+    assert sum(r["cost"] == 7_000_000 for r in left) == 500 // 7
+
+
 def test_budget_examples(spark):
     rows = [("a", "h", "GA", 60.0, 54.0, "Critical", 90.0), ("b", "h", "GA", 50.0, 40.0, "Critical", 80.0),
             ("c", "h", "GA", 30.0, 21.0, "High", 70.0)]

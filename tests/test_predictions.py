@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetrisk.operators import anomaly, lifecycle_model
 from fleetrisk.operators.reports import histogram
+from fleetrisk.plans import lifecycle
 from fleetrisk.plans.anomalies import REPORT_COLUMNS
 from fleetrisk.plans.lifecycle import PREDICTION_COLUMNS
 from fleetrisk.plans.views import default_view
@@ -91,6 +92,40 @@ def test_shuffling_a_feature_changes_accuracy_within_bounds(fitted):
     assert max(r["importance_mean"] for r in rows) > 0.01
 
 
+def test_shuffles_are_one_to_one():
+    for n in (1, 2, 12, 97):
+        steps = lifecycle_model.shuffle_steps(n, 20, seed=1)
+        assert all(sorted((a * i + b) % n for i in range(n)) == list(range(n)) for a, b in steps)
+    assert len(set(steps)) == 20
+
+
+def test_saved_model_predicts_the_same(spark, view, fitted, predictions, tmp_path):
+    fitted.save(f"{tmp_path}/model")
+    loaded = lifecycle_model.LifecycleModel.load(spark, f"{tmp_path}/model")
+    again = lifecycle_model.predict_lifecycle(view, loaded, PREDICTION_COLUMNS)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, predictions.collect()))
+    assert loaded.metrics(spark).collect() == fitted.metrics(spark).collect()
+
+
+def test_tiers_are_checked_against_the_holdout(view, fitted):
+    rows = {r["predicted_lifecycle_tier"]: r for r in lifecycle_model.prediction_check(fitted).collect()}
+    assert set(rows) == {lifecycle_model.LIKELY_EOL, lifecycle_model.LIKELY_EOS, lifecycle_model.LIKELY_ACTIVE}
+    assert sum(r["devices"] for r in rows.values()) == fitted.n_test
+    assert sum(r["past_eol_count"] for r in rows.values()) == fitted.test.where("label = 1").count()
+    for r in rows.values():
+        assert r["past_eol_count"] + r["past_eos_only_count"] + r["active_count"] == r["devices"]
+    likely = rows[lifecycle_model.LIKELY_EOL]
+    assert likely["past_eol_count"] > likely["devices"] / 2 and likely["mean_probability"] >= 0.65
+
+
+def test_reports_over_unchanged_tables_train_once(spark, small_dir, fitted, monkeypatch):
+    trained = []
+    monkeypatch.setattr(lifecycle_model, "train_lifecycle_model", lambda view: trained.append(1) or fitted)
+    for report in (lifecycle.prediction_kpis, lifecycle.predicted_tier_by_type, lifecycle.prediction_check):
+        assert report(spark, small_dir).count() > 0
+    assert len(trained) == 1
+
+
 def test_anomaly_reports_follow_the_flagged_rows(view, scored):
     rows = scored.collect()
     flagged = [r for r in rows if r["is_anomaly"]]

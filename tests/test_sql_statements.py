@@ -19,6 +19,7 @@ MODULES = [
     "fleetrisk.plans.exceptions",
     "fleetrisk.plans.budget",
     "fleetrisk.plans.planning",
+    "fleetrisk.plans.reconciliation",
     "fleetrisk.plans.geo",
     "fleetrisk.plans.lifecycle",
     "fleetrisk.plans.anomalies",
