@@ -85,11 +85,12 @@ def previous_state(events: DataFrame) -> DataFrame:
     )
     before = Window.partitionBy("device_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = pieces.withColumn("_carry", F.last("_last", ignorenulls=True).over(before)).select(
-        "_part", "device_id", "_carry"
+        F.col("_part").alias("_in"), F.col("device_id").alias("_of"), "_carry"
     )
-    joined = scanned.join(carry, on=["_part", "device_id"], how="left")
+    # Requests that name no device belong together too.
+    joined = scanned.join(carry, (F.col("_part") == F.col("_in")) & F.col("device_id").eqNullSafe(F.col("_of")), "left")
     return joined.withColumn("_prev", F.coalesce(F.col("_prev_here"), F.col("_carry"))).drop(
-        "_prev_here", "_carry", "_part", "_pos"
+        "_prev_here", "_carry", "_part", "_pos", "_in", "_of"
     )
 
 

@@ -1,21 +1,27 @@
 """Applying exception requests to the register continuously as they arrive.
 
 Requests take effect in request-id order, whatever order they arrive in. So the stream
-keeps every request it has seen. For the device ids in a micro-batch it works out their
-register rows again, from the starting register and all their requests, and takes all
-other rows from the newest version.
-
-Micro-batch ``b`` writes requests ``b`` and register version ``b + 1`` (``foreachBatch``). A
-batch replayed after a stop rebuilds the same version from the same input, and a
-version already complete is left alone. The register kept by the stream therefore
-equals one batch merge over all requests.
+keeps every request it has seen, in buckets by device id. For the device ids in a
+micro-batch it works out their register rows again, from the starting register and all
+their requests, and writes only these rows: a small batch reads the buckets of its own ids
+and leaves the rest of the register alone. Readers take each id's rows from the last batch
+that touched it. Every ``SNAPSHOT_EVERY`` batches the whole register is written, so readers
+never look through many batches.
+
+Micro-batch ``b`` writes requests ``b`` and changes ``b + 1`` (``foreachBatch``). A batch
+replayed after a stop rebuilds the same changes from the same input, and changes already
+complete are left alone. The register kept by the stream therefore equals one batch merge
+over all requests.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from fleetrisk.functions.text import trim_ws
 from fleetrisk.operators import register as reg
@@ -23,6 +29,15 @@ from fleetrisk.schemas import INPUT_SCHEMAS, REGISTER_COLUMNS
 from fleetrisk.sources import register_store
 
 
+# Buckets of requests by device id; a batch reads those of its own ids.
+BUCKETS = 64
+SNAPSHOT_EVERY = 20
+
+
+def _bucket(device_id: Column) -> Column:
+    return F.pmod(F.xxhash64(device_id), F.lit(BUCKETS)).cast("int")
+
+
 class RegisterStream:
     """Maintains the versioned register under ``store_root`` from a request source."""
 
@@ -40,33 +55,38 @@ class RegisterStream:
             register_store.write_register(register, self.store_root, 0)
 
     def _seen(self, requests: DataFrame, batch_id: int) -> DataFrame:
-        """All requests up to this batch, one complete copy of each batch's."""
+        """The requests up to this batch in the buckets of its ids, one complete copy of each batch's."""
         seen = f"{self.store_root}/requests"
+        bucketed = requests.withColumn("bucket", _bucket(F.col("device_id")))
         if batch_id not in register_store.complete_versions(self.spark, seen):
-            requests.write.parquet(f"{seen}/v{batch_id:08d}-{uuid.uuid4().hex[:12]}")
+            bucketed.repartition("bucket").write.partitionBy("bucket").parquet(f"{seen}/v{batch_id:08d}-{uuid.uuid4().hex[:12]}")
+        touched = [r["bucket"] for r in bucketed.select("bucket").distinct().collect()]
         folders = register_store.complete_folders(self.spark, seen)
-        return self.spark.read.schema(requests.schema).parquet(*(f for b, f in folders.items() if b <= batch_id))
+        parts = [self.spark.read.schema(bucketed.schema).parquet(f) for b, f in folders.items() if b <= batch_id]
+        return reduce(DataFrame.unionByName, parts).filter(F.col("bucket").isin(touched)).drop("bucket")
 
     def apply_batch(self, requests: DataFrame, batch_id: int) -> None:
-        versions = register_store.complete_versions(self.spark, self.store_root)
-        if batch_id + 1 in versions:
+        changes = f"{self.store_root}/changes"
+        if batch_id + 1 in register_store.complete_versions(self.spark, changes):
             return
-        seen = self._seen(requests, batch_id).withColumn("device_id", trim_ws("device_id"))
-        touched = requests.select(trim_ws("device_id").alias("device_id")).distinct()
-        start = register_store.read_register(self.spark, self.store_root, 0)
-        current = register_store.read_register(self.spark, self.store_root, max(v for v in versions if v <= batch_id))
+        requests = requests.withColumn("device_id", trim_ws("device_id"))
+        touched = requests.select("device_id").distinct()
 
-        def matching(rows: DataFrame, how: str) -> DataFrame:
+        def matching(rows: DataFrame) -> DataFrame:
             # A missing id is an id like any other: its rows belong together.
-            return rows.join(touched, rows["device_id"].eqNullSafe(touched["device_id"]), how)
+            return rows.join(touched, rows["device_id"].eqNullSafe(touched["device_id"]), "left_semi")
 
-        rows, rejected = reg.apply_exception_requests(matching(start, "left_semi"), matching(seen, "left_semi"), self.fleet)
+        start = register_store.read_register(self.spark, self.store_root, 0)
+        rows, rejected = reg.apply_exception_requests(matching(start), matching(self._seen(requests, batch_id)), self.fleet)
         rejected = rejected.join(requests.select("request_id"), on="request_id", how="left_semi")
-        kept = matching(current, "left_anti")
         rejected.write.parquet(f"{self.store_root}/rejected/v{batch_id + 1:08d}-{uuid.uuid4().hex[:12]}")
-        register_store.write_register(
-            kept.select(*REGISTER_COLUMNS).unionByName(rows), self.store_root, batch_id + 1
+        # An id without rows was removed, which readers must know too.
+        marks = touched.select("device_id", F.lit(True).alias("mark"))
+        rows.select(*REGISTER_COLUMNS).unionByName(marks, allowMissingColumns=True).write.parquet(
+            f"{changes}/v{batch_id + 1:08d}-{uuid.uuid4().hex[:12]}"
         )
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            register_store.write_register(self.current(), self.store_root, batch_id + 1)
 
     def _stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(INPUT_SCHEMAS["exception_requests"])
@@ -85,4 +105,20 @@ class RegisterStream:
         query.awaitTermination()
 
     def current(self) -> DataFrame:
-        return register_store.read_register(self.spark, self.store_root)
+        """The register now: the last snapshot, with the ids touched since then replaced."""
+        versions = register_store.complete_versions(self.spark, self.store_root)
+        register = register_store.read_register(self.spark, self.store_root)
+        folders = register_store.complete_folders(self.spark, f"{self.store_root}/changes")
+        schema = StructType([*register.schema.fields, StructField("mark", BooleanType())])
+        later = [
+            self.spark.read.schema(schema).parquet(folder).withColumn("version", F.lit(v))
+            for v, folder in folders.items() if v > max(versions, default=0)
+        ]
+        if not later:
+            return register
+        changes = reduce(DataFrame.unionByName, later)
+        last = changes.filter("mark").groupBy(F.col("device_id").alias("id")).agg(F.max("version").alias("last"))
+        same = F.col("device_id").eqNullSafe(F.col("id"))
+        kept = register.join(last, same, "left_anti")
+        newest = changes.filter("mark IS NULL").join(last, same & (F.col("version") == F.col("last")))
+        return kept.unionByName(newest.select(*REGISTER_COLUMNS))

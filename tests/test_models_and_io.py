@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -122,14 +123,21 @@ def test_csv_round_trip_keeps_quotes_newlines_nulls(spark):
     assert sorted(map(tuple, read_csv(spark, path, df.schema).collect()), key=str) == sorted(rows, key=str)
 
 
-def test_register_stream_equals_batch_merge_after_restart(spark, small_dir):
+@pytest.mark.parametrize("snapshot_every", [2, 20])
+def test_register_stream_equals_batch_merge_after_restart(spark, small_dir, monkeypatch, snapshot_every):
     from fleetrisk.operators import register as reg
     from fleetrisk.plans.views import register as stored_register
-    from fleetrisk.sources.tables import read_table
+    from fleetrisk.schemas import INPUT_SCHEMAS
+    from fleetrisk.streaming import register_stream
     from fleetrisk.streaming.register_stream import RegisterStream
 
+    monkeypatch.setattr(register_stream, "SNAPSHOT_EVERY", snapshot_every)
     scratch = tempfile.mkdtemp(prefix="register-stream-")
     table = pq.read_table(os.path.join(small_dir, "exception_requests.parquet")).sort_by("request_id")
+    # Requests made up for the test: two that name no device.
+    last = table.slice(table.num_rows - 1).to_pylist()[0]
+    unnamed = [last | {"request_id": last["request_id"] + i, "device_id": None, "action": "add", "reason": "x"} for i in (1, 2)]
+    table = pa.concat_tables([pa.Table.from_pylist(unnamed[:1], table.schema), table, pa.Table.from_pylist(unnamed[1:], table.schema)])
     src = os.path.join(scratch, "requests")
     os.makedirs(src)
     step = -(-table.num_rows // 3)
@@ -147,7 +155,7 @@ def test_register_stream_equals_batch_merge_after_restart(spark, small_dir):
     again.seed(stored_register(spark, small_dir))
     again.run_available()
     expected, _ = reg.apply_exception_requests(
-        stored_register(spark, small_dir), read_table(spark, small_dir, "exception_requests"), fleet
+        stored_register(spark, small_dir), spark.read.schema(INPUT_SCHEMAS["exception_requests"]).parquet(src), fleet
     )
     assert_same_rows(rows_of_spark(again.current()), rows_of_spark(expected))
 
