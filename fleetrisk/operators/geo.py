@@ -13,10 +13,14 @@ never quadratic in a dense group:
 2. coordinates fall into cubes of side chord(eps)/sqrt(3) on the unit sphere. Any
    two points in one cube are within the radius, so a cube is connected without
    testing a single pair inside it;
-3. only points of cubes at most two steps apart are paired and tested by the
-   haversine distance, giving cube-to-cube edges;
-4. components over cubes come from min-label propagation with pointer jumping, a
-   reliable checkpoint each round, until no label changes.
+3. cubes at most two steps apart are compared by the boxes around their points. Boxes
+   that lie wholly within the radius are neighbours and boxes wholly beyond it are not.
+   Of the rest, cubes with few points have them tested by the haversine distance, and
+   dense cubes are split in halves along each axis and compared again, until one close
+   pair is found. So two dense cubes cost about as much as the border between them;
+4. components over cubes come from min-label propagation in which all nodes of a label
+   follow the lowest label that one of them meets, a reliable checkpoint each round,
+   until no label changes.
 """
 
 from __future__ import annotations
@@ -32,6 +36,11 @@ from fleetrisk.operators.ordering import global_row_number
 from fleetrisk.operators.reports import ranked
 from fleetrisk.session import BROADCAST_MAX_ROWS, broadcast_if_small, cut_lineage
 
+# Pairs of points that two cubes may have to be tested directly.
+FEW_PAIRS = 10_000
+# Halvings after which points are tested directly, whatever their number.
+DEEPEST = 25
+AXES = ("x", "y", "z")
 NOISE = -1
 UNLOCATED = -2
 
@@ -69,16 +78,82 @@ def _points(view: DataFrame) -> DataFrame:
     )
 
 
+def _side(eps: float) -> float:
+    """Side of a cube in which any two points are within the radius."""
+    return 2.0 * math.sin(eps / 2.0) / math.sqrt(3.0)
+
+
 def _cells(points: DataFrame, eps: float) -> DataFrame:
-    side = 2.0 * math.sin(eps / 2.0) / math.sqrt(3.0)
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    x, y, z = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
-    return points.select(
-        "*",
-        F.floor(x / side).alias("cx"),
-        F.floor(y / side).alias("cy"),
-        F.floor(z / side).alias("cz"),
+    placed = points.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
+    return placed.withColumns({f"c{c}": F.floor(F.col(c) / _side(eps)) for c in AXES})
+
+
+def _parts(pts: DataFrame, side: float, level: int) -> DataFrame:
+    """Cubes after ``level`` halvings: their points' number and bounding box, and the cube they were cut from."""
+    cell = F.array(*[F.floor(F.col(c) / (side / 2**level)) for c in AXES])
+    bounds = [f(c).alias(f"{name}_{c}") for c in AXES for name, f in (("low", F.min), ("high", F.max))]
+    parts = pts.groupBy("node", cell.alias("cell")).agg(F.count(F.lit(1)).alias("n"), *bounds)
+    return parts.withColumn("parent", F.transform("cell", lambda c: F.floor(c / 2)))
+
+
+def _distances(a: Column, b: Column) -> tuple[Column, Column]:
+    """Squares of the smallest and largest distance that points of two boxes can have."""
+    nearest, furthest = F.lit(0.0), F.lit(0.0)
+    for c in AXES:
+        one, other = a[f"low_{c}"] - b[f"high_{c}"], b[f"low_{c}"] - a[f"high_{c}"]
+        nearest += F.pow(F.greatest(one, other, F.lit(0.0)), F.lit(2))
+        furthest += F.pow(F.least(one, other), F.lit(2))
+    return nearest, furthest
+
+
+def close_cubes(pts: DataFrame, eps: float) -> DataFrame:
+    """(a, b) for cubes that hold a pair of points within the radius; points have node, cx, cy, cz, x, y, z."""
+    side, reach = _side(eps), (2.0 * math.sin(eps / 2.0)) ** 2
+    steps = [(x, y, z) for x in range(-2, 3) for y in range(-2, 3) for z in range(-2, 3) if (x, y, z) > (0, 0, 0)]
+    offsets = F.array(*[F.array(*[F.lit(d).cast("long") for d in step]) for step in steps])
+    whole = _parts(pts, side, 0)
+    packed = F.struct(*whole.columns)
+    # A pair of cubes is looked at from one side only, and a cube is connected in itself.
+    shifted = whole.select(packed.alias("a"), "cell", F.explode(offsets).alias("step")).select(
+        "a", F.zip_with("cell", "step", lambda c, d: c + d).alias("cell")
     )
+    pairs = shifted.join(whole.select(packed.alias("b"), "cell"), "cell").select("a", "b")
+    edges, level = None, 0
+    while True:
+        nearest, furthest = _distances(F.col("a"), F.col("b"))
+        pairs = pairs.withColumns({"nearest": nearest, "furthest": furthest})
+        pairs = cut_lineage(pairs.filter(F.col("nearest") <= reach * (1 + 1e-9)))
+        sure = F.col("furthest") <= reach * (1 - 1e-9)
+        few = (F.col("a.n") * F.col("b.n") <= FEW_PAIRS) | F.lit(level >= DEEPEST)
+        cell = F.array(*[F.floor(F.col(c) / (side / 2**level)) for c in AXES])
+
+        def points(name: str, cell: Column = cell) -> DataFrame:
+            return pts.select(F.struct("node", cell.alias("cell")).alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("latitude", "longitude")])
+
+        tested = (
+            pairs.filter(~sure & few)
+            .select(*[F.struct(f"{x}.node", f"{x}.cell").alias(x) for x in "ab"])
+            .join(points("a"), "a")
+            .join(points("b"), "b")
+            .filter(haversine_radians(F.col("latitude_a"), F.col("longitude_a"), F.col("latitude_b"), F.col("longitude_b")) <= F.lit(eps))
+        )
+        ends = [F.col(f"{x}.node").alias(x) for x in "ab"]
+        found = pairs.filter(sure).select(*ends).union(tested.select(*ends)).distinct()
+        edges = found if edges is None else edges.union(found)
+        dense = pairs.filter(~sure & ~few)
+        if dense.isEmpty():
+            return edges.distinct()
+        level += 1
+        # One close pair settles two cubes; the others are compared by their halves.
+        settled = edges.select(F.col("a").alias("node_a"), F.col("b").alias("node_b"))
+        dense = dense.join(settled, (F.col("a.node") == F.col("node_a")) & (F.col("b.node") == F.col("node_b")), "left_anti")
+        halves = _parts(pts, side, level)
+        packed = F.struct(*halves.columns)
+        for x in "ab":
+            inner = halves.select(packed.alias(f"half_{x}"), F.struct("node", F.col("parent").alias("cell")).alias(f"of_{x}"))
+            dense = dense.join(inner, F.struct(f"{x}.node", f"{x}.cell") == F.col(f"of_{x}"))
+        pairs = dense.select(F.col("half_a").alias("a"), F.col("half_b").alias("b"))
 
 
 def _cell_graph(cells: DataFrame, eps: float) -> tuple[DataFrame, DataFrame]:
@@ -90,49 +165,17 @@ def _cell_graph(cells: DataFrame, eps: float) -> tuple[DataFrame, DataFrame]:
     nodes = cells.groupBy("cx", "cy", "cz").agg(F.min(key).alias("_key"), F.sum("devices").alias("devices"))
     nodes = global_row_number(nodes, [F.col("_key")], "node").select("cx", "cy", "cz", "node", "devices", "_key")
     nodes = cut_lineage(nodes)
-
-    # A pair of cubes is looked at from one side only, and a cube is connected in itself.
     pts = cells.join(nodes.select("cx", "cy", "cz", "node"), on=["cx", "cy", "cz"])
-    offsets = F.array(
-        *[
-            F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-            for dx in range(-2, 3)
-            for dy in range(-2, 3)
-            for dz in range(-2, 3)
-            if (dx, dy, dz) > (0, 0, 0)
-        ]
-    )
-    shifted = pts.select(
-        F.col("node").alias("a"),
-        F.col("latitude").alias("la"),
-        F.col("longitude").alias("lo"),
-        "cx",
-        "cy",
-        "cz",
-        F.explode(offsets).alias("d"),
-    ).select(
-        "a",
-        "la",
-        "lo",
-        (F.col("cx") + F.col("d.dx")).alias("cx"),
-        (F.col("cy") + F.col("d.dy")).alias("cy"),
-        (F.col("cz") + F.col("d.dz")).alias("cz"),
-    )
-    other = pts.select(F.col("node").alias("b"), F.col("latitude").alias("lb"), F.col("longitude").alias("ob"),
-                       "cx", "cy", "cz")
-    pairs = shifted.join(other, on=["cx", "cy", "cz"])
-    close = haversine_radians(F.col("la"), F.col("lo"), F.col("lb"), F.col("ob")) <= F.lit(eps)
-    edges = pairs.filter(close).select("a", "b").distinct()
-    return nodes, edges
+    return nodes, close_cubes(pts, eps)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) with label = smallest node id of the node's component.
 
-    Each round takes the smallest label among a node and its neighbours, then jumps
+    Each round takes the smallest label among a node's neighbours, and then the smallest
+    one found by any node of the same label, so whole groups join at once. Then it jumps
     to the label of that label (pointer jumping), until no label changes. Labels only
-    fall, so the rounds end by themselves. Label
-    tables hold one row per node; when the node count passes the broadcast size
+    fall, so the rounds end by themselves. Label tables hold one row per node; when the node count passes the broadcast size
     check they are broadcast, leaving one shuffle (the neighbour minimum) per round,
     and otherwise every join is a shuffle join.
     """
@@ -148,9 +191,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         nbr = both.join(side(labels.withColumnRenamed("node", "b")), on="b").groupBy("a").agg(
             F.min("label").alias("_nbr")
         )
-        hop = labels.join(side(nbr.withColumnRenamed("a", "node")), on="node", how="left").select(
-            "node", F.least("label", F.coalesce("_nbr", "label")).alias("label")
-        )
+        met = labels.join(side(nbr.withColumnRenamed("a", "node")), on="node", how="left")
+        best = met.groupBy("label").agg(F.min("_nbr").alias("_best"))
+        hop = labels.join(side(best), on="label", how="left").select("node", F.least("label", "_best").alias("label"))
         # Pointer jumping: take the label of the node the label points at.
         target = hop.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
         jumped = hop.join(side(target), F.col("label") == F.col("_t"), "left").select(

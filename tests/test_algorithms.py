@@ -85,6 +85,20 @@ def test_clusters_match_brute_force(spark):
         assert got == _brute_clusters(rows, radius), radius
 
 
+def test_dense_cubes_are_split_until_a_close_pair_is_found(spark, monkeypatch):
+    rnd = random.Random(11)
+    # Two towns of one coordinate per device, a little less or more than the radius apart.
+    for gap, clusters in ((4.9, {0}), (5.1, {0, 1})):
+        rows = []
+        for town, low in enumerate((0.0, 1.0 + gap)):
+            rows += [(f"D{town}-{i}", f"h{town}-{i:04d}", 33.0 + (low + rnd.random()) / MILES_PER_DEG_LAT, -84.0) for i in range(400)]
+        rows += [(f"E{t}", f"i{t}", 33.0 + at / MILES_PER_DEG_LAT, -84.0) for t, at in enumerate((1.0, 1.0 + gap))]
+        view = spark.createDataFrame(rows, "device_id string, hostname string, latitude double, longitude double")
+        for few in (4, 1_000_000):
+            monkeypatch.setattr(geo, "FEW_PAIRS", few)
+            assert {r["cluster_id"] for r in geo.cluster_by_radius(view, 5).collect()} == clusters
+
+
 def test_fewer_than_two_located_is_all_unlocated(spark):
     view = _view(spark, [("a", "A", 30.0, -90.0, 1.0, "Low", None, None, 1.0), ("b", "B", None, None, 1.0, "Low", None, None, 1.0)])
     assert {r["cluster_id"] for r in geo.cluster_by_radius(view, 5).collect()} == {-2}
