@@ -89,7 +89,7 @@ def with_successors(docs: DataFrame, key: str, text: str, block_bytes: int = BLO
     So a window over one block finds every successor, the last document's being the first
     of all, and texts are shuffled once. Rows without a key come first.
     """
-    at = F.coalesce(F.col(key).cast("double"), F.lit(-(2.0**52)))
+    at = F.coalesce(F.col(key).cast("double"), F.lit(-1e300))
     rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), at.alias("at"))
     size, least = rows.agg(F.sum(F.octet_length("text")), F.min("at")).first()
     blocks = (size or 0) // block_bytes + 1
@@ -99,12 +99,13 @@ def with_successors(docs: DataFrame, key: str, text: str, block_bytes: int = BLO
     buckets = Bucketizer(
         splitsArray=[[-math.inf, *splits, math.inf]] * 2, inputCols=["at", "before"], outputCols=["block", "other"]
     )
-    placed = buckets.transform(rows.withColumn("before", F.col("at") - 1))
-    # A document begins a block if the key below its own falls into another.
+    # A document may begin a block if a slightly smaller key falls into another. Of several such guests
+    # the smallest key comes first, so more of them than needed do no harm.
+    placed = buckets.transform(rows.withColumn("before", F.col("at") - F.greatest(F.lit(0.5), F.abs("at") * 2.0**-52)))
     block = F.col("block").cast("int")
     previous = F.when(block == 1, len(splits)).otherwise(block - 1)
     places = F.when(F.col("block") == F.col("other"), F.array(block)).otherwise(F.array(block, previous))
-    return placed.select("doc_id", "text", "at", F.posexplode(places).alias("guest", "block"))
+    return placed.select("doc_id", "text", F.posexplode(places).alias("guest", "block"))
 
 
 def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -115,9 +116,9 @@ def fingerprint_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     document to its edited text and to the next document.
 
     A null text counts as empty. Repeated rows are documents of their own that follow each
-    other. An empty table gives no rows. Keys are whole numbers below 2**52.
+    other. An empty table gives no rows. Keys are whole numbers.
     """
-    order = Window.partitionBy("block").orderBy("guest", "at", F.xxhash64("text"))
+    order = Window.partitionBy("block").orderBy("guest", "doc_id", F.xxhash64("text"))
     length = F.length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.col("text").substr(F.lit(1), length - half), F.col("next").substr(F.lit(1), half))

@@ -22,7 +22,7 @@ from fleetrisk.llm import (
     tokens,
     warc,
 )
-from fleetrisk.llm.common import numbered, read, saved
+from fleetrisk.llm.common import read
 from fleetrisk.session import job_dir
 
 
@@ -84,11 +84,8 @@ def scan_licenses(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document packed into sequences of 8,192 bytes, sources and near copies apart."""
-    docs = numbered(read(spark, table_dir, "documents").select("doc_id", "source", "text"))
-    copies = near_duplicates.near_duplicates(docs, words=5, percent=80, key="row")
-    clusters = copies.select(F.col("doc_id").alias("row"), F.col("component_id").alias("cluster"))
-    sized = docs.select("row", "doc_id", "source", F.octet_length("text").alias("size")).join(clusters, "row")
-    return packing.pack(saved(sized, "packing-sizes"), capacity=8192)
+    docs = read(spark, table_dir, "documents").select("doc_id", "source", "text", F.octet_length("text").alias("size"))
+    return packing.pack(docs, capacity=8192, text="text")
 
 
 def join_near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -82,11 +82,18 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Languages:
     return Languages(names, table.astype(np.float32))
 
 
-def _mixtures(model: Languages, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The main language of each text, as a column of the table, and its share of the text."""
+def _mixtures(model: Languages, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The main language of each text, as a column of the table, its share of the text, and the fit.
+
+    The fit is the mixture's log-likelihood for each byte, less that of evenly spread trigrams.
+    """
     data, segments = _joined(texts)
     wide = len(model.names)
-    fit = np.concatenate([model.table[b].reshape(-1, SEGMENT, wide).sum(axis=1) for b in _trigrams(data)]).astype(float)
+    fits, filled = [], []
+    for b in _trigrams(data):
+        fits.append(model.table[b].reshape(-1, SEGMENT, wide).sum(axis=1))
+        filled.append((b != BLANK).reshape(-1, SEGMENT).sum(axis=1))
+    fit = np.concatenate(fits).astype(float)
     top = fit.max(axis=1, keepdims=True)
     likely, starts = np.exp(fit - top), np.r_[0, segments.cumsum()[:-1]]
 
@@ -102,33 +109,37 @@ def _mixtures(model: Languages, texts: list[str]) -> tuple[np.ndarray, np.ndarra
 
     shares, _ = maximise(np.ones((len(texts), wide), bool))
     rank = (-shares).argsort(axis=1, kind="stable").argsort(axis=1)
-    best = np.full(len(texts), -np.inf)
+    best = explained = np.full(len(texts), -np.inf)
     chosen = shares
     for size in range(1, wide + 1):
         shares, fitted = maximise(rank < size)
         value = fitted - size * (np.log(segments) / 2 + 3)
         better = value > best
         chosen, best = np.where(better[:, None], shares, chosen), np.maximum(value, best)
-    return chosen.argmax(axis=1), chosen.max(axis=1)
+        explained = np.where(better, fitted, explained)
+    size = np.add.reduceat(np.concatenate(filled), starts)
+    return chosen.argmax(axis=1), chosen.max(axis=1), explained / np.maximum(size, 1) + np.log(BUCKETS) / 3
 
 
 def identifier(model: Languages):
-    """A column function: the main language of a text and its share, as a struct (lang, score).
+    """A column function: the main language of a text and its share, as a struct (lang, score, fit).
 
     The shares of all languages are fitted to the text's segments. A language is only
     added to the mixture if it raises the likelihood by more than its penalty. A text
     that is null or has no letter is ``und`` with score 0, and so is every text if
-    nothing was learned.
+    nothing was learned. fit tells how much likelier the mixture makes each byte than
+    chance does; text in none of the languages is mostly below 0.
     """
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, fit double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0}, index=range(len(texts)))
+        out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "fit": 0.0}, index=range(len(texts)))
         known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
         if known and model.names:
-            main, share = _mixtures(model, [texts.iloc[i] for i in known])
+            main, share, fit = _mixtures(model, [texts.iloc[i] for i in known])
             out.loc[known, "lang"] = np.array(model.names, object)[main]
             out.loc[known, "score"] = share
+            out.loc[known, "fit"] = fit
         return out
 
     return identify

@@ -22,7 +22,8 @@ COUNTERS = 1 << 16
 PARITY_BITS = 2048
 SHORT_BITS = 256
 
-FACTS_SCHEMA = "doc_id long, n_shingles long, set_id long, parity array<long>, counts array<long>"
+# Ids travel as text, since pandas would turn whole numbers beside a null into floats.
+FACTS_SCHEMA = "doc_id string, n_shingles long, set_id long, parity array<long>, counts array<long>"
 
 
 def _hashed(text: str | None, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,9 +75,8 @@ def _facts(words: int):
                 odd = np.bincount((grams >> np.uint64(20)) % PARITY_BITS, minlength=PARITY_BITS) & 1
                 parity = np.packbits(odd.astype(np.uint8)).view(np.int64)
                 rows.append((doc_id, len(grams), _set_id(grams), parity, None))
-            # Whole-number columns by name, since pandas would turn ids beside a null into floats.
             frame = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "parity", "counts"], dtype=object)
-            yield frame.astype({"doc_id": "Int64", "n_shingles": "int64", "set_id": "Int64"})
+            yield frame.astype({"n_shingles": "int64", "set_id": "Int64"})
         yield pd.DataFrame({"doc_id": [None], "n_shingles": [None], "set_id": [None], "parity": [None], "counts": [counts]})
 
     return measure
@@ -191,7 +191,8 @@ def near_duplicates(
     unless its text is that of another. Other columns are ignored.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("content"))
-    facts = saved(docs.mapInPandas(_facts(words), FACTS_SCHEMA), "near-facts")
+    measured = docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(_facts(words), FACTS_SCHEMA)
+    facts = saved(measured.withColumn("doc_id", F.col("doc_id").cast("long")), "near-facts")
     counts = np.zeros(2 * COUNTERS, np.int64)
     total = facts.where("counts IS NOT NULL").select(F.posexplode("counts").alias("counter", "n"))
     for row in total.groupBy("counter").agg(F.sum("n").alias("n")).collect():

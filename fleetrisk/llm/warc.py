@@ -18,9 +18,10 @@ from fleetrisk.llm.common import saved
 
 ARCHIVE_BYTES = 1 << 30
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-INDEX_SCHEMA = "archive string, offset long, length long, url string, digest string, page_id long"
+# Ids travel as text, since pandas would turn whole numbers beside a null into floats.
+INDEX_SCHEMA = "archive string, offset long, length long, url string, digest string, page_id string"
 RECORD_SCHEMA = (
-    "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
+    "page_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string"
 )
 
 
@@ -28,12 +29,12 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record_id(page_id) -> str:
-    return "" if page_id is None or pd.isna(page_id) else f"<urn:page:{int(page_id)}>"
+def _record_id(page_id: str | None) -> str:
+    return f"<urn:page:{page_id}>" if isinstance(page_id, str) else ""
 
 
-def _page_id(record_id: str | None) -> int | None:
-    return int(record_id.rpartition(":")[2][:-1]) if record_id else None
+def _page_id(record_id: str | None) -> str | None:
+    return record_id.rpartition(":")[2][:-1] if record_id else None
 
 
 def _record(page_id, url, payload: bytes | None, size: int, digest: str, refers_to, date: str) -> bytes:
@@ -81,11 +82,11 @@ def write_archives(
     planned = keyed.join(
         roles, F.col("page_id").eqNullSafe(F.col("of")) & (F.col("sha1") == F.col("of_sha1"))
     ).select(
-        "page_id",
+        F.col("page_id").cast("string").alias("page_id"),
         "url",
         "sha1",
         F.octet_length(payload).cast("long").alias("size"),
-        F.when(F.col("page_id") < F.col("newest"), F.col("newest")).alias("refers_to"),
+        F.when(F.col("page_id") < F.col("newest"), F.col("newest")).cast("string").alias("refers_to"),
         F.when(F.col("page_id") < F.col("newest"), F.lit(None)).otherwise(payload).alias("payload"),
     )
 
@@ -112,7 +113,8 @@ def write_archives(
         if out is not None:
             out.close()
 
-    return saved(planned.mapInPandas(write, INDEX_SCHEMA), "warc-index")
+    index = planned.mapInPandas(write, INDEX_SCHEMA)
+    return saved(index.withColumn("page_id", F.col("page_id").cast("long")), "warc-index")
 
 
 def read_records(
@@ -163,7 +165,7 @@ def read_records(
             with store.open_input_file(f"{root}/{span[0][0]}") as file:
                 data = file.read_at(end - start, start)
             rows = [parse(data[offset - start : offset - start + length]) for _, offset, length in span]
-            return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+            return pd.DataFrame(rows, columns=names)
 
         span: list = []
         for batch in batches:
@@ -179,4 +181,5 @@ def read_records(
         if span:
             yield frame(span)
 
-    return ranged.mapInPandas(fetch, RECORD_SCHEMA + ", payload binary" * with_payload)
+    found = ranged.mapInPandas(fetch, RECORD_SCHEMA + ", payload binary" * with_payload)
+    return found.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})

@@ -66,7 +66,7 @@ def test_main_language_of_plain_and_mixed_texts(documents):
     out = {r[0]: r[1] for r in docs.select("doc_id", language.identifier(model)("text")).collect()}
     assert (out[20]["lang"], out[21]["lang"]) == ("aa", "bb")
     assert out[21]["score"] == pytest.approx(0.75, abs=0.03)
-    assert all(tuple(out[i]) == ("und", 0.0) for i in (1, 2, 3, 22))
+    assert all(tuple(out[i]) == ("und", 0.0, 0.0) for i in (1, 2, 3, 22))
     nothing = language.identifier(language.train(docs))
     assert {r[0]["lang"] for r in docs.select(nothing("text")).collect()} == {"und"}
 
