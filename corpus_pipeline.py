@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.llm import decontamination, language, near_duplicates, packing, quality
-from fleetrisk.llm.common import read, saved
+from fleetrisk.llm.common import numbered, read, saved
 
 # A document is rejected only if good quality is this unlikely.
 LEAST_QUALITY = 0.3
@@ -24,16 +24,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, table_dir: str) -> D
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Drops documents in which no language is found."""
+    """Drops documents without letters, and those that the languages explain worse than chance."""
     identify = language.identifier(language.train(docs))
-    return docs.where(identify("text")["lang"] != language.UNKNOWN)
+    return docs.where(identify("text")["fit"] > 0)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keeps the smallest doc_id of each group of near copies."""
-    found = near_duplicates.near_duplicates(docs, words=5, percent=80)
-    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    """Keeps one document of each group of near copies: that with the smallest doc_id if ids are unique.
+
+    Where rows repeat an id or lack one, rows are numbered, and one row of each group stays.
+    """
+    unclear = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+    rows = docs.withColumn("row", F.col("doc_id")) if unclear.isEmpty() else numbered(docs)
+    found = near_duplicates.near_duplicates(rows, words=5, percent=80, key="row")
+    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -45,8 +50,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Places every document in training sequences, apart from others of its source."""
-    sized = docs.select("doc_id", "source", F.octet_length("text").alias("size"), F.md5("text").alias("cluster"))
-    return packing.pack(sized, capacity=SEQUENCE_BYTES)
+    sized = docs.select("doc_id", "source", "text", F.octet_length("text").alias("size"))
+    return packing.pack(sized, capacity=SEQUENCE_BYTES, text="text")
 
 
 STAGES = [
