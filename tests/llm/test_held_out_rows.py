@@ -24,7 +24,7 @@ def test_labels_of_held_out_documents_do_not_change_any_score(spark, documents,
         results.append({r["doc_id"]: r for r in jobs.score_quality(spark, str(folder)).collect()})
     assert results[0] == results[1]
     assert all(r["held_out"] == held_out(i, 5, 0) for i, r in results[0].items())
-    assert sum(r["predicted"] == i % 2 for i, r in results[0].items() if r["held_out"]) in (0, sum(r["held_out"] for r in results[0].values()))
+    assert all(r["predicted"] == i % 2 for i, r in results[0].items() if r["held_out"])
 
 
 def test_languages_of_held_out_documents_do_not_change_any_prediction(spark, documents, tmp_path):
