@@ -9,7 +9,8 @@ import numpy as np
 import pandas as pd
 from pyarrow import fs
 from pyarrow import parquet as pq
-from pyspark.ml.feature import PCA
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,21 +117,23 @@ def _compare(cosine: float):
 def _ordered(rows: DataFrame, reach: float) -> DataFrame:
     """Distinct vectors by grid cells of side ``reach`` along their leading principal directions, a file per interval."""
     total, width = rows.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    largest = F.array_max(F.transform("vector", F.abs)).cast("double")
-    scaled = F.transform("vector", lambda x: x / F.col("largest"))
-    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda sum_, x: sum_ + x * x))
-    unit = F.concat(F.transform("scaled", lambda x: x / F.col("length")), F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
+    filled = F.concat(F.col("vector").cast("array<double>"), F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
 
     def dense(vectors: DataFrame) -> DataFrame:
-        measured = vectors.withColumn("largest", largest).withColumn("scaled", scaled).withColumn("length", length)
-        return measured.withColumn("dense", array_to_vector(unit)).drop("largest", "scaled", "length")
+        return vectors.withColumn("dense", array_to_vector(filled))
 
     leading = min(LEADING, width)
+    # Scaled by the largest component first, so that no square overflows.
+    stages = [
+        Normalizer(p=math.inf, inputCol="dense", outputCol="scaled"),
+        Normalizer(p=2.0, inputCol="scaled", outputCol="unit"),
+        PCA(k=leading, inputCol="unit", outputCol="main"),
+    ]
     # Twice each row, since no directions are found for a single one.
-    main = PCA(k=leading, inputCol="dense", outputCol="main").fit(dense(rows.union(rows) if total == 1 else rows))
+    main = Pipeline(stages=stages).fit(dense(rows.union(rows) if total == 1 else rows))
     distinct = rows.groupBy(*PRINTS).agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("weight"), F.first("vector").alias("vector"))
     cells = F.transform(vector_to_array("main"), lambda x: F.floor(x / reach).cast("int"))
-    placed = main.transform(dense(distinct)).withColumn("cells", cells).drop("dense", "main")
+    placed = main.transform(dense(distinct)).withColumn("cells", cells).drop("dense", "scaled", "unit", "main")
     order = [*(F.col("cells")[i] for i in range(leading)), F.col(PRINTS[0])]
     sorted_ = placed.repartitionByRange(total // INTERVAL + 1, *order).sortWithinPartitions(*order)
     return saved(sorted_.withColumn("node", F.monotonically_increasing_id()), "embedding-order")
