@@ -95,6 +95,16 @@ def test_quotes_that_lack_an_items_first_or_last_words_are_found(spark, document
     assert {r["similarity"] for r in out} == {0.8}
 
 
+def test_quotes_in_another_order_are_found(spark, documents):
+    items = [(i, prose(5000 + i, 60)) for i in range(20)]
+    swapped = {i: item.split()[30:] + item.split()[:30] for i, item in items}
+    rows = [(i, " ".join([prose(6000 + i, 50), *words, prose(7000 + i, 50)])) for i, words in swapped.items()]
+    out = decontamination.find_leaks(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    # 52 of 56 runs are left, and 4 lie across the new seam.
+    assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in out} == {(i, i, 50) for i in swapped}
+    assert {r["similarity"] for r in out} == {52 / 60}
+
+
 def test_licence_places_and_labels(documents):
     notice = "Licensed under the Apache License, Version 2.0."
     rows = odd_rows() + [
