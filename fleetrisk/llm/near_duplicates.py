@@ -122,7 +122,7 @@ def _differ(a: Column, b: Column, bits: int) -> Column:
 
 
 def _may_link(a: Column, b: Column, percent: int) -> Column:
-    """Filters that no linked pair fails, for a pair's first shared n-gram.
+    """Filters that no linked pair of members fails, for a pair's first shared n-gram.
 
     Length: the smaller set is large enough. Position: what follows the shared n-gram
     is enough to overlap. Suffix: the sets differ in at least as many n-grams as parities.
@@ -147,9 +147,15 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(near).select("a", "b")
 
 
-def _with_main(known: DataFrame) -> DataFrame:
+def _member() -> Column:
+    """A member of a group. Members compare by reach first, so the smallest is the one that meets the most others."""
+    return F.struct((-F.col("reach")).alias("reach"), "place", "n", "doc", "short")
+
+
+def _with_main(groups: DataFrame, label: str) -> DataFrame:
     """Adds ``main``: each group's likely origin, the member that meets the most others in all its groups."""
-    return known.withColumn("main", F.min(F.struct("member", "label")).over(Window.partitionBy("gram")))
+    origin = F.struct(_member().alias("member"), F.col(label).alias("label"))
+    return groups.withColumn("main", F.min(origin).over(Window.partitionBy("gram")))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -223,21 +229,22 @@ def near_duplicates(
         .agg(F.max("others").alias("others"))
         .withColumn("reach", F.sum("others").over(Window.partitionBy("set_id")))
     )
-    # Members compare by reach first, so the smallest member is the one that meets the most others.
-    member = F.struct((-F.col("reach")).alias("reach"), "place", "n", "doc", "short").alias("member")
-    groups = saved(prefixes.join(sets.withColumn("short", short), "set_id").select("gram", member), "near-groups")
+    groups = saved(
+        prefixes.join(sets.select("set_id", "doc", "n", short.alias("short")), "set_id").drop("set_id"), "near-groups"
+    )
 
     # Each set is compared with the likely origins of its groups, which are mostly the same one.
-    stars = _with_main(groups.withColumn("label", F.col("member.doc"))).where("label != main.label")
-    stars = stars.where(_may_link(F.col("member"), F.col("main.member"), percent))
-    tried = saved(_plausible(_pairs(F.col("label"), F.col("main.label"), stars), sets, percent), "near-pairs")
+    stars = _with_main(groups.drop("others"), "doc").where("doc != main.label")
+    stars = stars.where(_may_link(_member(), F.col("main.member"), percent))
+    tried = saved(_plausible(_pairs(F.col("doc"), F.col("main.label"), stars), sets, percent), "near-pairs")
     links = saved(_verified(docs, tried, words, percent), "near-links")
     joined = connected_components(links).withColumnRenamed("node", "doc")
-    known = groups.withColumn("doc", F.col("member.doc")).join(joined, "doc", "left")
-    known = known.select("gram", "member", F.coalesce("label", "doc").alias("label"))
 
     # What is left: sets outside the component of their group's origin meet all that they are not joined to.
-    known = saved(_with_main(known).select("*", (F.col("label") != F.col("main.label")).alias("outside")).drop("main"), "near-known")
+    # Groups of two are done. Both sides of the join read the same shuffled groups.
+    known = groups.where("others > 2").drop("others").join(joined, "doc", "left")
+    known = _with_main(known.withColumn("label", F.coalesce("label", "doc")), "label")
+    known = known.select("gram", "label", _member().alias("member"), (F.col("label") != F.col("main.label")).alias("outside"))
     a, b = known.where("outside").alias("a"), known.alias("b")
     left, right = F.col("a.member"), F.col("b.member")
     rest = (
