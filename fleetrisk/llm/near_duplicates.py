@@ -109,9 +109,10 @@ def _prefixes(words: int, percent: int, counts: np.ndarray):
                 weight = sum(weight[i : len(grams) + i] for i in range(len(hashed) - len(grams) + 1))
                 order = np.lexsort((grams, weight, frequent[grams % COUNTERS]))
                 chosen = _distinct(grams[order])[:length]
-                out.append((chosen.view(np.int64), np.full(length, key), np.arange(length, dtype=np.int32)))
+                sized = np.full(length, len(distinct), np.int32)
+                out.append((chosen.view(np.int64), np.full(length, key), np.arange(length, dtype=np.int32), sized))
             if out:
-                yield pd.DataFrame(dict(zip(("gram", "set_id", "place"), map(np.concatenate, zip(*out)), strict=True)))
+                yield pd.DataFrame(dict(zip(("gram", "set_id", "place", "n"), map(np.concatenate, zip(*out)), strict=True)))
 
     return rarest
 
@@ -217,20 +218,23 @@ def near_duplicates(
         )
     )
 
+    # Sets that share an n-gram, by size: one that could link with any could with the next smaller or larger.
     group = Window.partitionBy("gram")
+    by_size = group.orderBy("n", "set_id")
     prefixes = (
         docs.where("doc_id IS NOT NULL")
         .select("content")
-        .mapInPandas(_prefixes(words, percent, counts), "gram long, set_id long, place int")
-        .withColumns({"low": F.min("set_id").over(group), "high": F.max("set_id").over(group)})
-        .where("low < high")
+        .mapInPandas(_prefixes(words, percent, counts), "gram long, set_id long, place int, n int")
+        .withColumn("copy", F.coalesce(F.lag("set_id").over(by_size) == F.col("set_id"), F.lit(False)))
+        .where("NOT copy")
+        .withColumns({"smaller": F.lag("n").over(by_size), "larger": F.lead("n").over(by_size)})
+        .where((100 * F.col("smaller") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("larger")))
+        .drop("copy", "smaller", "larger")
         .withColumn("others", F.count(F.lit(1)).over(group))
-        .groupBy("set_id", "gram", "place")
-        .agg(F.max("others").alias("others"))
         .withColumn("reach", F.sum("others").over(Window.partitionBy("set_id")))
     )
     groups = saved(
-        prefixes.join(sets.select("set_id", "doc", "n", short.alias("short")), "set_id").drop("set_id"), "near-groups"
+        prefixes.join(sets.select("set_id", "doc", short.alias("short")), "set_id").drop("set_id"), "near-groups"
     )
 
     # Each set is compared with the likely origins of its groups, which are mostly the same one.
