@@ -21,6 +21,8 @@ COUNTERS = 1 << 16
 # Bits that tell sets apart: each n-gram flips one. Groups carry a short form, folded from the long one.
 PARITY_BITS = 2048
 SHORT_BITS = 256
+# Buckets in which the n-grams of two sets are counted before the sets are compared whole.
+BUCKETS = 2048
 
 # Ids travel as text, since pandas would turn whole numbers beside a null into floats.
 FACTS_SCHEMA = "doc_id string, n_shingles long, set_id long, parity array<long>, counts array<long>"
@@ -159,22 +161,44 @@ def _with_main(groups: DataFrame, label: str) -> DataFrame:
     return groups.withColumn("main", F.min(origin).over(Window.partitionBy("gram")))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def _with_sets(docs: DataFrame, pairs: DataFrame, words: int, form, schema: str) -> DataFrame:
+    """``pairs`` with set_a and set_b: what ``form`` makes of the n-grams of both documents."""
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-wanted")
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [ngrams(text, words).view(np.int64) for text in batch["content"]]
-            yield pd.DataFrame({"doc": batch["doc_id"], "grams": sets})
+            yield pd.DataFrame({"doc": batch["doc_id"], "set": [form(ngrams(text, words)) for text in batch["content"]]})
+
+    sets = docs.join(broadcast_if_small(wanted), "doc_id", "left_semi").mapInPandas(measure, f"doc long, set {schema}")
+    for x in "ab":
+        pairs = pairs.join(sets.select(F.col("doc").alias(x), F.col("set").alias(f"set_{x}")), x)
+    return pairs
+
+
+def _bucket_sizes(grams: np.ndarray) -> np.ndarray:
+    return np.bincount((grams >> np.uint64(20)) % BUCKETS, minlength=BUCKETS).astype(np.int32)
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough.
+
+    First the n-grams are only counted in buckets: two sets differ in at least as many n-grams
+    as their counts do. This rules out most pairs of long texts, whose whole sets are large.
+    """
+    counted = _with_sets(docs, pairs, words, _bucket_sizes, "array<int>")
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("long"), lambda n, value: n + value)
+
+    differ = total(F.zip_with("set_a", "set_b", lambda a, b: F.abs(a - b)))
+    near = (100 + percent) * differ <= (100 - percent) * (total(F.col("set_a")) + total(F.col("set_b")))
+    pairs = saved(counted.where(near).select("a", "b"), "near-counted")
 
-    sets = docs.join(broadcast_if_small(wanted), "doc_id", "left_semi").mapInPandas(whole, "doc long, grams array<long>")
-    shared = F.size(F.array_intersect("a_grams", "b_grams"))
+    whole = _with_sets(docs, pairs, words, lambda grams: grams.view(np.int64), "array<long>")
+    shared = F.size(F.array_intersect("set_a", "set_b"))
     return (
-        pairs.join(sets.select(F.col("doc").alias("a"), F.col("grams").alias("a_grams")), "a")
-        .join(sets.select(F.col("doc").alias("b"), F.col("grams").alias("b_grams")), "b")
-        .select("a", "b", F.size("a_grams").alias("n_a"), F.size("b_grams").alias("n_b"), shared.alias("shared"))
-        .where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared")))
+        whole.select("a", "b", (F.size("set_a") + F.size("set_b")).alias("both"), shared.alias("shared"))
+        .where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared")))
         .select("a", "b")
     )
 
