@@ -48,7 +48,7 @@ def _blocks(prints: DataFrame, flips: int) -> DataFrame:
     for low, high in zip(edges, edges[1:], strict=False):
         bits = F.shiftrightunsigned("simhash", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
         changes = [sum(1 << bit for bit in some) for n in range(flips + 1) for some in combinations(range(high - low), n)]
-        blocks.append(F.array(*(bits.bitwiseXOR(F.lit(change)) for change in changes)))
+        blocks.append(F.transform(F.lit(changes), bits.bitwiseXOR))
     numbered = prints.select("*", F.posexplode_outer(F.array(*blocks)).alias("block", "variants"))
     return numbered.select("length", "passage", "simhash", "block", F.explode_outer("variants").alias("bits"))
 
