@@ -12,8 +12,10 @@ Money is compared as exact decimals.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import datetime as dt
+from collections.abc import Callable, Iterable, Iterator
 from decimal import Decimal
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,8 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from fleetrisk.config import DEFAULT_BUDGET
+from fleetrisk.config import AS_OF, DEFAULT_BUDGET
 from fleetrisk.functions.numeric import round_half_even
+from fleetrisk.operators.enrich import join_catalog
 from fleetrisk.operators.ordering import range_pinned, row_offsets, running_totals
 from fleetrisk.session import broadcast_if_small, cut_lineage
 
@@ -38,12 +41,12 @@ def priority_ratio() -> Column:
     return F.when(bad, F.lit(0.0)).otherwise(r)
 
 
-def _candidate_rows(view: DataFrame) -> DataFrame:
+def _candidate_rows(view: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     cost = F.col("total_cost")
     rows = view.filter(F.col("risk_tier").isin(*CANDIDATE_TIERS) & (cost > 0) & ~F.isnan(cost))
     return rows.select(
         "device_id", "hostname", "state", "total_cost", "risk_cost_exposure",
-        priority_ratio().alias("priority_ratio"),
+        priority_ratio().alias("priority_ratio"), *carried,
     )
 
 
@@ -52,9 +55,14 @@ def rank_order() -> list[Column]:
     return [F.desc("priority_ratio"), F.asc("device_id"), F.asc("total_cost")]
 
 
-def pinned_candidates(view: DataFrame) -> DataFrame:
-    """Candidates range-pinned in priority order, with ``priority_rank`` and exact ``_cost``."""
-    pinned = range_pinned(_candidate_rows(view), rank_order())
+def pinned_candidates(view: DataFrame, carried: tuple[str, ...] = (), ties: tuple[str, ...] = ()) -> DataFrame:
+    """Candidates range-pinned in priority order, with ``priority_rank`` and exact ``_cost``.
+
+    ``carried`` names further columns to keep; candidates of equal priority are ordered by
+    those in ``ties``, ascending with nulls last.
+    """
+    order = [*rank_order(), *(F.asc_nulls_last(c) for c in ties)]
+    pinned = range_pinned(_candidate_rows(view, carried), order)
     return pinned.withColumns(
         {
             "priority_rank": row_offsets(pinned) + F.col("_pos") + 1,
@@ -109,14 +117,18 @@ def greedy_ranks(cands: DataFrame, budget: Decimal) -> DataFrame:
     return cut_lineage(ordered.mapInPandas(take, "priority_rank long"))
 
 
-def refresh_budget_plan(view: DataFrame, budget: float = DEFAULT_BUDGET) -> DataFrame:
-    """Devices chosen by the greedy walk, with selection rank and running cost and exposure."""
-    cands = pinned_candidates(view)
+def taken_candidates(cands: DataFrame, budget: float = DEFAULT_BUDGET) -> DataFrame:
+    """The pinned candidates that the budget buys."""
     ranks = greedy_ranks(cands, Decimal(str(budget)))
     if ranks.isEmpty():
         # Nothing fits: take the single cheapest candidate anyway (ties by priority).
         ranks = cands.orderBy("_cost", "priority_rank").limit(1).select("priority_rank")
-    taken = cands.join(broadcast_if_small(ranks), on="priority_rank", how="left_semi")
+    return cands.join(broadcast_if_small(ranks), on="priority_rank", how="left_semi")
+
+
+def refresh_budget_plan(view: DataFrame, budget: float = DEFAULT_BUDGET) -> DataFrame:
+    """Devices chosen by the greedy walk, with selection rank and running cost and exposure."""
+    taken = taken_candidates(pinned_candidates(view), budget)
     measures = {
         "cumulative_cost": F.col("_cost"),
         "cumulative_exposure": F.col("risk_cost_exposure").cast(MONEY),
@@ -163,3 +175,67 @@ def budget_by_state(plan: DataFrame, k: int = 15) -> DataFrame:
     return ranked.select(
         "state", "devices", "total_cost", (F.col("_n") + 1 - F.col("_desc_rank")).cast("int").alias("cost_order")
     )
+
+
+ORDER_COLUMNS = ("device_type", "replacement_model", "device_cost", "labor_cost", "material_cost", "tax_oh")
+
+
+def replacement_order(
+    view: DataFrame, catalog: DataFrame, budget: float = DEFAULT_BUDGET, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """What to buy for the budget plan, per device type and replacement model.
+
+    quantity counts the devices taken; hardware_cost and labor_cost add up to what the plan
+    spends. A replacement model may itself be listed in the catalog: replacement_eos_date is
+    its latest end-of-sale date, and is_past_eos tells that it can no longer be bought. Rows
+    without a replacement model are devices whose successor must still be chosen.
+    """
+    taken = taken_candidates(pinned_candidates(view, ORDER_COLUMNS, ties=("replacement_model", "labor_cost")), budget)
+
+    def dollars(*columns: str) -> Column:
+        return F.sum(sum(F.coalesce(F.col(c).cast(MONEY), F.lit(0).cast(MONEY)) for c in columns)).cast("double")
+
+    lines = cut_lineage(
+        taken.groupBy("device_type", "replacement_model").agg(
+            F.count(F.lit(1)).alias("quantity"),
+            dollars("device_cost", "material_cost", "tax_oh").alias("hardware_cost"),
+            dollars("labor_cost").alias("labor_cost"),
+        )
+    )
+    models = lines.select(F.col("replacement_model").alias("model")).dropna().distinct()
+    ends = join_catalog(models, catalog).groupBy(F.col("model").alias("replacement_model")).agg(
+        F.max("eos_date").alias("replacement_eos_date")
+    )
+    past = F.coalesce(F.col("replacement_eos_date") < F.lit(as_of), F.lit(False))
+    return lines.join(ends, on="replacement_model", how="left").select(
+        "device_type", "replacement_model", "quantity", "hardware_cost", "labor_cost", "replacement_eos_date",
+        past.alias("is_past_eos"),
+    )
+
+
+def refresh_roadmap(
+    view_at: Callable[[dt.date], DataFrame], years: dict[int, dt.date], out: str, budget: float = DEFAULT_BUDGET
+) -> DataFrame:
+    """A budget plan for each year, where later years leave out devices already chosen.
+
+    ``years`` gives the evaluation date of each plan year and ``view_at`` the view of a date.
+    Money left over is not carried into the next year. Each year's selection is written to
+    ``{out}/selection/plan_year=...`` before the next begins, and its totals to ``{out}/totals``.
+    """
+    chosen, plans, totals = None, [], []
+    for year, as_of in sorted(years.items()):
+        view = view_at(as_of)
+        if chosen is not None:
+            view = view.join(broadcast_if_small(chosen), on="device_id", how="left_anti")
+        plan = refresh_budget_plan(view, budget)
+        path = f"{out}/selection/plan_year={year}"
+        plan.write.parquet(path)
+        plan = view.sparkSession.read.schema(plan.schema).parquet(path)
+        plans.append(plan.withColumn("plan_year", F.lit(year)))
+        totals.append(budget_summary(plan, budget).select(F.lit(year).alias("plan_year"), "*"))
+        ids = plan.select("device_id").distinct()
+        chosen = ids if chosen is None else chosen.union(ids)
+    reduce(DataFrame.union, totals).write.parquet(f"{out}/totals")
+    return reduce(DataFrame.union, plans).select(
+        "plan_year", "selection_rank", "device_id", "hostname", "state", "total_cost", "risk_cost_exposure"
+    )

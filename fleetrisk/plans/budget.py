@@ -43,21 +43,28 @@ def budget_by_state(spark: SparkSession, table_dir: str) -> DataFrame:
     return budget.budget_by_state(plan)
 
 
-_CANDIDATES = """,
+def candidate_ctes(columns: str = "", ties: str = "", where: str = "") -> str:
+    """CTE ``cand``: ranked candidates of ``view``, with further columns, tie-breaks and conditions."""
+    return f""",
 cand AS (
-  SELECT CAST(row_number() OVER (ORDER BY priority_ratio DESC, device_id, total_cost) AS INTEGER)
+  SELECT CAST(row_number() OVER (ORDER BY priority_ratio DESC, device_id, total_cost{ties}) AS INTEGER)
       AS priority_rank, *
   FROM (SELECT device_id, hostname, state, total_cost, risk_cost_exposure,
           CASE WHEN isfinite(risk_cost_exposure / total_cost) THEN risk_cost_exposure / total_cost
-               ELSE 0.0 END AS priority_ratio
-        FROM view WHERE risk_tier IN ('Critical', 'High') AND total_cost > 0 AND NOT isnan(total_cost))
+               ELSE 0.0 END AS priority_ratio{columns}
+        FROM view WHERE risk_tier IN ('Critical', 'High') AND total_cost > 0 AND NOT isnan(total_cost){where})
 )"""
 
-RANK_REFRESH_CANDIDATES_SQL = f"WITH {VIEW_CTES}{_CANDIDATES}\nSELECT * FROM cand"
 
-PLAN_CTES = (
-    f"WITH RECURSIVE {VIEW_CTES}{_CANDIDATES},"
-    + """
+RANK_REFRESH_CANDIDATES_SQL = f"WITH {VIEW_CTES}{candidate_ctes()}\nSELECT * FROM cand"
+
+
+def plan_ctes(columns: str = "", ties: str = "", where: str = "") -> str:
+    """The WITH clause up to ``taken`` (candidates the budget buys) and ``plan`` (with running totals)."""
+    return f"WITH RECURSIVE {VIEW_CTES}{candidate_ctes(columns, ties, where)}," + _WALK_CTES
+
+
+_WALK_CTES = """
 walk(r, remaining, took) AS (
   SELECT 0, CAST(10000000 AS DECIMAL(38, 6)), false
   UNION ALL
@@ -82,7 +89,8 @@ plan AS (
       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_exposure
   FROM taken
 )"""
-)
+
+PLAN_CTES = plan_ctes()
 
 REFRESH_BUDGET_PLAN_SQL = PLAN_CTES + "\nSELECT * FROM plan"
 

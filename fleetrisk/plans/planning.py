@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 
@@ -15,8 +16,8 @@ from fleetrisk.functions.text import strip_model_suffix, trim_ws
 from fleetrisk.operators import budget, enrich, geo, reports, risk, views
 from fleetrisk.plans import fleet as fleet_plan
 from fleetrisk.plans import steps
-from fleetrisk.plans.budget import PLAN_CTES
-from fleetrisk.plans.fleet_sql import strip_suffix_sql, with_fleet, with_view
+from fleetrisk.plans.budget import PLAN_CTES, plan_ctes
+from fleetrisk.plans.fleet_sql import catalog_date_sql, strip_suffix_sql, with_fleet, with_view
 from fleetrisk.plans.geo import REPORT_RADIUS_MILES, clusters_sql
 from fleetrisk.plans.reports import CAPITAL_PROJECTION_SQL, COST_BY_TYPE_TIER_SQL, COST_KPIS_SQL, FLEET_KPIS_SQL
 from fleetrisk.plans.views import default_view, fleet, register
@@ -194,8 +195,8 @@ SELECT gap, CASE WHEN regexp_replace(k, '^\\s+|\\s+$', '', 'g') <> '' THEN k END
 OUTLOOK_DATES = (config.AS_OF, *(dt.date(year, 12, 31) for year in range(2026, 2032)))
 
 
-def deferral_outlook(spark: SparkSession, table_dir: str) -> DataFrame:
-    """How risk grows year by year if nothing is replaced.
+def dated_views(spark: SparkSession, table_dir: str) -> Callable[[dt.date], DataFrame]:
+    """The default view as it would stand on a given date, if nothing is replaced.
 
     Devices are joined and costed once; only flags, stages and scores depend on the date.
     """
@@ -207,8 +208,17 @@ def deferral_outlook(spark: SparkSession, table_dir: str) -> DataFrame:
     def at(day: dt.date) -> DataFrame:
         rules = replace(config.DEFAULT_RULES, as_of=day)
         dated = risk.lifecycle_stage(risk.lifecycle_flags(costed, rules))
-        view = views.exclude_exceptions(fleet_plan.score_fleet(dated, rules), held)
-        return view.agg(
+        return views.exclude_exceptions(fleet_plan.score_fleet(dated, rules), held)
+
+    return at
+
+
+def deferral_outlook(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How risk grows year by year if nothing is replaced."""
+    view_at = dated_views(spark, table_dir)
+
+    def figures(day: dt.date) -> DataFrame:
+        return view_at(day).agg(
             F.count(F.lit(1)).alias("devices"),
             F.count_if("is_past_eos").alias("past_eos_count"),
             F.count_if("is_past_eol").alias("past_eol_count"),
@@ -217,7 +227,7 @@ def deferral_outlook(spark: SparkSession, table_dir: str) -> DataFrame:
             sum_or_zero(F.when(F.col("is_past_eol"), F.col("total_cost"))).alias("past_eol_cost"),
         ).select(F.lit(day).alias("as_of"), "*")
 
-    return reduce(DataFrame.union, map(at, OUTLOOK_DATES))
+    return reduce(DataFrame.union, map(figures, OUTLOOK_DATES))
 
 
 DEFERRAL_OUTLOOK_SQL = "\nUNION ALL\n".join(
@@ -232,6 +242,60 @@ DEFERRAL_OUTLOOK_SQL = "\nUNION ALL\n".join(
     for day in OUTLOOK_DATES
 )
 
+ROADMAP_DATES = {2026: config.AS_OF} | {year: dt.date(year - 1, 12, 31) for year in range(2027, 2032)}
+
+
+def refresh_roadmap(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which devices to refresh in each year from 2026 to 2031, with ten million dollars a year.
+
+    Each year's plan sees the fleet as it will have aged by then, without the devices chosen
+    before. The selections and the totals of each year are written to a new job folder.
+    """
+    return budget.refresh_roadmap(dated_views(spark, table_dir), ROADMAP_DATES, job_dir(spark, "refresh_roadmap"))
+
+
+def _roadmap_sql() -> str:
+    years, earlier = [], ""
+    for year, day in ROADMAP_DATES.items():
+        plan = plan_ctes(where=earlier).replace("DATE '2026-02-28'", f"DATE '{day}'")
+        years.append(f"y{year} AS MATERIALIZED ({plan}\nSELECT {year} AS plan_year, * FROM plan)")
+        earlier += f" AND device_id NOT IN (SELECT device_id FROM y{year})"
+    rows = " UNION ALL ".join(
+        f"SELECT plan_year, selection_rank, device_id, hostname, state, total_cost, risk_cost_exposure FROM y{year}"
+        for year in ROADMAP_DATES
+    )
+    return "WITH " + ",\n".join(years) + f"\n{rows}"
+
+
+REFRESH_ROADMAP_SQL = _roadmap_sql()
+
+
+def replacement_order(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What to buy for the budget plan, and which replacement models are past end of sale themselves."""
+    return budget.replacement_order(default_view(spark, table_dir), read_table(spark, table_dir, "model_catalog"))
+
+
+REPLACEMENT_ORDER_SQL = (
+    plan_ctes(
+        columns="".join(f", {c}" for c in budget.ORDER_COLUMNS),
+        ties=", replacement_model NULLS LAST, labor_cost NULLS LAST",
+    )
+    + f""",
+lines AS (
+  SELECT device_type, replacement_model, count(*) AS quantity,
+    sum(coalesce(device_cost, 0) + coalesce(material_cost, 0) + coalesce(tax_oh, 0)) AS hardware_cost,
+    sum(coalesce(labor_cost, 0)) AS labor_cost
+  FROM taken GROUP BY ALL),
+ends AS (
+  SELECT m.replacement_model, max({catalog_date_sql("eos")}) AS eos
+  FROM (SELECT DISTINCT replacement_model FROM lines) m
+  LEFT JOIN cat e ON e.exact_key = upper(regexp_replace(m.replacement_model, '^\\s+|\\s+$', '', 'g'))
+  LEFT JOIN cat_fallback f ON f.strip_key = {strip_suffix_sql("m.replacement_model")} GROUP BY ALL)
+SELECT device_type, l.replacement_model, quantity, hardware_cost, labor_cost, eos AS replacement_eos_date,
+  coalesce(eos < DATE '2026-02-28', false) AS is_past_eos
+FROM lines l LEFT JOIN ends n ON l.replacement_model = n.replacement_model"""
+)
+
 MONEY_KPIS = ("total_cost", "total_exposure", "critical_cost", "past_eol_cost", "avg_cost")
 
 

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetrisk import config
 from fleetrisk.functions.numeric import sum_or_zero
 from fleetrisk.functions.text import strip_model_suffix, trim_ws
-from fleetrisk.operators import conform, enrich
+from fleetrisk.operators import conform, enrich, risk
+from fleetrisk.plans import fleet as fleet_plan
 from fleetrisk.plans import steps
 from fleetrisk.plans.fleet_sql import catalog_date_sql, strip_suffix_sql, with_fleet, with_view
 from fleetrisk.plans.views import default_view, fleet, register
-from fleetrisk.session import broadcast_if_small
-from fleetrisk.sources.tables import read_table
+from fleetrisk.session import broadcast_if_small, cut_lineage
+from fleetrisk.sources.tables import read_table, read_tables
 
 DEVICE_PREFIX = "^(?:NA|CC|PA|WL)-"
 
@@ -180,6 +184,71 @@ SELECT device_id, status, current, EXISTS (SELECT 1 FROM reg r WHERE r.device_id
   coalesce((SELECT sum(risk_cost_exposure) FROM fleet f WHERE f.device_id = n.current), 0.0) FROM now n""")
 
 
+# The feed rows polled before this moment form the earlier export, the others the later one.
+EXPORT_CUT = dt.datetime(2026, 2, 1, tzinfo=dt.UTC)
+EARLIER_AS_OF = dt.date(2026, 1, 31)
+FEEDS = ("wired_inventory", "wireless_inventory", "ap_inventory", "controller_inventory")
+COMPARED = ("source", "model", "serial_number", "software_version", "lifecycle_stage", "risk_tier")
+
+
+def _export_hosts(tables: dict[str, DataFrame], polled: Column, as_of: dt.date) -> DataFrame:
+    """One row per hostname of the fleet built from some feed rows: its values in each compared column."""
+    rules = replace(config.DEFAULT_RULES, as_of=as_of)
+    tables = tables | {name: tables[name].where(polled) for name in FEEDS}
+    located = fleet_plan.located_devices(fleet_plan.deduplicated_devices(tables), tables)
+    costed = risk.with_raw_risk(fleet_plan.costed_devices(located, tables["model_catalog"], rules), rules)
+    stored = cut_lineage(costed.select("hostname", *COMPARED[:-1], "total_cost", "_raw_risk"))
+    scored = risk.scale_risk(stored, stored.agg(F.max("_raw_risk")).first()[0], rules)
+    # A hostname has as many rows as the catalog lists its model. In a struct, null is a value too.
+    values = [F.sort_array(F.collect_set(F.struct(c))).alias(c) for c in COMPARED]
+    return scored.groupBy("hostname").agg(*values, sum_or_zero(F.col("total_cost")).alias("cost"))
+
+
+def fleet_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Devices that appeared, vanished or changed between the January and the February export.
+
+    Each export gives a fleet of its own, evaluated on its last day. Hostnames are compared as
+    they are written, and all rows without one count as one hostname.
+    """
+    tables = read_tables(spark, table_dir)
+    early = F.coalesce(F.col("polled_at") < F.lit(EXPORT_CUT), F.lit(False))
+    old = _export_hosts(tables, early, EARLIER_AS_OF).alias("old")
+    new = _export_hosts(tables, ~early, config.AS_OF).alias("new")
+    added, removed = F.col("old.cost").isNull(), F.col("new.cost").isNull()
+    changed = F.concat_ws(", ", *(F.when(F.col(f"old.{c}") != F.col(f"new.{c}"), c) for c in COMPARED))
+    return (
+        old.join(new, F.col("old.hostname").eqNullSafe(F.col("new.hostname")), "full")
+        .select(
+            F.coalesce("old.hostname", "new.hostname").alias("hostname"),
+            F.when(added, "added").when(removed, "removed").otherwise("changed").alias("change"),
+            F.when(~added & ~removed, changed).alias("changed_columns"),
+            F.col("old.cost").alias("old_cost"),
+            F.col("new.cost").alias("new_cost"),
+        )
+        .where("changed_columns IS NULL OR changed_columns != ''")
+    )
+
+
+def _export_sql(polled: str, as_of: dt.date) -> str:
+    values = ", ".join(f"list_sort(list(DISTINCT coalesce('=' || {c}, ''))) AS {c}" for c in COMPARED)
+    sql = with_fleet(f"SELECT hostname, true AS here, {values}, coalesce(sum(total_cost), 0.0) AS cost FROM fleet GROUP BY hostname")
+    for name in FEEDS:
+        sql = sql.replace(f"FROM {name}", f"FROM (SELECT * FROM {name} WHERE polled_at {polled} TIMESTAMPTZ '2026-02-01 00:00:00+00')")
+    return sql.replace("DATE '2026-02-28'", f"DATE '{as_of}'")
+
+
+FLEET_CHANGES_SQL = f"""
+WITH o AS ({_export_sql("<", EARLIER_AS_OF)}),
+n AS ({_export_sql(">=", config.AS_OF)})
+SELECT * FROM (
+  SELECT coalesce(o.hostname, n.hostname) AS hostname,
+    CASE WHEN o.here IS NULL THEN 'added' WHEN n.here IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    CASE WHEN o.here AND n.here THEN concat_ws(', ', {", ".join(f"CASE WHEN o.{c} <> n.{c} THEN '{c}' END" for c in COMPARED)}) END AS changed_columns,
+    o.cost AS old_cost, n.cost AS new_cost
+  FROM o FULL JOIN n ON o.hostname IS NOT DISTINCT FROM n.hostname)
+WHERE changed_columns IS NULL OR changed_columns <> ''"""
+
+
 def software_backlog(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per model, the devices that run older software than the newest version in use on it.
 
