@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetrisk.operators.ordering import global_row_number
-from fleetrisk.session import broadcast_if_small
+from fleetrisk.operators.ordering import global_row_number, range_pinned, running_totals
+from fleetrisk.session import broadcast_if_small, cut_lineage
 
 UNKNOWN = "UNKNOWN"
 # (source column, code column) of the text features, in feature order.
@@ -44,6 +44,28 @@ def _text(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN))
 
 
+def exact_medians(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """(feature, median) of each column over its non-null values; null without any.
+
+    Equal values are counted before they are sorted, and the sorted counts are summed in
+    ranges, so no task gathers a column. NaN counts as the greatest value.
+    """
+    named = F.inline(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns)))
+    counts = rows.select(named).where("value IS NOT NULL").groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    order = [F.col("feature"), F.col("value")]
+    upto = running_totals(range_pinned(counts, order), order, {"upto": F.col("n")})
+    # The totals run on through all features; each feature's places end at its largest total.
+    sizes = upto.groupBy("feature").agg(F.sum("n").alias("size"), F.max("upto").alias("end"))
+    last = F.col("upto") - F.col("end") + F.col("size")
+    # One value covers the middle place, or two share it.
+    middle = (last >= F.expr("(size + 1) div 2")) & (last - F.col("n") < F.expr("size div 2 + 1"))
+    found = upto.join(F.broadcast(sizes), "feature").where(middle).groupBy("feature").agg(
+        ((F.min("value") + F.max("value")) / 2).alias("median")
+    )
+    names = rows.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    return cut_lineage(names.join(F.broadcast(found), "feature", "left"))
+
+
 def fit_encoding(labeled: DataFrame) -> FeatureEncoding:
     """Codes: 0-based rank of each distinct value (null as UNKNOWN) in code-point order.
     Medians: exact median of each numeric feature over non-null values (null if none)."""
@@ -53,10 +75,7 @@ def fit_encoding(labeled: DataFrame) -> FeatureEncoding:
         vocab = part if vocab is None else vocab.unionByName(part)
     w = Window.partitionBy("feature").orderBy("value")
     codes = vocab.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
-    med = labeled.agg(*[F.median(F.col(c)).alias(c) for c in NUMERIC_FEATURES])
-    stack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in NUMERIC_FEATURES)
-    medians = med.selectExpr(f"stack({len(NUMERIC_FEATURES)}, {stack}) as (feature, median)")
-    return FeatureEncoding(codes=codes, medians=medians)
+    return FeatureEncoding(codes=codes, medians=exact_medians(labeled, NUMERIC_FEATURES))
 
 
 def encode(df: DataFrame, enc: FeatureEncoding, keep: list[str] | None = None) -> DataFrame:

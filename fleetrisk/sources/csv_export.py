@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from fleetrisk.session import cut_lineage
 
@@ -31,18 +32,29 @@ def read_csv(spark, path: str, schema) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
+def table_digest(df: DataFrame) -> Row:
+    """The row count and two checksums of all rows, in one pass and in any order of rows.
+
+    Each row is hashed with the places of its nulls, which a hash of values passes over.
+    Hashes are summed, so a row that comes twice counts twice.
+    """
+    nulls = F.concat(F.lit(""), *(F.col(f"`{c}`").isNull().cast("int").cast("string") for c in df.columns))
+    sums = [
+        F.sum(F.xxhash64(F.lit(seed), nulls, *(F.col(f"`{c}`") for c in df.columns)).cast("decimal(38,0)")).alias(f"sum{seed}")
+        for seed in range(2)
+    ]
+    return df.agg(F.count(F.lit(1)).alias("row_count"), *sums).first()
+
+
 def export_verified(df: DataFrame, path: str) -> int:
     """Write ``df`` to ``path`` and check that reading it back gives the same rows.
 
     The rows are saved first, so both sides of the comparison come from one run of the
     report. Returns the row count; raises if the round trip loses or changes any row.
     """
-    spark = df.sparkSession
     df = cut_lineage(df)
     write_csv(df, path)
-    back = read_csv(spark, path, df.schema)
-    n, m = df.count(), back.count()
-    diff = df.exceptAll(back).limit(1).count() + back.exceptAll(df).limit(1).count()
-    if n != m or diff:
-        raise ValueError(f"CSV round trip of {path} changed the rows ({n} written, {m} read)")
-    return n
+    written, read = table_digest(df), table_digest(read_csv(df.sparkSession, path, df.schema))
+    if written != read:
+        raise ValueError(f"CSV round trip of {path} changed the rows ({written.row_count} written, {read.row_count} read)")
+    return written.row_count
