@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyarrow import parquet as pq
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.llm.common import connected_components, saved
@@ -74,11 +75,14 @@ def _linked(close: np.ndarray, nodes: np.ndarray, others: np.ndarray, weights: n
         labels = lower
 
 
-def _read(file: str) -> tuple[np.ndarray, ...]:
-    """The nodes, weights, unit vectors and cells of one interval."""
-    store, path = fs.FileSystem.from_uri(file)
-    with store.open_input_file(path) as source:
-        table = pq.read_table(source, columns=["node", "weight", "vector", "cells"])
+def _read(files: Iterable[str]) -> tuple[np.ndarray, ...]:
+    """The nodes, weights, unit vectors and cells of one interval, which lies in consecutive files."""
+    parts = []
+    for file in files:
+        store, path = fs.FileSystem.from_uri(file)
+        with store.open_input_file(path) as source:
+            parts.append(pq.read_table(source, columns=["node", "weight", "vector", "cells"]))
+    table = pa.concat_tables(parts)
     sizes = np.concatenate([c.value_lengths().to_numpy() for c in table["vector"].chunks])
     values, cells = (np.concatenate([c.flatten().to_numpy() for c in table[x].chunks]) for x in ("vector", "cells"))
     vectors = np.zeros((len(sizes), sizes.max()))
@@ -90,16 +94,16 @@ def _read(file: str) -> tuple[np.ndarray, ...]:
 
 
 def _compare(cosine: float):
-    """Joins pairs of files and returns what is linked in each of their tiles."""
+    """Joins pairs of intervals and returns what is linked in each of their tiles."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, left = "", ()
+        held, left = -1, ()
         for batch in batches:
-            for a, b in zip(batch["a"], batch["b"], strict=True):
+            for a, b, files, other_files in batch[["a", "b", "files", "other_files"]].itertuples(index=False):
                 if a != held:
-                    held, left = a, _read(a)
+                    held, left = a, _read(files)
                 nodes, weights, vectors, cells = left
-                others, other_weights, other_vectors, other_cells = left if a == b else _read(b)
+                others, other_weights, other_vectors, other_cells = left if a == b else _read(other_files)
                 width = min(vectors.shape[1], other_vectors.shape[1])
                 for r, c in join_runs(cells, other_cells, a == b):
                     close = vectors[r, :width] @ other_vectors[c, :width].T >= cosine
@@ -140,17 +144,31 @@ def _ordered(rows: DataFrame, reach: float) -> DataFrame:
 
 
 def _near_intervals(ordered: DataFrame) -> DataFrame:
-    """Pairs of files (a, b) whose cells are not provably distant, a few for each task."""
+    """Pairs of intervals (a, b) with their files, whose cells are not provably distant, a few for each task.
+
+    An interval is a run of consecutive files with about ``INTERVAL`` vectors, so the number of
+    pairs depends on the vectors and not on how many files Spark wrote them to.
+    """
     leading = ordered.select(F.size("cells")).first()[0]
     bounds = [f(F.col("cells")[i]).alias(f"{name}{i}") for i in range(leading) for name, f in (("low", F.min), ("high", F.max))]
-    files = saved(ordered.groupBy(F.input_file_name().alias("file")).agg(*bounds), "embedding-intervals")
+    files = ordered.groupBy(F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("size"), *bounds)
+    before = F.coalesce(F.sum("size").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    outer = [f(f"{name}{i}").alias(f"{name}{i}") for i in range(leading) for name, f in (("low", F.min), ("high", F.max))]
+    runs = files.withColumn("interval", F.floor(before / INTERVAL)).groupBy("interval").agg(
+        F.sort_array(F.collect_list("file")).alias("files"), *outer
+    )
+    runs = saved(runs, "embedding-intervals")
     # The order begins with the first direction, so an interval covers few of its cells.
-    a = files.withColumn("cell", F.explode(F.expr("sequence(low0 - 1, high0 + 1)"))).alias("a")
-    b = files.withColumn("cell", F.explode(F.expr("sequence(low0, high0)"))).alias("b")
-    near = F.col("a.file") <= F.col("b.file")
+    a = runs.withColumn("cell", F.explode(F.expr("sequence(low0 - 1, high0 + 1)"))).alias("a")
+    b = runs.withColumn("cell", F.explode(F.expr("sequence(low0, high0)"))).alias("b")
+    near = F.col("a.interval") <= F.col("b.interval")
     for i in range(leading):
         near &= (F.col(f"a.low{i}") <= F.col(f"b.high{i}") + 1) & (F.col(f"b.low{i}") <= F.col(f"a.high{i}") + 1)
-    pairs = saved(a.join(b, "cell").where(near).select(F.col("a.file").alias("a"), F.col("b.file").alias("b")).distinct(), "embedding-pairs")
+    found = a.join(b, "cell").where(near).select(
+        F.col("a.interval").alias("a"), F.col("b.interval").alias("b"),
+        F.col("a.files").alias("files"), F.col("b.files").alias("other_files"),
+    )
+    pairs = saved(found.distinct(), "embedding-pairs")
     return pairs.repartitionByRange(pairs.count() // TASK_PAIRS + 1, "a", "b").sortWithinPartitions("a", "b")
 
 
