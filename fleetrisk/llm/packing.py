@@ -53,12 +53,19 @@ def near_groups(texts: list[str | None], words: int = 5, percent: int = 80) -> l
     hundredths. Such texts share one of their rarest n-grams, so only texts that do are compared.
     """
     sets = [ngrams(text, words) for text in texts]
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, gram, held = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
+    sizes = np.array([len(s) for s in sets], dtype=int)
+    # Only n-grams that several texts have can link them; most have one text, and are just counted.
+    every = np.sort(np.concatenate([*sets, np.zeros(0, np.uint64)]))
+    common = np.unique(every[1:][every[1:] == every[:-1]])
+    held = np.searchsorted(every, common, "right") - np.searchsorted(every, common)
+    del every
+    grams = [at[common[at] == s] for s in sets for at in [np.searchsorted(common[:-1], s)]] if len(common) else []
+    found = np.array([len(g) for g in grams] or [0] * len(sets), dtype=int)
+    owner, gram = np.repeat(np.arange(len(sets)), found), np.concatenate([*grams, np.zeros(0, int)])
     order = np.lexsort((gram, held[gram], owner))
-    place = np.arange(len(order)) - np.repeat(sizes.cumsum() - sizes, sizes)
-    chosen = order[(place <= sizes[owner] - -(-percent * sizes[owner] // 100)) & (held[gram[order]] > 1)]
+    # A text's own n-grams are its rarest, so they take the first places.
+    place = np.arange(len(order)) + np.repeat(sizes - found.cumsum(), found)
+    chosen = order[place <= sizes[owner] - -(-percent * sizes[owner] // 100)]
     chosen = chosen[np.lexsort((owner[chosen], gram[chosen]))]
 
     group = list(range(len(sets)))

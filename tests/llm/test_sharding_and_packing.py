@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -94,3 +95,14 @@ def test_near_copies_from_different_sources_never_share_a_sequence(spark, docume
     assert sum(map(len, sequences.values())) == len(rows)
     assert all(len(set(held)) == len(held) for held in sequences.values())
     assert len(sequences) == 4
+
+
+def test_grouping_near_copies_holds_little_more_than_the_word_sequences():
+    # Made-up texts of words that no other text has, and one copy.
+    texts = [" ".join(f"w{i}x{j}" for j in range(2000)) for i in range(100)]
+    tracemalloc.start()
+    groups = packing.near_groups([*texts, texts[0]])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert groups[0] == groups[-1] and len(set(groups)) == 100
+    assert peak < 50 * 2000 * len(texts)
