@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,28 +45,54 @@ def _text(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN))
 
 
-def exact_medians(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """(feature, median) of each column over its non-null values; null without any.
+def _counted_values(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """(feature, value, n, last, size, values): each non-null value with its number of rows and its last place in order.
 
-    Equal values are counted before they are sorted, and the sorted counts are summed in
-    ranges, so no task gathers a column. NaN counts as the greatest value.
+    ``size`` and ``values`` are the feature's numbers of rows and of different values. Equal
+    values are counted before they are sorted, and the sorted counts are summed in ranges, so
+    no task gathers a column. NaN counts as the greatest value.
     """
     named = F.inline(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns)))
     counts = rows.select(named).where("value IS NOT NULL").groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
     order = [F.col("feature"), F.col("value")]
     upto = running_totals(range_pinned(counts, order), order, {"upto": F.col("n")})
     # The totals run on through all features; each feature's places end at its largest total.
-    sizes = upto.groupBy("feature").agg(F.sum("n").alias("size"), F.max("upto").alias("end"))
-    last = F.col("upto") - F.col("end") + F.col("size")
+    sizes = upto.groupBy("feature").agg(
+        F.sum("n").alias("size"), F.max("upto").alias("end"), F.count(F.lit(1)).alias("values")
+    )
+    return upto.join(F.broadcast(sizes), "feature").withColumn("last", F.col("upto") - F.col("end") + F.col("size"))
+
+
+def exact_medians(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """(feature, median) of each column over its non-null values; null without any."""
     # One value covers the middle place, or two share it.
-    middle = (last >= F.expr("(size + 1) div 2")) & (last - F.col("n") < F.expr("size div 2 + 1"))
-    found = upto.join(F.broadcast(sizes), "feature").where(middle).groupBy("feature").agg(
+    middle = (F.col("last") >= F.expr("(size + 1) div 2")) & (F.col("last") - F.col("n") < F.expr("size div 2 + 1"))
+    found = _counted_values(rows, columns).where(middle).groupBy("feature").agg(
         ((F.min("value") + F.max("value")) / 2).alias("median")
     )
     names = rows.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
     return cut_lineage(names.join(F.broadcast(found), "feature", "left"))
 
 
+def bin_edges(rows: DataFrame, columns: tuple[str, ...], bins: int) -> dict[str, list[float]]:
+    """Values that cut each column into at most ``bins`` bins of near equal numbers of rows.
+
+    A column of few different values gets a bin for each. An edge lies midway between the
+    values beside it. A column of one value has no edge.
+    """
+    share = F.floor((F.col("last") - F.col("n")) * bins / F.col("size")).cast("double")
+    key = F.when(F.col("values") <= bins, F.col("value")).otherwise(share)
+    found = _counted_values(rows, columns).groupBy("feature", key.alias("bin")).agg(
+        F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    edges: dict[str, list[float]] = {c: [] for c in columns}
+    spans = sorted((r["feature"], r["low"], r["high"]) for r in found.where("NOT isnan(high)").collect())
+    for (feature, _, high), (following, low, _) in pairwise(spans):
+        if feature == following and math.isfinite(edge := (high + low) / 2):
+            edges[feature].append(edge)
+    return edges
+
+
 def fit_encoding(labeled: DataFrame) -> FeatureEncoding:
     """Codes: 0-based rank of each distinct value (null as UNKNOWN) in code-point order.
     Medians: exact median of each numeric feature over non-null values (null if none)."""
@@ -130,15 +157,18 @@ def class_quotas(counts: dict[int, int], share: float = TEST_SHARE) -> dict[int,
     return base
 
 
-def with_split(labeled: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def with_split(
+    labeled: DataFrame, keep: list[str] | None = None, share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """``labeled`` with a split 'train' or 'test' on each row, stratified on is_past_eol.
 
-    Within each class, rows are ordered by a seeded hash of the device id (then
+    Only the columns in ``keep`` are sorted and returned, if given. Within each class, rows are ordered by a seeded hash of the device id (then
     the row itself), and the first quota rows go to test. The order is computed
     with range partitioning, never a single-task window.
     """
+    keep = keep or labeled.columns
     keyed = labeled.select(
-        "*",
+        *dict.fromkeys([*keep, "device_id"]),
         label().alias("_class"),
         F.xxhash64(F.lit(seed), F.col("device_id")).alias("_h"),
         F.xxhash64(*[F.col(c) for c in labeled.columns]).alias("_row"),
@@ -156,13 +186,13 @@ def with_split(labeled: DataFrame, share: float = TEST_SHARE, seed: int = SEED)
         quota = F.when(F.col("_class") == k, F.lit(quotas[k])).otherwise(quota)
     in_class = F.col("_rank") - start
     return ranked.select(
-        *labeled.columns, F.when(in_class <= quota, F.lit("test")).otherwise(F.lit("train")).alias("split")
+        *keep, F.when(in_class <= quota, F.lit("test")).otherwise(F.lit("train")).alias("split")
     )
 
 
 def stratified_split(labeled: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """The split of each labeled row."""
-    return with_split(labeled, share, seed).select("device_id", "hostname", "is_past_eol", "split")
+    return with_split(labeled, ["device_id", "hostname", "is_past_eol"], share, seed)
 
 
 def approx_feature_medians(labeled: DataFrame, accuracy: int = 100_000) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Gradient-boosted trees (MLlib) learn ``is_past_eol`` from eight encoded features of
 labeled devices; unlabeled devices are scored with the same codes and medians.
-Everything is a DataFrame job: training reads a cached, encoded training split,
-and permutation importance scores all feature/repeat variants in one pass. A fitted
+Everything is a DataFrame job. Trees tell a feature's values apart only by bins, so
+devices that fall into the same bins are counted, and the trees learn from these
+weighted rows: their number depends on how varied the fleet is, not on its size.
+Permutation importance scores all feature/repeat variants in one pass. A fitted
 model is saved with its codes, medians and holdout rows, and can be loaded again.
 """
 
@@ -13,8 +15,9 @@ import math
 import random
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,10 +28,17 @@ from fleetrisk.operators import features as feat
 from fleetrisk.operators.ordering import global_row_number
 from fleetrisk.operators.views import labeled as labeled_rows
 from fleetrisk.operators.views import unlabeled as unlabeled_rows
-from fleetrisk.session import broadcast_if_small
+from fleetrisk.session import broadcast_if_small, cut_lineage
 
 MIN_LABELED = 50
 GBT_PARAMS = dict(maxIter=150, stepSize=0.1, maxDepth=4, subsamplingRate=0.8, seed=42)
+# Bins that the trees can tell apart in a feature.
+BINS = 32
+BIN_COLUMNS = [f"{c}_bin" for c in feat.FEATURE_COLUMNS]
+# No weighted row stands for more than this share of the training devices, so that each tree's
+# subsample stays as even as one of single devices.
+LARGEST_SHARE = 1 / 200_000
+ROWS_PER_TASK = 25_000
 REPEATS = 10
 PREDICTED = ["predicted_eol_probability", "predicted_lifecycle_tier"]
 HOLDOUT_COLUMNS = ["device_id", "hostname", "is_past_eos", "label", "split"]
@@ -43,9 +53,9 @@ class TooFewLabeledRows(ValueError):
 
 @dataclass
 class LifecycleModel:
-    """A fitted model with its feature encoding, holdout rows and metrics."""
+    """A fitted model (bins and trees) with its feature encoding, holdout rows and metrics."""
 
-    model: GBTClassificationModel
+    model: PipelineModel
     encoding: feat.FeatureEncoding
     test: DataFrame
     n_train: int
@@ -59,7 +69,7 @@ class LifecycleModel:
         )
 
     def save(self, path: str) -> None:
-        """Save the trees, codes, medians, holdout rows and metrics under ``path`` (a new folder)."""
+        """Save the bins and trees, codes, medians, holdout rows and metrics under ``path`` (a new folder)."""
         self.model.write().save(f"{path}/trees")
         self.encoding.codes.write.parquet(f"{path}/codes")
         self.encoding.medians.write.parquet(f"{path}/medians")
@@ -71,7 +81,7 @@ class LifecycleModel:
         """The model that ``save`` wrote to ``path``."""
         metrics = spark.read.parquet(f"{path}/metrics").first()
         return cls(
-            model=GBTClassificationModel.load(f"{path}/trees"),
+            model=PipelineModel.load(f"{path}/trees"),
             encoding=feat.FeatureEncoding(
                 codes=spark.read.parquet(f"{path}/codes"), medians=spark.read.parquet(f"{path}/medians")
             ),
@@ -80,8 +90,31 @@ class LifecycleModel:
         )
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(feat.FEATURE_COLUMNS), outputCol="features", handleInvalid="keep")
+def _binning(train: DataFrame) -> Bucketizer:
+    """Puts each feature's values into the bins that the training rows give; NaN has its own, the last."""
+    edges = feat.bin_edges(train, feat.FEATURE_COLUMNS, BINS)
+    return Bucketizer(
+        inputCols=list(feat.FEATURE_COLUMNS),
+        outputCols=BIN_COLUMNS,
+        # A feature of one value needs some edge too.
+        splitsArray=[[-math.inf, *(edges[c] or [0.0]), math.inf] for c in feat.FEATURE_COLUMNS],
+        handleInvalid="keep",
+    )
+
+
+def weighted_rows(binned: DataFrame, largest_share: float = LARGEST_SHARE) -> DataFrame:
+    """(bins, label, weight): rows of equal bins and label as one, or as several of equal weight.
+
+    The weights add up to the number of rows, and none is above ``largest_share`` of it (or above 1,
+    if that is more). Rows are dealt and sorted by their values, so that training can be repeated.
+    """
+    columns = [*BIN_COLUMNS, "label"]
+    counts = cut_lineage(binned.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    parts = F.ceil(F.col("n") / max(1.0, total * largest_share)).cast("int")
+    rows = counts.select(*columns, (F.col("n") / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts)).alias("part"))
+    tasks = rows.count() // ROWS_PER_TASK + 1
+    return cut_lineage(rows.repartition(tasks, *columns, "part").sortWithinPartitions(*columns, "part")).drop("part")
 
 
 def p_eol(prediction: DataFrame) -> Column:
@@ -96,11 +129,16 @@ def train_lifecycle_model(view: DataFrame) -> LifecycleModel:
         raise TooFewLabeledRows(f"{n} labeled devices; at least {MIN_LABELED} are needed")
     enc = feat.fit_encoding(labeled)
     enc = feat.FeatureEncoding(codes=enc.codes.cache(), medians=enc.medians.cache())
-    encoded = feat.encode(feat.with_split(labeled).withColumn("label", feat.label()), enc, HOLDOUT_COLUMNS)
-    rows = _assembler().transform(encoded).persist(StorageLevel.MEMORY_AND_DISK)
+    used = ["device_id", "hostname", "is_past_eos", "is_past_eol", *(t for t, _ in feat.TEXT_FEATURES), *feat.NUMERIC_FEATURES]
+    split = feat.with_split(labeled, used).withColumn("label", feat.label())
+    rows = feat.encode(split, enc, HOLDOUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
-    model = GBTClassifier(featuresCol="features", labelCol="label", **GBT_PARAMS).fit(train)
+    bins = _binning(train)
+    assembler = VectorAssembler(inputCols=BIN_COLUMNS, outputCol="features")
+    learner = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxBins=BINS + 1, **GBT_PARAMS)
+    trees = learner.fit(assembler.transform(weighted_rows(bins.transform(train))))
+    model = PipelineModel([bins, assembler, trees])
     scored = model.transform(test)
     stats = scored.agg(
         F.count(F.lit(1)).alias("n_test"),
@@ -127,7 +165,7 @@ def predict_lifecycle(view: DataFrame, fitted: LifecycleModel, keep: list[str] |
     # Kept columns travel under their own names, apart from the filled feature values.
     carried = unlabeled_rows(view).select("*", *[F.col(c).alias(f"_keep_{c}") for c in keep])
     rows = feat.encode(carried, fitted.encoding, [f"_keep_{c}" for c in keep])
-    scored = fitted.model.transform(_assembler().transform(rows))
+    scored = fitted.model.transform(rows)
     return _with_tier(scored).select(*[F.col(f"_keep_{c}").alias(c) for c in keep], *PREDICTED)
 
 
@@ -168,29 +206,33 @@ def shuffle_steps(n: int, variants: int, seed: int) -> list[tuple[int, int]]:
 def permutation_importance(fitted: LifecycleModel, repeats: int = REPEATS, seed: int = 42) -> DataFrame:
     """Mean and population std of the accuracy drop when each feature is permuted.
 
-    The holdout rows are numbered once, in the order of a hash. For every (feature,
-    repeat) row i takes the feature's value from row (a i + b) mod n, where a has no
-    divisor in common with n: a true permutation that needs no sort. All variants are
-    scored in one transform.
+    The holdout rows are numbered once, in the order of a hash. In each repeat row i meets
+    row (a i + b) mod n, where a has no divisor in common with n: a true permutation that
+    needs no sort. Row i is then scored once per feature, with that feature's value taken
+    from the row it met.
     """
+    binning, *scoring = fitted.model.stages
     test = fitted.test.select("label", *feat.FEATURE_COLUMNS)
     test = test.withColumn("_row", F.xxhash64(*[F.col(c) for c in test.columns]))
-    base = global_row_number(test, [F.col("_row"), *[F.col(c) for c in feat.FEATURE_COLUMNS]], "_i")
-    base = base.withColumn("_i", F.col("_i") - 1)
+    values = F.array(*[F.col(c).cast("byte") for c in BIN_COLUMNS])
+    binned = binning.transform(test).select("label", "_row", values.alias("_own"))
+    base = global_row_number(binned, [F.col("_row"), F.col("_own")], "_i")
+    base = base.select("label", "_own", (F.col("_i") - 1).alias("_i"))
     n = fitted.n_test
-    steps = iter(shuffle_steps(n, repeats * len(feat.FEATURE_COLUMNS), seed))
-    variants = [
-        F.struct(F.lit(f).alias("f"), F.lit(name).alias("feature"), F.lit(r).alias("r"),
-                 F.pmod(F.col("_i") * F.lit(a) + F.lit(b), F.lit(n)).alias("_donor"))
-        for f, name in enumerate(feat.FEATURE_COLUMNS)
-        for r, (a, b) in zip(range(repeats), steps)
+    meetings = [
+        F.struct(F.lit(r).alias("r"), F.pmod(F.col("_i") * F.lit(a) + F.lit(b), F.lit(n)).alias("_donor"))
+        for r, (a, b) in enumerate(shuffle_steps(n, repeats, seed))
     ]
     names = dict(zip(feat.FEATURE_COLUMNS, feat.FEATURE_NAMES))
-    donors = base.select(F.col("_i").alias("_donor"), F.array(*[F.col(c).cast("double") for c in feat.FEATURE_COLUMNS]).alias("_values"))
-    permuted = base.select("*", F.inline(F.array(*variants))).join(broadcast_if_small(donors), "_donor")
-    for i, c in enumerate(feat.FEATURE_COLUMNS):
-        permuted = permuted.withColumn(c, F.when(F.col("f") == i, F.col("_values")[i]).otherwise(F.col(c).cast("double")))
-    scored = fitted.model.transform(_assembler().transform(permuted))
+    donors = base.select(F.col("_i").alias("_donor"), F.col("_own").alias("_met"))
+    met = base.select("label", "_own", F.inline(F.array(*meetings))).join(broadcast_if_small(donors), "_donor")
+    features = F.array(*[F.struct(F.lit(f).alias("f"), F.lit(c).alias("feature")) for f, c in enumerate(feat.FEATURE_COLUMNS)])
+    permuted = met.select("label", "r", "_own", "_met", F.inline(features))
+    permuted = permuted.select(
+        "label", "r", "f", "feature",
+        *[F.when(F.col("f") == i, F.col("_met")[i]).otherwise(F.col("_own")[i]).alias(c) for i, c in enumerate(BIN_COLUMNS)],
+    )
+    scored = PipelineModel(scoring).transform(permuted)
     acc = scored.groupBy("f", "feature", "r").agg(
         F.avg(((p_eol(scored) >= 0.5).cast("int") == F.col("label")).cast("double")).alias("acc")
     )

@@ -19,7 +19,7 @@ from fleetrisk.operators.views import labeled, unlabeled
 from fleetrisk.plans.fleet_sql import with_view
 from fleetrisk.plans.views import default_view
 from fleetrisk.schemas import FLEET_INPUTS
-from fleetrisk.session import cut_lineage, job_dir, shared_dir
+from fleetrisk.session import job_dir, shared_dir
 from fleetrisk.sources.register_store import complete_folders
 from fleetrisk.sources.tables import input_version
 
@@ -28,11 +28,6 @@ PREDICTION_COLUMNS = [
 ]
 
 
-def _view(spark: SparkSession, table_dir: str) -> DataFrame:
-    # Training reads the view many times; cut its lineage once.
-    return cut_lineage(default_view(spark, table_dir))
-
-
 def encode_features(spark: SparkSession, table_dir: str) -> DataFrame:
     lab = labeled(default_view(spark, table_dir))
     return feat.encode_labeled(lab, feat.fit_encoding(lab))
@@ -92,7 +87,7 @@ def stratified_split(spark: SparkSession, table_dir: str) -> DataFrame:
     return feat.stratified_split(labeled(default_view(spark, table_dir))).drop("_row")
 
 
-def _trained(spark: SparkSession, table_dir: str) -> lm.LifecycleModel:
+def trained(spark: SparkSession, table_dir: str) -> lm.LifecycleModel:
     """The end-of-life classifier of an input folder, trained once per state of its tables.
 
     A model counts once the row that names its folder is written, so a stopped training
@@ -102,23 +97,23 @@ def _trained(spark: SparkSession, table_dir: str) -> lm.LifecycleModel:
     root = f"{shared_dir(spark)}/lifecycle_models/{state}"
     if not complete_folders(spark, root):
         path = job_dir(spark, "lifecycle_model")
-        lm.train_lifecycle_model(_view(spark, table_dir)).save(path)
+        lm.train_lifecycle_model(default_view(spark, table_dir)).save(path)
         spark.createDataFrame([(path,)], "path string").write.parquet(f"{root}/v{0:08d}-{uuid.uuid4().hex[:12]}")
     return lm.LifecycleModel.load(spark, spark.read.parquet(complete_folders(spark, root)[0]).first()["path"])
 
 
 def train_lifecycle_model(spark: SparkSession, table_dir: str) -> DataFrame:
     """Train the end-of-life classifier, save it with its codes and medians, report holdout metrics."""
-    return _trained(spark, table_dir).metrics(spark)
+    return trained(spark, table_dir).metrics(spark)
 
 
 def prediction_check(spark: SparkSession, table_dir: str) -> DataFrame:
     """How far the predicted tiers can be trusted: their true lifecycle on held-out devices."""
-    return lm.prediction_check(_trained(spark, table_dir))
+    return lm.prediction_check(trained(spark, table_dir))
 
 
 def _predictions(spark: SparkSession, table_dir: str) -> tuple[DataFrame, lm.LifecycleModel]:
-    fitted = _trained(spark, table_dir)
+    fitted = trained(spark, table_dir)
     return lm.predict_lifecycle(default_view(spark, table_dir), fitted, PREDICTION_COLUMNS), fitted
 
 
@@ -130,7 +125,7 @@ def predict_lifecycle(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, table_dir: str) -> DataFrame:
-    return lm.permutation_importance(_trained(spark, table_dir))
+    return lm.permutation_importance(trained(spark, table_dir))
 
 
 def prediction_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
