@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.operators import anomaly, budget, geo, lifecycle_model, reports, views
 from fleetrisk.plans.anomalies import REPORT_COLUMNS as ANOMALY_COLUMNS
-from fleetrisk.plans.lifecycle import PREDICTION_COLUMNS
+from fleetrisk.plans.lifecycle import PREDICTION_COLUMNS, trained
 from fleetrisk.plans.views import fleet as load_fleet_job
 from fleetrisk.plans.views import register as load_register
 from fleetrisk.session import cut_lineage, job_dir
@@ -14,12 +14,12 @@ from fleetrisk.sources.csv_export import export_verified
 
 
 def report_tables(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
-    """The twelve exported reports, built from one materialized fleet."""
-    fleet = cut_lineage(load_fleet_job(spark, table_dir))
+    """The twelve exported reports, built from the saved fleet and the classifier of its folder."""
+    fleet = load_fleet_job(spark, table_dir)
     register = load_register(spark, table_dir)
-    view = cut_lineage(views.exclude_exceptions(fleet, register))
+    view = views.exclude_exceptions(fleet, register)
     summary = cut_lineage(geo.cluster_summary(geo.clustered_view(view, 5)))
-    fitted = lifecycle_model.train_lifecycle_model(view)
+    fitted = trained(spark, table_dir)
     predictions = lifecycle_model.predict_lifecycle(view, fitted, PREDICTION_COLUMNS)
     return {
         "fleet": fleet,

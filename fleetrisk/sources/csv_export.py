@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetrisk.session import cut_lineage
+from fleetrisk.session import job_dir
 
 # Quotes are doubled inside quoted fields; null is written as \N so that it stays
 # apart from an empty string (written as "") when the file is read back.
@@ -52,7 +52,9 @@ def export_verified(df: DataFrame, path: str) -> int:
     The rows are saved first, so both sides of the comparison come from one run of the
     report. Returns the row count; raises if the round trip loses or changes any row.
     """
-    df = cut_lineage(df)
+    rows = job_dir(df.sparkSession, "report_rows")
+    df.write.parquet(rows)
+    df = df.sparkSession.read.schema(df.schema).parquet(rows)
     write_csv(df, path)
     written, read = table_digest(df), table_digest(read_csv(df.sparkSession, path, df.schema))
     if written != read:

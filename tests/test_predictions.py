@@ -10,9 +10,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fleetrisk.operators import anomaly, lifecycle_model
+from fleetrisk.operators import anomaly, features, lifecycle_model
 from fleetrisk.operators.reports import histogram
-from fleetrisk.plans import lifecycle
+from fleetrisk.plans import export, lifecycle
 from fleetrisk.plans.anomalies import REPORT_COLUMNS
 from fleetrisk.plans.lifecycle import PREDICTION_COLUMNS
 from fleetrisk.plans.views import default_view
@@ -126,6 +126,27 @@ def test_reports_over_unchanged_tables_train_once(spark, small_dir, fitted, monk
     assert len(trained) == 1
 
 
+def test_exports_use_the_classifier_of_their_tables(spark, small_dir, fitted, monkeypatch):
+    monkeypatch.setattr(lifecycle_model, "train_lifecycle_model", lambda view: fitted)
+    lifecycle.trained(spark, small_dir)
+    monkeypatch.setattr(lifecycle_model, "train_lifecycle_model", None)
+    assert len(export.report_tables(spark, small_dir)) == 12
+
+
+def test_training_rows_grow_with_variety_not_with_the_fleet(spark):
+    alike = spark.range(6000).select(*[(F.col("id") % 3).alias(c) for c in lifecycle_model.BIN_COLUMNS], F.lit(1).alias("label"))
+    rows = lifecycle_model.weighted_rows(alike, largest_share=0.1).collect()
+    assert len(rows) == 3 * 4  # 2000 like devices, in parts of at most 600
+    assert sum(r["weight"] for r in rows) == pytest.approx(6000) and max(r["weight"] for r in rows) <= 600
+    assert sum(r["weight"] for r in lifecycle_model.weighted_rows(alike).collect()) == 6000
+
+
+def test_bins_hold_near_equal_numbers_of_rows(spark):
+    rows = spark.range(1000).selectExpr("double(id) AS many", "double(id % 3) AS few", "1D AS one")
+    edges = features.bin_edges(rows, ("many", "few", "one"), 4)
+    assert edges == {"many": [249.5, 499.5, 749.5], "few": [0.5, 1.5], "one": []}
+
+
 def test_anomaly_reports_follow_the_flagged_rows(view, scored):
     rows = scored.collect()
     flagged = [r for r in rows if r["is_anomaly"]]
