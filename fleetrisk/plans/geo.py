@@ -20,21 +20,16 @@ from fleetrisk.sources.csv_export import write_csv
 REPORT_RADIUS_MILES = 5
 
 
-def _view(spark: SparkSession, table_dir: str) -> DataFrame:
-    # Clustering reads the view several times; cut its lineage once.
-    return cut_lineage(default_view(spark, table_dir))
-
-
 def cluster_by_radius(spark: SparkSession, table_dir: str) -> DataFrame:
-    return geo.cluster_by_radius(_view(spark, table_dir), REPORT_RADIUS_MILES)
+    return geo.cluster_by_radius(default_view(spark, table_dir), REPORT_RADIUS_MILES)
 
 
 def cluster_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    return geo.cluster_summary(geo.clustered_view(_view(spark, table_dir), REPORT_RADIUS_MILES))
+    return geo.cluster_summary(geo.clustered_view(default_view(spark, table_dir), REPORT_RADIUS_MILES))
 
 
 def cluster_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
-    view = _view(spark, table_dir)
+    view = default_view(spark, table_dir)
     parts = [
         geo.cluster_kpis_at(geo.cluster_summary(geo.clustered_view(view, r)), r) for r in OFFERED_RADII_MILES
     ]
