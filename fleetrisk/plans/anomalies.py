@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetrisk.operators import anomaly
 from fleetrisk.plans.fleet_sql import with_view
 from fleetrisk.plans.views import default_view
-from fleetrisk.session import cut_lineage
 
 REPORT_COLUMNS = [
     "device_id", "hostname", "device_type", "state", "model", "risk_tier", "risk_score", "uptime_days",
@@ -39,8 +38,7 @@ STANDARDIZE_FEATURES_SQL = with_view(
 
 
 def _scored(spark: SparkSession, table_dir: str) -> DataFrame:
-    view = cut_lineage(default_view(spark, table_dir))
-    return anomaly.detect_anomalies(view, REPORT_COLUMNS)
+    return anomaly.detect_anomalies(default_view(spark, table_dir), REPORT_COLUMNS)
 
 
 def detect_anomalies(spark: SparkSession, table_dir: str) -> DataFrame:
