@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetrisk import config
 from fleetrisk.functions.numeric import round_half_even, sum_or_zero
 from fleetrisk.functions.text import strip_model_suffix, trim_ws
-from fleetrisk.operators import budget, enrich, geo, reports, risk, views
+from fleetrisk.operators import budget, geo, reports, risk, views
 from fleetrisk.plans import fleet as fleet_plan
 from fleetrisk.plans import steps
 from fleetrisk.plans.budget import PLAN_CTES, plan_ctes
@@ -21,8 +21,8 @@ from fleetrisk.plans.fleet_sql import catalog_date_sql, strip_suffix_sql, with_f
 from fleetrisk.plans.geo import REPORT_RADIUS_MILES, clusters_sql
 from fleetrisk.plans.reports import CAPITAL_PROJECTION_SQL, COST_BY_TYPE_TIER_SQL, COST_KPIS_SQL, FLEET_KPIS_SQL
 from fleetrisk.plans.views import default_view, fleet, register
-from fleetrisk.session import cut_lineage, job_dir
-from fleetrisk.sources.tables import read_table, read_tables
+from fleetrisk.session import job_dir
+from fleetrisk.sources.tables import read_table
 
 HOSTNAME_COLUMNS = {
     "wired_inventory": "host_name",
@@ -71,7 +71,7 @@ def refresh_plan_by_cluster(spark: SparkSession, table_dir: str) -> DataFrame:
 
     The planned devices are written with their cluster as the crews' work list.
     """
-    view = cut_lineage(default_view(spark, table_dir))
+    view = default_view(spark, table_dir)
     clusters = geo.cluster_by_radius(view, REPORT_RADIUS_MILES).groupBy("device_id").agg(
         F.min("cluster_id").alias("cluster_id")
     )
@@ -200,9 +200,7 @@ def dated_views(spark: SparkSession, table_dir: str) -> Callable[[dt.date], Data
 
     Devices are joined and costed once; only flags, stages and scores depend on the date.
     """
-    tables = read_tables(spark, table_dir)
-    located = fleet_plan.located_devices(fleet_plan.deduplicated_devices(tables), tables)
-    costed = cut_lineage(risk.fill_costs(enrich.join_catalog(located, tables["model_catalog"])))
+    costed = fleet_plan.saved_devices(spark, table_dir)
     held = register(spark, table_dir)
 
     def at(day: dt.date) -> DataFrame:
@@ -309,7 +307,7 @@ def _millions(amount: F.Column) -> F.Column:
 
 def headline_brief(spark: SparkSession, table_dir: str) -> DataFrame:
     """The headline figures as text for a slide or a mail."""
-    view = cut_lineage(default_view(spark, table_dir))
+    view = default_view(spark, table_dir)
 
     def figures(kpis: DataFrame, names: list[str]) -> DataFrame:
         def shown(name: str) -> F.Column:

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from fleetrisk.operators import budget, features
+from fleetrisk.plans import fleet, planning
 from fleetrisk.schemas import INPUT_SCHEMAS
 from fleetrisk.sources.csv_export import table_digest
 
@@ -89,3 +90,10 @@ def test_digest_ignores_order_but_not_copies_nulls_or_columns(spark):
     assert first.row_count == 2
     others = [digest((None, "x"), ("y", "z")), digest(("x", ""), ("y", "z")), digest(("x", None), ("z", "y")), digest(("x", None), ("x", None))]
     assert all(other != first for other in others)
+
+
+def test_views_of_later_dates_use_the_saved_devices(spark, small_dir, monkeypatch):
+    devices = fleet.saved_devices(spark, small_dir).count()
+    monkeypatch.setattr(fleet, "deduplicated_devices", None)
+    later = planning.dated_views(spark, small_dir)(dt.date(2030, 12, 31))
+    assert 0 < later.count() <= devices
