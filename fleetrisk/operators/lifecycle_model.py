@@ -5,7 +5,7 @@ labeled devices; unlabeled devices are scored with the same codes and medians.
 Everything is a DataFrame job. Trees tell a feature's values apart only by bins, so
 devices that fall into the same bins are counted, and the trees learn from these
 weighted rows: their number depends on how varied the fleet is, not on its size.
-Permutation importance scores all feature/repeat variants in one pass. A fitted
+Permutation importance scores a row once for all features in a repeat. A fitted
 model is saved with its codes, medians and holdout rows, and can be loaded again.
 """
 
@@ -13,8 +13,12 @@ from __future__ import annotations
 
 import math
 import random
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
@@ -107,9 +111,11 @@ def weighted_rows(binned: DataFrame, largest_share: float = LARGEST_SHARE) -> Da
 
     The weights add up to the number of rows, and none is above ``largest_share`` of it (or above 1,
     if that is more). Rows are dealt and sorted by their values, so that training can be repeated.
+    Bins are plain numbers here: trees would split the categories of a Bucketizer into any sets, not by order.
     """
     columns = [*BIN_COLUMNS, "label"]
-    counts = cut_lineage(binned.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")))
+    plain = binned.select(*[F.col(c).alias(c, metadata={}) for c in columns])
+    counts = cut_lineage(plain.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     parts = F.ceil(F.col("n") / max(1.0, total * largest_share)).cast("int")
     rows = counts.select(*columns, (F.col("n") / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts)).alias("part"))
@@ -203,15 +209,72 @@ def shuffle_steps(n: int, variants: int, seed: int) -> list[tuple[int, int]]:
     return steps
 
 
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+
+def leaf_tables(trees: list) -> tuple[np.ndarray, np.ndarray]:
+    """(leaves, values) of each tree: the leaves, as bits, that a feature's bin leaves open, and the leaves' values.
+
+    The leaf that is open for all features of a row is the one that the row falls into.
+    """
+    leaves = np.full((len(trees), len(BIN_COLUMNS), BINS + 1), 0xFFFF, dtype=np.uint16)
+    values = np.zeros((len(trees), 1 << GBT_PARAMS["maxDepth"]))
+    for tree, open_leaves, value in zip(trees, leaves, values):
+        nodes, numbers = _NODE.finditer(tree.toDebugString), iter(range(len(value)))
+
+        def below() -> int:
+            feature, threshold, predicted = next(nodes).groups()
+            if predicted:
+                value[number := next(numbers)] = float(predicted)
+                return 1 << number
+            left, right = below(), below()
+            goes_left = np.arange(BINS + 1) <= float(threshold)
+            open_leaves[int(feature)] &= np.where(goes_left, 0xFFFF ^ right, 0xFFFF ^ left).astype(np.uint16)
+            return left | right
+
+        open_leaves &= np.uint16(below())
+    return leaves, values
+
+
+def _permuted_hits(trees: list, weights: list[float], repeats: int):
+    """Scores rows (label, r, own bins, met bins) once per feature, that feature's bin being the met one."""
+    leaves, values = leaf_tables(trees)
+    values = values * np.array(weights)[:, None]
+    features = range(len(BIN_COLUMNS))
+    number = np.zeros((1 << 15) + 1, dtype=np.uint8)
+    number[1 << np.arange(16)] = np.arange(16)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            own, met = ([rows[f"{name}{f}"].to_numpy() for f in features] for name in ("own", "met"))
+            margins = np.zeros((len(features), len(rows)))
+            for table, value in zip(leaves, values):
+                opened = [table[f][own[f]] for f in features]
+                # Leaves open for all later features, then those for all earlier ones.
+                later = [np.uint16(0xFFFF)]
+                for o in opened[:0:-1]:
+                    later.append(later[-1] & o)
+                earlier = np.uint16(0xFFFF)
+                for f in features:
+                    margins[f] += value[number[earlier & later[-1 - f] & table[f][met[f]]]]
+                    earlier = earlier & opened[f]
+            hits = (1 / (1 + np.exp(-2 * margins)) >= 0.5) == (rows["label"].to_numpy() == 1)
+            for f in features:
+                found = np.bincount(rows["r"], weights=hits[f], minlength=repeats).astype(int)
+                yield pd.DataFrame({"f": f, "r": range(repeats), "hits": found})
+
+    return score
+
+
 def permutation_importance(fitted: LifecycleModel, repeats: int = REPEATS, seed: int = 42) -> DataFrame:
     """Mean and population std of the accuracy drop when each feature is permuted.
 
     The holdout rows are numbered once, in the order of a hash. In each repeat row i meets
     row (a i + b) mod n, where a has no divisor in common with n: a true permutation that
-    needs no sort. Row i is then scored once per feature, with that feature's value taken
-    from the row it met.
+    needs no sort. Row i is then scored for each feature, with that feature's value taken
+    from the row it met; what the trees say of its other values is worked out once.
     """
-    binning, *scoring = fitted.model.stages
+    binning, _, trees = fitted.model.stages
     test = fitted.test.select("label", *feat.FEATURE_COLUMNS)
     test = test.withColumn("_row", F.xxhash64(*[F.col(c) for c in test.columns]))
     values = F.array(*[F.col(c).cast("byte") for c in BIN_COLUMNS])
@@ -223,27 +286,20 @@ def permutation_importance(fitted: LifecycleModel, repeats: int = REPEATS, seed:
         F.struct(F.lit(r).alias("r"), F.pmod(F.col("_i") * F.lit(a) + F.lit(b), F.lit(n)).alias("_donor"))
         for r, (a, b) in enumerate(shuffle_steps(n, repeats, seed))
     ]
-    names = dict(zip(feat.FEATURE_COLUMNS, feat.FEATURE_NAMES))
     donors = base.select(F.col("_i").alias("_donor"), F.col("_own").alias("_met"))
     met = base.select("label", "_own", F.inline(F.array(*meetings))).join(broadcast_if_small(donors), "_donor")
-    features = F.array(*[F.struct(F.lit(f).alias("f"), F.lit(c).alias("feature")) for f, c in enumerate(feat.FEATURE_COLUMNS)])
-    permuted = met.select("label", "r", "_own", "_met", F.inline(features))
-    permuted = permuted.select(
-        "label", "r", "f", "feature",
-        *[F.when(F.col("f") == i, F.col("_met")[i]).otherwise(F.col("_own")[i]).alias(c) for i, c in enumerate(BIN_COLUMNS)],
-    )
-    scored = PipelineModel(scoring).transform(permuted)
-    acc = scored.groupBy("f", "feature", "r").agg(
-        F.avg(((p_eol(scored) >= 0.5).cast("int") == F.col("label")).cast("double")).alias("acc")
+    bins = [F.col(f"_{name}")[f].alias(f"{name}{f}") for name in ("own", "met") for f in range(len(BIN_COLUMNS))]
+    hits = met.select("label", "r", *bins).mapInPandas(
+        _permuted_hits(trees.trees, trees.treeWeights, repeats), "f int, r int, hits long"
     )
+    acc = hits.groupBy("f", "r").agg((F.sum("hits") / F.lit(n)).alias("acc"))
     drops = acc.withColumn("drop", F.lit(fitted.holdout_accuracy) - F.col("acc"))
-    out = drops.groupBy("f", "feature").agg(
+    out = drops.groupBy("f").agg(
         round_half_even(F.avg("drop"), 5).alias("importance_mean"),
         round_half_even(F.stddev_pop("drop"), 5).alias("importance_std"),
     )
-    name_map = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
     return out.select(
-        name_map[F.col("feature")].alias("feature"), "importance_mean", "importance_std"
+        F.array(*[F.lit(name) for name in feat.FEATURE_NAMES])[F.col("f")].alias("feature"), "importance_mean", "importance_std"
     ).orderBy(F.desc("importance_mean"), "feature")
 
 

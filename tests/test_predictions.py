@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,33 @@ def test_shuffling_a_feature_changes_accuracy_within_bounds(fitted):
     assert max(r["importance_mean"] for r in rows) > 0.01
 
 
+def test_rows_that_meet_themselves_lose_no_accuracy(fitted, monkeypatch):
+    monkeypatch.setattr(lifecycle_model, "shuffle_steps", lambda n, variants, seed: [(1, 0)] * variants)
+    rows = lifecycle_model.permutation_importance(fitted, repeats=2).collect()
+    assert [(r["importance_mean"], r["importance_std"]) for r in rows] == [(0, 0)] * 8
+
+
+def test_permuted_rows_are_scored_as_by_the_trees(fitted):
+    binning, assembler, trees = fitted.model.stages
+    columns = lifecycle_model.BIN_COLUMNS
+    rows = [tuple(map(int, r)) for r in binning.transform(fitted.test).select("label", *columns).collect()]
+    pairs = list(zip(rows, rows[1:] + rows[:1]))
+    names = [f"{name}{f}" for name in ("own", "met") for f in range(8)]
+    batch = pd.DataFrame([(own[0], 0, *own[1:], *met[1:]) for own, met in pairs], columns=["label", "r", *names])
+    found = pd.concat(lifecycle_model._permuted_hits(trees.trees, trees.treeWeights, 1)(iter([batch])))
+    swapped = [
+        (f, own[0], *(float((met if c == f else own)[c + 1]) for c in range(8))) for own, met in pairs for f in range(8)
+    ]
+    spark = fitted.test.sparkSession
+    scored = trees.transform(assembler.transform(spark.createDataFrame(swapped, ["f", "label", *columns])))
+    want = {r["f"]: r["hits"] for r in scored.groupBy("f").agg(F.count_if(F.col("prediction") == F.col("label")).alias("hits")).collect()}
+    assert dict(zip(found["f"], found["hits"])) == want
+
+
+def test_trees_split_features_by_order(fitted):
+    assert not any(" in {" in tree.toDebugString for tree in fitted.model.stages[-1].trees)
+
+
 def test_shuffles_are_one_to_one():
     for n in (1, 2, 12, 97):
         steps = lifecycle_model.shuffle_steps(n, 20, seed=1)
