@@ -31,6 +31,9 @@ FEATURE_NAMES = tuple(t for t, _ in TEXT_FEATURES) + NUMERIC_FEATURES
 FEATURE_COLUMNS = tuple(c for _, c in TEXT_FEATURES) + NUMERIC_FEATURES
 SEED = 42
 TEST_SHARE = 0.2
+# The split counts devices by the upper 12 bits of their hash.
+HASH_RANGE_BITS = 52
+ROWS_PER_SORT = 100_000
 
 
 @dataclass
@@ -162,9 +165,9 @@ def with_split(
 ) -> DataFrame:
     """``labeled`` with a split 'train' or 'test' on each row, stratified on is_past_eol.
 
-    Only the columns in ``keep`` are sorted and returned, if given. Within each class, rows are ordered by a seeded hash of the device id (then
-    the row itself), and the first quota rows go to test. The order is computed
-    with range partitioning, never a single-task window.
+    Only the columns in ``keep`` are returned, if given. Within each class, rows are ordered by a seeded hash of
+    the device id (then the row itself), and the first quota rows go to test. Counts by ranges of the hash tell
+    in which range the quota ends; only that range's rows are sorted, the others are decided by their range.
     """
     keep = keep or labeled.columns
     keyed = labeled.select(
@@ -172,22 +175,34 @@ def with_split(
         label().alias("_class"),
         F.xxhash64(F.lit(seed), F.col("device_id")).alias("_h"),
         F.xxhash64(*[F.col(c) for c in labeled.columns]).alias("_row"),
-    )
-    counts = {r["_class"]: r["n"] for r in keyed.groupBy("_class").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = class_quotas(counts, share)
-    before = {k: sum(v for j, v in counts.items() if j < k) for k in counts}
+    ).withColumn("_range", F.shiftright("_h", HASH_RANGE_BITS))
+    counts: dict[int, dict[int, int]] = {}
+    for r in keyed.groupBy("_class", "_range").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts.setdefault(r["_class"], {})[r["_range"]] = r["n"]
+    quotas = class_quotas({k: sum(sizes.values()) for k, sizes in counts.items()}, share)
+    last, quota, sorted_rows = F.lit(None).cast("long"), F.lit(0), 0
+    for k in sorted(counts):
+        before = 0
+        for end, n in sorted(counts[k].items()):
+            if before + n >= quotas[k]:
+                break
+            before += n
+        last = F.when(F.col("_class") == k, F.lit(end)).otherwise(last)
+        # Ranks run on through the classes.
+        quota = F.when(F.col("_class") == k, F.lit(sorted_rows + quotas[k] - before)).otherwise(quota)
+        sorted_rows += n
+
+    def split(in_test: Column) -> Column:
+        return F.when(in_test, F.lit("test")).otherwise(F.lit("train")).alias("split")
+
     ranked = global_row_number(
-        keyed, [F.col("_class"), F.col("_h"), F.col("device_id"), F.col("_row")], "_rank"
-    )
-    start = F.lit(0)
-    quota = F.lit(0)
-    for k in counts:
-        start = F.when(F.col("_class") == k, F.lit(before[k])).otherwise(start)
-        quota = F.when(F.col("_class") == k, F.lit(quotas[k])).otherwise(quota)
-    in_class = F.col("_rank") - start
-    return ranked.select(
-        *keep, F.when(in_class <= quota, F.lit("test")).otherwise(F.lit("train")).alias("split")
+        keyed.filter(F.col("_range") == last),
+        [F.col("_class"), F.col("_h"), F.col("device_id"), F.col("_row")],
+        "_rank",
+        partitions=sorted_rows // ROWS_PER_SORT + 1,
     )
+    decided = keyed.filter(F.col("_range") != last).select(*keep, split(F.col("_range") < last))
+    return decided.unionByName(ranked.select(*keep, split(F.col("_rank") <= quota)))
 
 
 def stratified_split(labeled: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:

@@ -120,6 +120,23 @@ def test_trees_split_features_by_order(fitted):
     assert not any(" in {" in tree.toDebugString for tree in fitted.model.stages[-1].trees)
 
 
+def test_the_split_sorts_only_rows_near_its_end(spark, monkeypatch):
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("device_id"), (F.col("id") % 4 == 0).alias("is_past_eol"))
+    sorted_rows = []
+    number = features.global_row_number
+    monkeypatch.setattr(features, "global_row_number", lambda df, *a, **k: sorted_rows.append(df.count()) or number(df, *a, **k))
+    split = features.with_split(rows).groupBy("is_past_eol", "split").count().collect()
+    assert {(r["is_past_eol"], r["split"]): r["count"] for r in split} == {
+        (True, "test"): 1000, (True, "train"): 4000, (False, "test"): 3000, (False, "train"): 12_000,
+    }
+    assert sum(sorted_rows) < 100
+
+
+def test_equal_rows_are_split_too(spark):
+    alike = spark.range(1000).select(F.lit("D1").alias("device_id"), F.lit(True).alias("is_past_eol"))
+    assert features.with_split(alike).where("split = 'test'").count() == 200
+
+
 def test_shuffles_are_one_to_one():
     for n in (1, 2, 12, 97):
         steps = lifecycle_model.shuffle_steps(n, 20, seed=1)
