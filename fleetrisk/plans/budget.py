@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetrisk.config import DEFAULT_BUDGET
 from fleetrisk.operators import budget
 from fleetrisk.plans.fleet_sql import VIEW_CTES
-from fleetrisk.plans.views import default_view
+from fleetrisk.plans.views import planning_view
 from fleetrisk.session import job_dir
 
 
 def rank_refresh_candidates(spark: SparkSession, table_dir: str) -> DataFrame:
-    return budget.rank_refresh_candidates(default_view(spark, table_dir))
+    return budget.rank_refresh_candidates(planning_view(spark, table_dir))
 
 
 def refresh_budget_plan(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def refresh_budget_plan(spark: SparkSession, table_dir: str) -> DataFrame:
     The selection and its summary are written to a new job folder.
     """
     out = job_dir(spark, "refresh_budget_plan")
-    plan = budget.refresh_budget_plan(default_view(spark, table_dir), DEFAULT_BUDGET)
+    plan = budget.refresh_budget_plan(planning_view(spark, table_dir), DEFAULT_BUDGET)
     plan.write.parquet(f"{out}/selection")
     plan = spark.read.schema(plan.schema).parquet(f"{out}/selection")
     budget.budget_summary(plan, DEFAULT_BUDGET).write.parquet(f"{out}/summary")
@@ -34,12 +34,12 @@ def refresh_budget_plan(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def budget_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    plan = budget.refresh_budget_plan(default_view(spark, table_dir), DEFAULT_BUDGET)
+    plan = budget.refresh_budget_plan(planning_view(spark, table_dir), DEFAULT_BUDGET)
     return budget.budget_summary(plan, DEFAULT_BUDGET)
 
 
 def budget_by_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    plan = budget.refresh_budget_plan(default_view(spark, table_dir), DEFAULT_BUDGET)
+    plan = budget.refresh_budget_plan(planning_view(spark, table_dir), DEFAULT_BUDGET)
     return budget.budget_by_state(plan)
 
 

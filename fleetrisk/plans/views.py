@@ -28,6 +28,11 @@ def default_view(spark: SparkSession, table_dir: str) -> DataFrame:
     return views.exclude_exceptions(fleet(spark, table_dir), register(spark, table_dir))
 
 
+def planning_view(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The default view with the columns that clustering, budgets, predictions and anomaly scores use."""
+    return views.exclude_exceptions(saved_fleet(spark, table_dir, planning=True), register(spark, table_dir))
+
+
 def exclude_exceptions(spark: SparkSession, table_dir: str) -> DataFrame:
     return default_view(spark, table_dir)
 

@@ -97,3 +97,13 @@ def test_views_of_later_dates_use_the_saved_devices(spark, small_dir, monkeypatc
     monkeypatch.setattr(fleet, "deduplicated_devices", None)
     later = planning.dated_views(spark, small_dir)(dt.date(2030, 12, 31))
     assert 0 < later.count() <= devices
+
+
+def test_planning_jobs_save_only_the_columns_they_use(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(fleet, "shared_dir", lambda spark: str(tmp_path))
+    planned = fleet.saved_fleet(spark, small_dir, planning=True)
+    stored = fleet.saved_devices(spark, small_dir, planning=True)
+    assert set(stored.columns) <= {*fleet.PLANNING_COLUMNS, "_raw_risk"}
+    whole = fleet.saved_fleet(spark, small_dir).select(*fleet.PLANNING_COLUMNS)
+    assert planned.count() > 0
+    assert planned.exceptAll(whole).isEmpty() and whole.exceptAll(planned).isEmpty()
