@@ -20,7 +20,7 @@ from fleetrisk.plans.budget import PLAN_CTES, plan_ctes
 from fleetrisk.plans.fleet_sql import catalog_date_sql, strip_suffix_sql, with_fleet, with_view
 from fleetrisk.plans.geo import REPORT_RADIUS_MILES, clusters_sql
 from fleetrisk.plans.reports import CAPITAL_PROJECTION_SQL, COST_BY_TYPE_TIER_SQL, COST_KPIS_SQL, FLEET_KPIS_SQL
-from fleetrisk.plans.views import default_view, fleet, register
+from fleetrisk.plans.views import default_view, planning_view, fleet, register
 from fleetrisk.session import job_dir
 from fleetrisk.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def refresh_plan_by_cluster(spark: SparkSession, table_dir: str) -> DataFrame:
 
     The planned devices are written with their cluster as the crews' work list.
     """
-    view = default_view(spark, table_dir)
+    view = planning_view(spark, table_dir)
     clusters = geo.cluster_by_radius(view, REPORT_RADIUS_MILES).groupBy("device_id").agg(
         F.min("cluster_id").alias("cluster_id")
     )
