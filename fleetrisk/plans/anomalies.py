@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.operators import anomaly
 from fleetrisk.plans.fleet_sql import with_view
-from fleetrisk.plans.views import default_view
+from fleetrisk.plans.views import planning_view
 
 REPORT_COLUMNS = [
     "device_id", "hostname", "device_type", "state", "model", "risk_tier", "risk_score", "uptime_days",
@@ -19,7 +19,7 @@ REPORT_COLUMNS = [
 
 
 def standardize_features(spark: SparkSession, table_dir: str) -> DataFrame:
-    z = anomaly.standardize_features(default_view(spark, table_dir))
+    z = anomaly.standardize_features(planning_view(spark, table_dir))
     return z.select("device_id", "hostname", *anomaly.Z)
 
 
@@ -38,7 +38,7 @@ STANDARDIZE_FEATURES_SQL = with_view(
 
 
 def _scored(spark: SparkSession, table_dir: str) -> DataFrame:
-    return anomaly.detect_anomalies(default_view(spark, table_dir), REPORT_COLUMNS)
+    return anomaly.detect_anomalies(planning_view(spark, table_dir), REPORT_COLUMNS)
 
 
 def detect_anomalies(spark: SparkSession, table_dir: str) -> DataFrame:
