@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetrisk.config import OFFERED_RADII_MILES
 from fleetrisk.operators import geo
 from fleetrisk.plans.fleet_sql import MEAN_SCORE_1DP, VIEW_CTES
-from fleetrisk.plans.views import default_view
+from fleetrisk.plans.views import planning_view
 from fleetrisk.session import cut_lineage, job_dir
 from fleetrisk.sources.csv_export import write_csv
 
@@ -21,15 +21,15 @@ REPORT_RADIUS_MILES = 5
 
 
 def cluster_by_radius(spark: SparkSession, table_dir: str) -> DataFrame:
-    return geo.cluster_by_radius(default_view(spark, table_dir), REPORT_RADIUS_MILES)
+    return geo.cluster_by_radius(planning_view(spark, table_dir), REPORT_RADIUS_MILES)
 
 
 def cluster_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    return geo.cluster_summary(geo.clustered_view(default_view(spark, table_dir), REPORT_RADIUS_MILES))
+    return geo.cluster_summary(geo.clustered_view(planning_view(spark, table_dir), REPORT_RADIUS_MILES))
 
 
 def cluster_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
-    view = default_view(spark, table_dir)
+    view = planning_view(spark, table_dir)
     parts = [
         geo.cluster_kpis_at(geo.cluster_summary(geo.clustered_view(view, r)), r) for r in OFFERED_RADII_MILES
     ]
