@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.operators import register as reg
+from fleetrisk.plans.fleet import load_fleet
 from fleetrisk.plans.fleet_sql import with_fleet
 from fleetrisk.plans.views import fleet, register
 from fleetrisk.session import shared_dir
@@ -72,12 +73,13 @@ def merge_requests(
 def apply_exception_requests(spark: SparkSession, table_dir: str) -> DataFrame:
     """Merge the request table into the register table as it is now, as a new register version.
 
-    The table and all earlier versions stay readable.
+    The table and all earlier versions stay readable. Of the fleet only hostnames are needed, once,
+    so it is planned with the merge instead of being saved first.
     """
     root = register_root(spark, table_dir)
     requests = read_table(spark, table_dir, "exception_requests")
     new_register, rejected = reg.apply_exception_requests(
-        register(spark, table_dir), requests, fleet(spark, table_dir)
+        register(spark, table_dir), requests, load_fleet(spark, table_dir)
     )
     version = register_store.write_register(new_register, root)
     rejected.write.parquet(f"{root}/rejected/v{version:08d}-{uuid.uuid4().hex[:12]}")

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 
 from fleetrisk.operators import budget, features
-from fleetrisk.plans import fleet, planning
+from fleetrisk.plans import exceptions, fleet, planning
 from fleetrisk.schemas import INPUT_SCHEMAS
 from fleetrisk.sources.csv_export import table_digest
 
@@ -107,3 +107,9 @@ def test_planning_jobs_save_only_the_columns_they_use(spark, small_dir, tmp_path
     whole = fleet.saved_fleet(spark, small_dir).select(*fleet.PLANNING_COLUMNS)
     assert planned.count() > 0
     assert planned.exceptAll(whole).isEmpty() and whole.exceptAll(planned).isEmpty()
+
+
+def test_merging_requests_saves_no_fleet(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(fleet, "shared_dir", lambda spark: str(tmp_path))
+    assert exceptions.apply_exception_requests(spark, small_dir).count() > 0
+    assert not list(tmp_path.iterdir())
