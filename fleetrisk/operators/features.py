@@ -99,10 +99,10 @@ def bin_edges(rows: DataFrame, columns: tuple[str, ...], bins: int) -> dict[str,
 def fit_encoding(labeled: DataFrame) -> FeatureEncoding:
     """Codes: 0-based rank of each distinct value (null as UNKNOWN) in code-point order.
     Medians: exact median of each numeric feature over non-null values (null if none)."""
-    vocab = None
-    for src, _ in TEXT_FEATURES:
-        part = labeled.select(F.lit(src).alias("feature"), _text(src).alias("value")).distinct()
-        vocab = part if vocab is None else vocab.unionByName(part)
+    # The rows are read once, for the different combinations of all text features.
+    seen = labeled.select(*[_text(src).alias(src) for src, _ in TEXT_FEATURES]).distinct()
+    named = F.array(*[F.struct(F.lit(src).alias("feature"), F.col(src).alias("value")) for src, _ in TEXT_FEATURES])
+    vocab = seen.select(F.inline(named)).distinct()
     w = Window.partitionBy("feature").orderBy("value")
     codes = vocab.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
     return FeatureEncoding(codes=codes, medians=exact_medians(labeled, NUMERIC_FEATURES))

@@ -136,7 +136,7 @@ def train_lifecycle_model(view: DataFrame) -> LifecycleModel:
     enc = feat.fit_encoding(labeled)
     enc = feat.FeatureEncoding(codes=enc.codes.cache(), medians=enc.medians.cache())
     used = ["device_id", "hostname", "is_past_eos", "is_past_eol", *(t for t, _ in feat.TEXT_FEATURES), *feat.NUMERIC_FEATURES]
-    split = feat.with_split(labeled, used).withColumn("label", feat.label())
+    split = feat.with_split(labeled.select(*used), used).withColumn("label", feat.label())
     rows = feat.encode(split, enc, HOLDOUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")

@@ -17,7 +17,7 @@ from fleetrisk.operators import lifecycle_model as lm
 from fleetrisk.operators.reports import histogram, ranked
 from fleetrisk.operators.views import labeled, unlabeled
 from fleetrisk.plans.fleet_sql import with_view
-from fleetrisk.plans.views import default_view
+from fleetrisk.plans.views import default_view, planning_view
 from fleetrisk.schemas import FLEET_INPUTS
 from fleetrisk.session import job_dir, shared_dir
 from fleetrisk.sources.register_store import complete_folders
@@ -97,7 +97,7 @@ def trained(spark: SparkSession, table_dir: str) -> lm.LifecycleModel:
     root = f"{shared_dir(spark)}/lifecycle_models/{state}"
     if not complete_folders(spark, root):
         path = job_dir(spark, "lifecycle_model")
-        lm.train_lifecycle_model(default_view(spark, table_dir)).save(path)
+        lm.train_lifecycle_model(planning_view(spark, table_dir)).save(path)
         spark.createDataFrame([(path,)], "path string").write.parquet(f"{root}/v{0:08d}-{uuid.uuid4().hex[:12]}")
     return lm.LifecycleModel.load(spark, spark.read.parquet(complete_folders(spark, root)[0]).first()["path"])
 
@@ -114,7 +114,7 @@ def prediction_check(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _predictions(spark: SparkSession, table_dir: str) -> tuple[DataFrame, lm.LifecycleModel]:
     fitted = trained(spark, table_dir)
-    return lm.predict_lifecycle(default_view(spark, table_dir), fitted, PREDICTION_COLUMNS), fitted
+    return lm.predict_lifecycle(planning_view(spark, table_dir), fitted, PREDICTION_COLUMNS), fitted
 
 
 def predict_lifecycle(spark: SparkSession, table_dir: str) -> DataFrame:
