@@ -5,6 +5,8 @@ labeled devices; unlabeled devices are scored with the same codes and medians.
 Everything is a DataFrame job. Trees tell a feature's values apart only by bins, so
 devices that fall into the same bins are counted, and the trees learn from these
 weighted rows: their number depends on how varied the fleet is, not on its size.
+For the same reason the trees score each combination of bins once, and devices look
+their probability up.
 Permutation importance scores a row once for all features in a repeat. A fitted
 model is saved with its codes, medians and holdout rows, and can be loaded again.
 """
@@ -43,6 +45,8 @@ BIN_COLUMNS = [f"{c}_bin" for c in feat.FEATURE_COLUMNS]
 # subsample stays as even as one of single devices.
 LARGEST_SHARE = 1 / 200_000
 ROWS_PER_TASK = 25_000
+# Most combinations of bins (a number and a probability each) that are sent to every executor.
+BROADCAST_MAX_BINS = 2_000_000
 REPEATS = 10
 PREDICTED = ["predicted_eol_probability", "predicted_lifecycle_tier"]
 HOLDOUT_COLUMNS = ["device_id", "hostname", "is_past_eos", "label", "split"]
@@ -123,8 +127,23 @@ def weighted_rows(binned: DataFrame, largest_share: float = LARGEST_SHARE) -> Da
     return cut_lineage(rows.repartition(tasks, *columns, "part").sortWithinPartitions(*columns, "part")).drop("part")
 
 
-def p_eol(prediction: DataFrame) -> Column:
-    return vector_to_array(F.col("probability")).getItem(1)
+def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Encoded ``rows`` with ``_p``, the model's probability of being past end of life.
+
+    Rows in the same bins have the same probability, so the trees score each combination
+    of bins once. A combination travels as one number, whose digits are the bins.
+    """
+    binning, assembler, trees = model.stages
+    base, number = BINS + 1, F.lit(0).cast("long")
+    for c in BIN_COLUMNS:
+        number = number * base + F.col(c).cast("long")
+    numbered = binning.transform(rows).withColumn("_bins", number).drop(*BIN_COLUMNS)
+    digits = [
+        F.expr(f"double(_bins div {base**place} % {base})").alias(c) for place, c in enumerate(reversed(BIN_COLUMNS))
+    ]
+    scored = trees.transform(assembler.transform(numbered.select("_bins").distinct().select("_bins", *digits)))
+    found = cut_lineage(scored.select("_bins", vector_to_array("probability")[1].alias("_p")))
+    return numbered.join(broadcast_if_small(found, BROADCAST_MAX_BINS), "_bins").drop("_bins")
 
 
 def train_lifecycle_model(view: DataFrame) -> LifecycleModel:
@@ -137,18 +156,18 @@ def train_lifecycle_model(view: DataFrame) -> LifecycleModel:
     enc = feat.FeatureEncoding(codes=enc.codes.cache(), medians=enc.medians.cache())
     used = ["device_id", "hostname", "is_past_eos", "is_past_eol", *(t for t, _ in feat.TEXT_FEATURES), *feat.NUMERIC_FEATURES]
     split = feat.with_split(labeled.select(*used), used).withColumn("label", feat.label())
-    rows = feat.encode(split, enc, HOLDOUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    train = rows.filter(F.col("split") == "train")
-    test = rows.filter(F.col("split") == "test")
+    rows = feat.encode(split, enc, HOLDOUT_COLUMNS)
+    train = rows.filter(F.col("split") == "train").select(*feat.FEATURE_COLUMNS, "label").persist(StorageLevel.MEMORY_AND_DISK)
+    test = rows.filter(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     bins = _binning(train)
     assembler = VectorAssembler(inputCols=BIN_COLUMNS, outputCol="features")
     learner = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxBins=BINS + 1, **GBT_PARAMS)
-    trees = learner.fit(assembler.transform(weighted_rows(bins.transform(train))))
-    model = PipelineModel([bins, assembler, trees])
-    scored = model.transform(test)
-    stats = scored.agg(
+    weighted = weighted_rows(bins.transform(train))
+    train.unpersist()
+    model = PipelineModel([bins, assembler, learner.fit(assembler.transform(weighted))])
+    stats = with_probability(test, model).agg(
         F.count(F.lit(1)).alias("n_test"),
-        F.avg(((p_eol(scored) >= 0.5).cast("int") == F.col("label")).cast("double")).alias("acc"),
+        F.avg(((F.col("_p") >= 0.5).cast("int") == F.col("label")).cast("double")).alias("acc"),
     ).first()
     n_test = int(stats["n_test"])
     return LifecycleModel(
@@ -171,12 +190,11 @@ def predict_lifecycle(view: DataFrame, fitted: LifecycleModel, keep: list[str] |
     # Kept columns travel under their own names, apart from the filled feature values.
     carried = unlabeled_rows(view).select("*", *[F.col(c).alias(f"_keep_{c}") for c in keep])
     rows = feat.encode(carried, fitted.encoding, [f"_keep_{c}" for c in keep])
-    scored = fitted.model.transform(rows)
-    return _with_tier(scored).select(*[F.col(f"_keep_{c}").alias(c) for c in keep], *PREDICTED)
+    return _with_tier(with_probability(rows, fitted.model)).select(*[F.col(f"_keep_{c}").alias(c) for c in keep], *PREDICTED)
 
 
 def _with_tier(scored: DataFrame) -> DataFrame:
-    rounded = scored.withColumn("predicted_eol_probability", round_half_even(p_eol(scored), 4))
+    rounded = scored.withColumn("predicted_eol_probability", round_half_even(F.col("_p"), 4))
     return rounded.withColumn("predicted_lifecycle_tier", likely_tier(F.col("predicted_eol_probability")))
 
 
@@ -191,7 +209,7 @@ def prediction_check(fitted: LifecycleModel) -> DataFrame:
     past_eol, past_eos = F.col("label") == 1, F.coalesce(F.col("is_past_eos"), F.lit(False))
     counts = {"devices": F.lit(True), "past_eol_count": past_eol, "past_eos_only_count": past_eos & ~past_eol,
               "active_count": ~past_eos & ~past_eol}
-    found = _with_tier(fitted.model.transform(fitted.test)).groupBy("predicted_lifecycle_tier").agg(
+    found = _with_tier(with_probability(fitted.test, fitted.model)).groupBy("predicted_lifecycle_tier").agg(
         F.avg("predicted_eol_probability").alias("mean_probability"), *[F.count_if(c).alias(name) for name, c in counts.items()]
     )
     return tiers.join(found, "predicted_lifecycle_tier", "left").fillna(0, list(counts)).select(

@@ -6,9 +6,11 @@ One model is trained for all tests, and one set of anomaly scores.
 from __future__ import annotations
 
 from collections import Counter
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fleetrisk.operators import anomaly, features, lifecycle_model
@@ -77,6 +79,23 @@ def test_prediction_reports_add_up(fitted, predictions):
     assert sum(b["devices"] for b in bins) == len(rows)
 
 
+def test_like_devices_are_scored_once_and_as_by_the_trees(fitted):
+    binning, assembler, trees = fitted.model.stages
+    scored_rows = []
+
+    class Counted:
+        def transform(self, rows):
+            scored_rows.append(rows.count())
+            return trees.transform(rows)
+
+    many = fitted.test.crossJoin(fitted.test.sparkSession.range(3))
+    found = lifecycle_model.with_probability(many, SimpleNamespace(stages=[binning, assembler, Counted()]))
+    combinations = binning.transform(fitted.test).select(*lifecycle_model.BIN_COLUMNS).distinct().count()
+    assert scored_rows == [combinations] and combinations <= fitted.n_test
+    want = fitted.model.transform(many).select("device_id", "id", vector_to_array("probability")[1])
+    assert Counter(map(tuple, found.select("device_id", "id", "_p").collect())) == Counter(map(tuple, want.collect()))
+
+
 def test_hidden_risk_lists_the_likeliest_first(predictions):
     likely = [r for r in predictions.collect() if r["predicted_lifecycle_tier"] == lifecycle_model.LIKELY_EOL]
     likely.sort(key=lambda r: (-r["predicted_eol_probability"], r["device_id"]))
