@@ -55,8 +55,10 @@ def _counted_values(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     values are counted before they are sorted, and the sorted counts are summed in ranges, so
     no task gathers a column. NaN counts as the greatest value.
     """
-    named = F.inline(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns)))
-    counts = rows.select(named).where("value IS NOT NULL").groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Values are counted by their column's place, and only the counts carry its name.
+    placed = F.posexplode(F.array(*(F.col(c).cast("double") for c in columns))).alias("place", "value")
+    counts = rows.select(placed).where("value IS NOT NULL").groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select(F.array(*map(F.lit, columns))[F.col("place")].alias("feature"), "value", "n")
     order = [F.col("feature"), F.col("value")]
     upto = running_totals(range_pinned(counts, order), order, {"upto": F.col("n")})
     # The totals run on through all features; each feature's places end at its largest total.
